@@ -81,7 +81,7 @@ class PeriodTable:
         self.path = path.rstrip("/")
         self.schema = parse_schema(schema) if isinstance(schema, str) else schema
         self.partition_cols = list(partition_cols)
-        self.data_cols = [f.name for f in schema.fields if f.name not in self.partition_cols]
+        self.data_cols = [f.name for f in self.schema.fields if f.name not in self.partition_cols]
 
     def partition_path(self, values: dict) -> str:
         parts = "/".join(f"{c}={_render(values[c])}" for c in self.partition_cols)
@@ -145,6 +145,31 @@ class PeriodTable:
             if checked:
                 body.unpersist()
 
+    def write_all(
+        self,
+        df: DataFrame,
+        keys: Sequence[str] | None = None,
+        domains: dict[str, Sequence[str]] | None = None,
+    ) -> None:
+        """Overwrite the whole table, one folder per partition value; refuse bad keys first."""
+        body = df.select(*self.schema.fieldNames())
+        checked = bool(keys) or bool(domains)
+        if checked:
+            body = body.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                if keys:
+                    require_primary_key(body, keys, self.path)
+                for column, labels in (domains or {}).items():
+                    require_domain(body, column, labels, self.path)
+            except Exception:
+                body.unpersist()
+                raise
+        try:
+            body.write.mode("overwrite").partitionBy(*self.partition_cols).parquet(self.path)
+        finally:
+            if checked:
+                body.unpersist()
+
     def upsert_partition(
         self,
         updates: DataFrame,
