@@ -61,12 +61,26 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_matches_oracle(df, sql: str, source_dir: str, digits: int = 6) -> None:
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def assert_matches_oracle(df, sql: str, source_dir: str, digits: int = 3) -> None:
+    """Same columns and the same multiset of rows; floats equal to a tight tolerance."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, source_dir)
     assert s_cols == list(d_cols), f"columns differ: {s_cols} vs {d_cols}"
-    a, b = normalized(s_rows, digits), normalized(d_rows, digits)
+    full_a, full_b = normalized(s_rows, 12), normalized(d_rows, 12)
+
+    def key(r):
+        return repr(tuple(_norm(x, digits) for x in r))
+
+    a, b = sorted(full_a, key=key), sorted(full_b, key=key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
-    if a != b:
-        diff = [(x, y) for x, y in zip(a, b) if x != y][:5]
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y)][:5]
+    if diff:
         raise AssertionError(f"rows differ, first mismatches: {diff}")
