@@ -26,10 +26,13 @@ class KeyViolation(ValueError):
     """Raised when a sink refuses rows with duplicate or null keys, or values outside a domain."""
 
 
-def primary_key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys that occur more than once or contain a NULL, with their row counts."""
+def primary_key_violations(
+    df: DataFrame, keys: Sequence[str], not_null: Sequence[str] | None = None
+) -> DataFrame:
+    """Keys that occur more than once or hold a NULL in a ``not_null`` column (default: every
+    key column), with their row counts. NULL key values group together."""
     any_null = F.lit(False)
-    for k in keys:
+    for k in keys if not_null is None else not_null:
         any_null = any_null | F.col(k).isNull()
     return (
         df.groupBy(*keys)
@@ -43,9 +46,11 @@ def enum_violations(df: DataFrame, column: str, labels: Iterable[str]) -> DataFr
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(labels)))
 
 
-def require_primary_key(df: DataFrame, keys: Sequence[str], what: str = "table") -> None:
+def require_primary_key(
+    df: DataFrame, keys: Sequence[str], what: str = "table", not_null: Sequence[str] | None = None
+) -> None:
     """Raise :class:`KeyViolation` when ``keys`` is not a primary key of ``df``."""
-    bad = primary_key_violations(df, keys).limit(1).collect()
+    bad = primary_key_violations(df, keys, not_null).limit(1).collect()
     if bad:
         raise KeyViolation(f"{what}: duplicate or null key {bad[0].asDict()}")
 
@@ -119,6 +124,7 @@ class PeriodTable:
         df: DataFrame,
         keys: Sequence[str] | None = None,
         domains: dict[str, Sequence[str]] | None = None,
+        not_null: Sequence[str] | None = None,
         **values,
     ) -> None:
         """Overwrite one partition with ``df``; refuse bad keys or domain values first.
@@ -133,7 +139,7 @@ class PeriodTable:
             body = body.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if keys:
-                    require_primary_key(body, [k for k in keys if k not in values], self.path)
+                    require_primary_key(body, [k for k in keys if k not in values], self.path, not_null)
                 for column, labels in (domains or {}).items():
                     require_domain(body, column, labels, self.path)
             except Exception:
@@ -201,11 +207,16 @@ class PeriodTable:
                     F.when(in_updates, F.col(f"upd.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
                 )
         merged = joined.select(*cols)
-        self._overwrite_from_self(merged, keys, values)
+        self.replace_partition(merged, keys=keys, **values)
+
+    def replace_partition(self, df: DataFrame, keys: Sequence[str] | None = None, **values) -> None:
+        """Overwrite one partition with rows that may have been computed from it.
 
-    def _overwrite_from_self(self, merged: DataFrame, keys: Sequence[str], values: dict) -> None:
+        The rows are checkpointed to the shared checkpoint folder first, which cuts
+        their lineage to the partition about to be replaced.
+        """
         work_root(self.spark)
-        frozen = merged.checkpoint(eager=True)
+        frozen = df.checkpoint(eager=True)
         self.write_partition(frozen, keys=keys, **values)
 
 
