@@ -41,14 +41,14 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return round(float(v), digits)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k, digits), _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted(((_norm(k, digits), _norm(x, digits)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
