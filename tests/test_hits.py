@@ -22,6 +22,7 @@ ORACLE_CASES = [
     (h.user_retention_cohorts, h.USER_RETENTION_COHORTS_SQL),
     (h.daily_active_keys, h.DAILY_ACTIVE_KEYS_SQL),
     (h.browser_mix_daily, h.BROWSER_MIX_DAILY_SQL),
+    (h.device_registry_conflicts, h.DEVICE_REGISTRY_CONFLICTS_SQL),
 ]
 IDS = [c[0].__name__ for c in ORACLE_CASES]
 

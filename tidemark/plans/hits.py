@@ -452,3 +452,29 @@ def browser_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 BROWSER_MIX_DAILY_SQL = f"""
 SELECT day, browser_type, count(DISTINCT user_id)::BIGINT AS users FROM {ACTIVE_KEYS_SQL} k GROUP BY 1, 2
 """
+
+
+def registry_conflicts(devices: DataFrame) -> DataFrame:
+    """Devices registered more than once: rows, distinct whole rows, distinct non-NULL browsers."""
+    variants = devices.groupBy(*devices.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        variants.groupBy("device_id")
+        .agg(
+            F.sum("_copies").cast("bigint").alias("registrations"),
+            F.count(F.lit(1)).cast("bigint").alias("variants"),
+            F.count_distinct("browser_type").cast("bigint").alias("browser_types"),
+        )
+        .where(F.col("registrations") > 1)
+    )
+
+
+def device_registry_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return registry_conflicts(read_table(spark, source_dir, "devices"))
+
+
+DEVICE_REGISTRY_CONFLICTS_SQL = """
+SELECT device_id, sum(copies)::BIGINT AS registrations, count(*)::BIGINT AS variants,
+       count(DISTINCT browser_type)::BIGINT AS browser_types
+FROM (SELECT *, count(*) AS copies FROM devices GROUP BY ALL)
+GROUP BY device_id HAVING sum(copies) > 1
+"""
