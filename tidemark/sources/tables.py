@@ -12,7 +12,6 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +61,42 @@ def require_domain(df: DataFrame, column: str, labels: Iterable[str], what: str
         raise KeyViolation(f"{what}: {column} value {bad[0][0]!r} is outside {tuple(labels)}")
 
 
+def require_valid(
+    df: DataFrame,
+    keys: Sequence[str] | None,
+    domains: dict[str, Sequence[str]] | None,
+    what: str = "table",
+    not_null: Sequence[str] | None = None,
+) -> None:
+    """Key and domain checks in one aggregate that reads only the columns they need.
+
+    Selecting just the key and domain columns lets the optimizer prune every other
+    column (and the work that builds it) from the check's plan.
+    """
+    keys = list(keys or [])
+    domains = dict(domains or {})
+    cols = list(dict.fromkeys(keys + list(domains)))
+    if not cols:
+        return
+    outside = F.lit(False)
+    for column, labels in domains.items():
+        outside = outside | (F.col(column).isNotNull() & ~F.col(column).isin(list(labels)))
+    body = df.select(*cols).withColumn("_outside", outside)
+    if keys:
+        any_null = F.lit(False)
+        for k in keys if not_null is None else not_null:
+            any_null = any_null | F.col(k).isNull()
+        grouped = body.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"), F.max("_outside").alias("_outside")
+        )
+        bad = grouped.where((F.col("rows") > 1) | any_null | F.col("_outside"))
+    else:
+        bad = body.where("_outside")
+    found = bad.limit(1).collect()
+    if found:
+        raise KeyViolation(f"{what}: duplicate or null key, or value outside its domain: {found[0].asDict()}")
+
+
 def _render(value) -> str:
     if isinstance(value, dt.date):
         return value.isoformat()
@@ -129,27 +164,12 @@ class PeriodTable:
     ) -> None:
         """Overwrite one partition with ``df``; refuse bad keys or domain values first.
 
-        ``keys`` are checked within the partition. The rows are persisted while they
-        are checked and written, so the job runs once; an executor lost meanwhile
-        recomputes its blocks from lineage.
+        ``keys`` are checked within the partition by one aggregate over the key and
+        domain columns only; the write then computes the full rows.
         """
         body = df.select(*self.data_cols)
-        checked = bool(keys) or bool(domains)
-        if checked:
-            body = body.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if keys:
-                    require_primary_key(body, [k for k in keys if k not in values], self.path, not_null)
-                for column, labels in (domains or {}).items():
-                    require_domain(body, column, labels, self.path)
-            except Exception:
-                body.unpersist()
-                raise
-        try:
-            body.write.mode("overwrite").parquet(self.partition_path(values))
-        finally:
-            if checked:
-                body.unpersist()
+        require_valid(body, [k for k in (keys or []) if k not in values], domains, self.path, not_null)
+        body.write.mode("overwrite").parquet(self.partition_path(values))
 
     def write_all(
         self,
@@ -159,22 +179,8 @@ class PeriodTable:
     ) -> None:
         """Overwrite the whole table, one folder per partition value; refuse bad keys first."""
         body = df.select(*self.schema.fieldNames())
-        checked = bool(keys) or bool(domains)
-        if checked:
-            body = body.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                if keys:
-                    require_primary_key(body, keys, self.path)
-                for column, labels in (domains or {}).items():
-                    require_domain(body, column, labels, self.path)
-            except Exception:
-                body.unpersist()
-                raise
-        try:
-            body.write.mode("overwrite").partitionBy(*self.partition_cols).parquet(self.path)
-        finally:
-            if checked:
-                body.unpersist()
+        require_valid(body, keys, domains, self.path)
+        body.write.mode("overwrite").partitionBy(*self.partition_cols).parquet(self.path)
 
     def upsert_partition(
         self,
