@@ -165,7 +165,7 @@ def killing_sprees_by_map_name(
         .groupBy("match_id")
         .agg(F.count(F.lit(1)).alias("awards"))
     )
-    placed = per_match.join(matches.select("match_id", "mapid"), "match_id")
+    placed = per_match.join(matches.select("match_id", "mapid").hint("shuffle_merge"), "match_id")
     named = join_lookup(placed, maps.select("mapid", "name"), "mapid")
     return named.groupBy("name").agg(F.sum("awards").cast("bigint").alias("killing_spree_count"))
 
@@ -227,7 +227,14 @@ def _fanout_per_match(details: DataFrame, matches: DataFrame, awards: DataFrame)
         F.count(F.lit(1)).alias("n_awards"),
         F.count("medal_id").alias("n_medals"),
     )
-    m = matches.groupBy("match_id", "playlist_id", "mapid").agg(F.count(F.lit(1)).alias("n_matches"))
+    # Clustering matches on match_id alone lets its grouping and both joins share the
+    # hash partitioning of the two per-match aggregates: no further exchange.
+    m = (
+        matches.select("match_id", "playlist_id", "mapid")
+        .repartition("match_id")
+        .groupBy("match_id", "playlist_id", "mapid")
+        .agg(F.count(F.lit(1)).alias("n_matches"))
+    )
     joined = m.join(d, "match_id").join(a, "match_id")
     mult = F.col("n_matches") * F.col("n_awards")
     return joined.select(

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import work_root
 from tidemark.sources.schemas import parse_schema
 
 
@@ -162,14 +161,28 @@ class PeriodTable:
         not_null: Sequence[str] | None = None,
         **values,
     ) -> None:
-        """Overwrite one partition with ``df``; refuse bad keys or domain values first.
+        """Replace one partition with ``df``, all or nothing.
 
-        ``keys`` are checked within the partition by one aggregate over the key and
-        domain columns only; the write then computes the full rows.
+        ``keys`` and ``domains`` are checked first by one aggregate that reads only
+        those columns. The rows then go through a dynamic partition overwrite, which
+        swaps the partition in only when the job commits: a failed check or job leaves
+        the stored partition as it was, and the rows may be computed from the very
+        partition they replace.
         """
         body = df.select(*self.data_cols)
         require_valid(body, [k for k in (keys or []) if k not in values], domains, self.path, not_null)
-        body.write.mode("overwrite").parquet(self.partition_path(values))
+        self._commit(body, values)
+
+    def _commit(self, body: DataFrame, values: dict) -> None:
+        types = {f.name: f.dataType for f in self.schema.fields}
+        parts = [F.lit(values[c]).cast(types[c]).alias(c) for c in self.partition_cols]
+        (
+            body.select(*self.data_cols, *parts)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*self.partition_cols)
+            .parquet(self.path)
+        )
 
     def write_all(
         self,
@@ -192,8 +205,8 @@ class PeriodTable:
         """Merge ``updates`` into one partition: new keys are inserted; on a key match only
         ``update_cols`` are replaced.
 
-        The merged rows are checkpointed to the shared checkpoint folder before the
-        partition is overwritten, because Spark cannot overwrite a folder it is reading.
+        The partition is replaced through a dynamic partition overwrite, which reads
+        the old rows while the job runs and swaps the folder only at commit.
         """
         current = self.read(**values).select(*self.data_cols).alias("cur")
         new = updates.select(*self.data_cols).alias("upd")
@@ -216,14 +229,8 @@ class PeriodTable:
         self.replace_partition(merged, keys=keys, **values)
 
     def replace_partition(self, df: DataFrame, keys: Sequence[str] | None = None, **values) -> None:
-        """Overwrite one partition with rows that may have been computed from it.
-
-        The rows are checkpointed to the shared checkpoint folder first, which cuts
-        their lineage to the partition about to be replaced.
-        """
-        work_root(self.spark)
-        frozen = df.checkpoint(eager=True)
-        self.write_partition(frozen, keys=keys, **values)
+        """Replace one partition with rows that may have been computed from it."""
+        self.write_partition(df, keys=keys, **values)
 
 
 def sink_bucketed(df: DataFrame, name: str, key: str, buckets: int = 16, path: str | None = None) -> None:
