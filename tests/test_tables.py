@@ -51,3 +51,49 @@ def test_upsert_replaces_listed_columns_only(spark, tmp_path):
 def test_null_key_values_group_when_allowed(spark):
     df = spark.createDataFrame([(1, None), (1, None), (2, None)], "a int, b string")
     assert primary_key_violations(df, ["a", "b"], not_null=["a"]).count() == 1
+
+
+def test_csv_scan_catalog_table_and_period_insert(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tidemark.sources.readers import scan_csv, scan_table
+    from tidemark.sources.tables import create_table, insert_period
+
+    csv = tmp_path / "in.csv"
+    csv.write_text("k,n,period\na,1,1\nb,2,1\nc,3,2\n")
+    inferred = scan_csv(spark, str(csv))
+    assert dict(inferred.dtypes) == {"k": "string", "n": "int", "period": "int"}
+    declared = scan_csv(spark, str(csv), T.StructType.fromDDL("k string, n bigint, period int"))
+    assert dict(declared.dtypes)["n"] == "bigint"
+
+    schema = T.StructType.fromDDL("k string, n bigint, period int")
+    create_table(spark, "periods_test", schema, ["period"], str(tmp_path / "periods"))
+    insert_period(declared.where("period = 1"), "periods_test", "period")
+    insert_period(declared.where("period = 2"), "periods_test", "period")
+    insert_period(declared.where("period = 1").where("k = 'a'"), "periods_test", "period")
+    rows = sorted((r.k, r.period) for r in scan_table(spark, "periods_test").collect())
+    assert rows == [("a", 1), ("c", 2)]
+    spark.sql("DROP TABLE periods_test")
+
+
+def test_fixed_day_rollup_and_helpers(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.expressions import array_has_date, date_series, parse_bits
+    from tidemark.plans.hosts import rollup_first_days
+
+    reduced = spark.createDataFrame(
+        [("h1", dt.date(2023, 1, 1), "site_hits", [2, 0]), ("h2", dt.date(2023, 1, 1), "site_hits", [1])],
+        "host string, month_start date, metric_name string, host_activity_datelist array<bigint>",
+    )
+    got = [(r.adjusted_date.day, r.value) for r in rollup_first_days(reduced, 3).orderBy("adjusted_date").collect()]
+    assert got == [(1, 3), (2, 0), (3, None)]
+    row = spark.range(1).select(
+        F.size(date_series(F.lit(dt.date(2023, 1, 5)), F.lit(dt.date(2023, 1, 1)))).alias("empty"),
+        F.size(date_series(F.lit(dt.date(2023, 1, 1)), F.lit(dt.date(2023, 1, 5)))).alias("five"),
+        parse_bits(F.lit("11111110000000000000000000000000")).alias("weekly"),
+        array_has_date(F.lit(None).cast("array<date>"), F.lit(dt.date(2023, 1, 1))).alias("none"),
+    ).first()
+    assert (row.empty, row.five, row.weekly, row.none) == (0, 5, 0xFE000000, False)

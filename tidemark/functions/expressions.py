@@ -120,6 +120,11 @@ def bit_string(value: Column | str, width: int = 32) -> Column:
     return F.lpad(F.bin(_col(value)), width, "0")
 
 
+def parse_bits(text: Column | str) -> Column:
+    """A bit-string literal such as ``'1111111000...'`` as a long."""
+    return F.conv(_col(text), 2, 10).cast("bigint")
+
+
 def bits_under_mask(bits: Column | str, mask: int | None = None) -> Column:
     """Number of set bits, optionally only those under ``mask``."""
     b = _col(bits)
@@ -128,6 +133,18 @@ def bits_under_mask(bits: Column | str, mask: int | None = None) -> Column:
     return F.bit_count(b)
 
 
+def date_series(start: Column | str, end: Column | str) -> Column:
+    """The days from ``start`` to ``end``, both included; empty when ``start`` is after ``end``
+    (``sequence`` alone would count down)."""
+    s, e = _col(start), _col(end)
+    return F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
+
+
+def array_has_date(dates: Column | str, day: Column) -> Column:
+    """Whether the date list holds ``day``; a NULL list gives false."""
+    return F.coalesce(F.array_contains(_col(dates), day), F.lit(False))
+
+
 def referrer_domain(referrer: Column | str) -> Column:
     """Lower-cased text after the first ``://`` up to ``/``, ``?``, ``:`` or the end."""
     r = _col(referrer)

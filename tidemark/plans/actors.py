@@ -20,6 +20,8 @@ Two derivations of the same yearly state are used:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -189,33 +191,37 @@ def _states(spark: SparkSession, source_dir: str, last: int = LAST_YEAR) -> Data
 # ---------------------------------------------------------------- type-2 history
 
 
-def scd2_runs(states: DataFrame, as_of: int) -> DataFrame:
-    """One row per maximal run of consecutive years with equal tracked values (NULL equal to NULL).
+def scd2_runs(
+    states: DataFrame,
+    as_of: int,
+    keys: Sequence[str] = ("actorid",),
+    tracked: Sequence[str] = TRACKED,
+    period: str = "year",
+) -> DataFrame:
+    """One row per maximal run of consecutive periods with equal tracked values (NULL equal to NULL).
 
-    A change of value or a missing year starts a run. The window holds one actor's
-    years, at most one row per year of the span.
+    A change of value or a missing period starts a run. The window holds one key's
+    periods, at most one row per period of the span.
     """
-    s = states.where(F.col("year") <= as_of)
-    w = Window.partitionBy("actorid").orderBy("year")
-    prev = [F.lag(c).over(w) for c in TRACKED]
-    prev_year = F.lag("year").over(w)
+    keys, tracked = list(keys), list(tracked)
+    s = states.where(F.col(period) <= as_of)
+    w = Window.partitionBy(*keys).orderBy(period)
+    prev = [F.lag(c).over(w) for c in tracked]
+    prev_period = F.lag(period).over(w)
     starts = (
-        prev_year.isNull()
-        | (F.col("year") != prev_year + 1)
-        | null_safe_differs([F.col(c) for c in TRACKED], prev)
+        prev_period.isNull()
+        | (F.col(period) != prev_period + 1)
+        | null_safe_differs([F.col(c) for c in tracked], prev)
     )
     marked = s.withColumn("_start", F.when(starts, 1).otherwise(0))
     numbered = marked.withColumn(
         "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy("actorid", "_run").agg(
-        F.first("quality_class").alias("quality_class"),
-        F.first("is_active").alias("is_active"),
-        F.min("year").alias("start_year"),
-        F.max("year").alias("end_year"),
-    ).select(
-        "actorid", "quality_class", "is_active", "start_year", "end_year", F.lit(as_of).alias("current_year")
-    )
+    return numbered.groupBy(*keys, "_run").agg(
+        *[F.first(c).alias(c) for c in tracked],
+        F.min(period).alias("start_year"),
+        F.max(period).alias("end_year"),
+    ).select(*keys, *tracked, "start_year", "end_year", F.lit(as_of).alias("current_year"))
 
 
 def history_table(spark: SparkSession, path: str) -> PeriodTable:
@@ -232,29 +238,34 @@ def actors_scd2_backfill(spark: SparkSession, source_dir: str, as_of: int = LAST
     return table.read(current_year=as_of)
 
 
-def advance_history(history: DataFrame, snapshot: DataFrame, year: int) -> DataFrame:
+def advance_history(
+    history: DataFrame,
+    snapshot: DataFrame,
+    year: int,
+    keys: Sequence[str] = ("actorid",),
+    tracked: Sequence[str] = TRACKED,
+) -> DataFrame:
     """History as of ``year`` from the history as of ``year - 1`` and the snapshot of ``year``.
 
-    Closed rows are copied; an open row is extended when its actor is unchanged, kept
-    at its old end when the actor changed or is absent; changed and new actors get a
-    ``[year, year]`` row. Every row is stamped ``current_year = year``.
+    Closed rows are copied; an open row is extended when its key is unchanged, kept at
+    its old end when the key changed (NULL-safe) or is absent; changed and new keys get
+    a ``[year, year]`` row. Every row is stamped ``current_year = year``. One full join
+    of the open rows with the snapshot feeds both the kept and the opened rows.
     """
+    keys, tracked = list(keys), list(tracked)
     h = history.alias("h")
-    snap = snapshot.select("actorid", *TRACKED).alias("s")
+    snap = snapshot.select(*keys, *tracked).alias("s")
     open_rows = h.where(F.col("h.end_year") == year - 1)
-    closed = h.where(F.col("h.end_year") < year - 1).select(
-        "actorid", *TRACKED, "start_year", "end_year"
-    )
-    j = open_rows.join(snap, F.col("h.actorid") == F.col("s.actorid"), "full")
-    has_open = F.col("h.actorid").isNotNull()
-    has_snap = F.col("s.actorid").isNotNull()
-    changed = null_safe_differs([F.col(f"h.{c}") for c in TRACKED], [F.col(f"s.{c}") for c in TRACKED])
+    closed = h.where(F.col("h.end_year") < year - 1).select(*keys, *tracked, "start_year", "end_year")
+    cond = [F.col(f"h.{k}") == F.col(f"s.{k}") for k in keys]
+    j = open_rows.join(snap, cond, "full")
+    has_open = F.col(f"h.{keys[0]}").isNotNull()
+    has_snap = F.col(f"s.{keys[0]}").isNotNull()
+    changed = null_safe_differs([F.col(f"h.{c}") for c in tracked], [F.col(f"s.{c}") for c in tracked])
     kept = F.when(
         has_open,
         F.struct(
-            F.col("h.actorid").alias("actorid"),
-            F.col("h.quality_class").alias("quality_class"),
-            F.col("h.is_active").alias("is_active"),
+            *[F.col(f"h.{c}").alias(c) for c in keys + tracked],
             F.col("h.start_year").alias("start_year"),
             F.when(has_snap & ~changed, F.lit(year)).otherwise(F.col("h.end_year")).alias("end_year"),
         ),
@@ -262,9 +273,7 @@ def advance_history(history: DataFrame, snapshot: DataFrame, year: int) -> DataF
     opened = F.when(
         has_snap & (~has_open | changed),
         F.struct(
-            F.col("s.actorid").alias("actorid"),
-            F.col("s.quality_class").alias("quality_class"),
-            F.col("s.is_active").alias("is_active"),
+            *[F.col(f"s.{c}").alias(c) for c in keys + tracked],
             F.lit(year).alias("start_year"),
             F.lit(year).alias("end_year"),
         ),
@@ -301,12 +310,18 @@ def actors_scd2_incremental(spark: SparkSession, source_dir: str, year: int = LA
     return history.read(current_year=year)
 
 
-def state_spans(states: DataFrame, as_of: int) -> DataFrame:
-    """First and last year of each actor in each distinct (quality, activity) state, gaps ignored."""
+def state_spans(
+    states: DataFrame,
+    as_of: int,
+    keys: Sequence[str] = ("actorid",),
+    tracked: Sequence[str] = TRACKED,
+    period: str = "year",
+) -> DataFrame:
+    """First and last period of each key in each distinct tracked state, gaps ignored."""
     return (
-        states.where(F.col("year") <= as_of)
-        .groupBy("actorid", *TRACKED)
-        .agg(F.min("year").alias("start_year"), F.max("year").alias("end_year"))
+        states.where(F.col(period) <= as_of)
+        .groupBy(*keys, *tracked)
+        .agg(F.min(period).alias("start_year"), F.max(period).alias("end_year"))
     )
 
 

@@ -166,6 +166,27 @@ def host_metric_daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return metric_daily_rows(month_arrays(_counts(spark, source_dir), SPAN_END))
 
 
+def array_sum(df: DataFrame, keys: list[str], array_col: str, n: int) -> DataFrame:
+    """Sum arrays position by position over each group, for positions ``1..n``.
+
+    Missing elements are skipped; a position no array of the group reaches sums to NULL.
+    """
+    sums = [F.sum(F.try_element_at(F.col(array_col), F.lit(i))).alias(f"_p{i}") for i in range(1, n + 1)]
+    return df.groupBy(*keys).agg(*sums).select(*keys, F.array(*[f"_p{i}" for i in range(1, n + 1)]).alias(array_col))
+
+
+def rollup_first_days(reduced: DataFrame, days: int) -> DataFrame:
+    """Exactly ``days`` rows per metric and month: the sum of positions ``1..days`` across hosts."""
+    summed = array_sum(reduced, ["metric_name", "month_start"], ARRAY, days)
+    return summed.select(
+        "metric_name", "month_start", F.posexplode(ARRAY).alias("pos", "value")
+    ).select(
+        "metric_name",
+        F.date_add("month_start", F.col("pos").cast("int")).alias("adjusted_date"),
+        F.col("value").cast("bigint").alias("value"),
+    )
+
+
 def rollup(reduced: DataFrame, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Sum the arrays across hosts position by position: one row per metric and date."""
     rows = reduced.select("metric_name", "month_start", F.posexplode(ARRAY).alias("pos", "v"))
