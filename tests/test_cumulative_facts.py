@@ -20,6 +20,7 @@ ORACLE_CASES = [
     (hs.host_hits_array_day, hs.HOST_HITS_ARRAY_DAY_SQL),
     (hs.host_metric_daily_rows, hs.HOST_METRIC_DAILY_ROWS_SQL),
     (hs.host_metric_rollup, hs.HOST_METRIC_ROLLUP_SQL),
+    (hs.host_metric_rollup_first_days, hs.HOST_METRIC_ROLLUP_FIRST_DAYS_SQL),
 ]
 IDS = [c[0].__name__ for c in ORACLE_CASES]
 

@@ -240,3 +240,18 @@ FROM range(DATE '2023-01-01', DATE '2023-03-01', INTERVAL 1 DAY) d
 LEFT JOIN {_COUNTS_SQL} c ON c.day = d.range::DATE
 GROUP BY 1, 2
 """
+
+
+FIRST_DAYS = 3
+
+
+def host_metric_rollup_first_days(spark: SparkSession, source_dir: str, days: int = FIRST_DAYS) -> DataFrame:
+    """Daily totals of the first ``days`` days of each month, summed position by position across
+    hosts' arrays: exactly ``days`` rows per metric and month."""
+    return rollup_first_days(month_arrays(_counts(spark, source_dir), SPAN_END), days)
+
+
+HOST_METRIC_ROLLUP_FIRST_DAYS_SQL = f"""
+SELECT metric_name, adjusted_date, value FROM ({HOST_METRIC_ROLLUP_SQL}) r
+WHERE day(adjusted_date) <= 3
+"""

@@ -127,9 +127,17 @@ class PeriodTable:
         return f"{self.path}/{parts}"
 
     def read(self, **values) -> DataFrame:
-        """All rows, or the rows of the partition given by ``values``; empty when nothing is stored."""
+        """All rows, or the rows of the partition given by ``values``; empty when nothing is stored.
+
+        A fully specified partition is read from its own folder, so the cost of
+        listing files does not grow with the number of stored periods.
+        """
+        reader = self.spark.read.schema(self.schema)
         try:
-            df = self.spark.read.schema(self.schema).parquet(self.path)
+            if values and set(values) == set(self.partition_cols):
+                df = reader.option("basePath", self.path).parquet(self.partition_path(values))
+            else:
+                df = reader.parquet(self.path)
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
         for c, v in values.items():
