@@ -25,10 +25,12 @@ def test_final_result_equals_batch(spark, sf, job, sql):
 
 
 def test_restart_from_checkpoint_counts_nothing_twice(spark, sf, tmp_path):
+    from tidemark.streaming.sinks import read_stream
+
     folder = str(tmp_path / "host_hits")
-    table = sh.host_daily_hits_stream(spark, sf, folder)
+    table = sh.host_daily_hits_stream(read_stream(spark, sf, "web_events"), folder)
     first = sorted(map(tuple, spark.read.parquet(table).collect()))
-    sh.host_daily_hits_stream(spark, sf, folder)
+    sh.host_daily_hits_stream(read_stream(spark, sf, "web_events"), folder)
     assert sorted(map(tuple, spark.read.parquet(table).collect())) == first
 
 
@@ -60,3 +62,32 @@ def test_watermarked_hours_are_final_counts(spark, sf):
     )
     exact = {(h, t): n for h, t, n in rows}
     assert got and all(exact[k] == v for k, v in got.items())
+
+
+def test_late_hits_merge_and_extend_stored_sessions(spark, tmp_path):
+    import datetime as dt
+
+    from tidemark.plans.hits import user_sessions
+    from tidemark.sources.schemas import RAW_SCHEMAS
+    from tidemark.streaming.hits import sessionize_stream
+
+    # Made-up hits arriving as two files, one micro-batch each. The second file carries a
+    # late hit that bridges two stored sessions of user 7, a repeat of a stored hit, and a
+    # hit two days later that opens a new session.
+    cols = RAW_SCHEMAS["web_events"]
+    first = [("/a", None, 7, 1, "h1", "2023-01-01 10:00:00"), ("/b", None, 7, 1, "h2", "2023-01-01 10:50:00"),
+             ("/z", None, 8, 1, "h1", "2023-01-01 09:00:00")]
+    second = [("/c", None, 7, 1, "h3", "2023-01-01 10:25:00"), ("/a", None, 7, 1, "h1", "2023-01-01 10:00:00"),
+              ("/d", None, 7, 1, "h1", "2023-01-03 08:00:00")]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(first, cols).coalesce(1).write.parquet(f"{src}/b1")
+    spark.createDataFrame(second, cols).coalesce(1).write.parquet(f"{src}/b2")
+    stream = spark.readStream.schema(cols).option("maxFilesPerTrigger", 1).option(
+        "pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(src)
+    table = sessionize_stream(stream, str(tmp_path / "job"))
+    got = sorted((r.user_id, r.session_start, r.session_end, r.hits, r.distinct_hosts)
+                 for r in spark.read.parquet(table).collect())
+    expected = sorted((r.user_id, r.session_start, r.session_end, r.hits, r.distinct_hosts)
+                      for r in user_sessions(spark.createDataFrame(first + second, cols)).collect())
+    assert got == expected
+    assert (7, dt.datetime(2023, 1, 1, 10, 0), dt.datetime(2023, 1, 1, 10, 50), 3, 3) in got

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,8 @@ from tidemark.functions.expressions import wall_time
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sessions import sessionize
 from tidemark.plans.hits import SPAN_END, parse_hits, site_hits
-from tidemark.session import run_folder
+from tidemark.session import run_folder, work_root
+from tidemark.sources.schemas import parse_schema
 from tidemark.sources.readers import read_table
 from tidemark.streaming.sinks import append_new, merge_into, read_stream, run_available, write_batch
 
@@ -29,7 +31,7 @@ RAW = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
 HOST_DAY_SCHEMA = "host string, day date, hits bigint"
 
 
-def host_daily_hits_stream(spark: SparkSession, source_dir: str, folder: str) -> str:
+def host_daily_hits_stream(events: DataFrame, folder: str) -> str:
     """Keep ``<folder>/counts`` (host, day, hits) current; returns the table path.
 
     The aggregation runs in update mode without a watermark, so its state keeps every
@@ -37,7 +39,7 @@ def host_daily_hits_stream(spark: SparkSession, source_dir: str, folder: str) ->
     the stored rows of their keys, rewriting only the days they touch.
     """
     table = f"{folder}/counts"
-    counts = site_hits(read_stream(spark, source_dir, "web_events")).groupBy("host", "day").agg(
+    counts = site_hits(events).groupBy("host", "day").agg(
         F.count(F.lit(1)).cast("bigint").alias("hits")
     )
 
@@ -49,7 +51,8 @@ def host_daily_hits_stream(spark: SparkSession, source_dir: str, folder: str) ->
 
 
 def stream_host_daily_hits(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = host_daily_hits_stream(spark, source_dir, run_folder(spark, "stream_host_daily_hits"))
+    events = read_stream(spark, source_dir, "web_events")
+    table = host_daily_hits_stream(events, run_folder(spark, "stream_host_daily_hits"))
     return spark.read.schema(HOST_DAY_SCHEMA).parquet(table).select("host", "day", "hits")
 
 
@@ -59,7 +62,7 @@ CLEAN_SCHEMA = (
 )
 
 
-def dedup_ingest_stream(spark: SparkSession, source_dir: str, folder: str) -> str:
+def dedup_ingest_stream(events: DataFrame, folder: str) -> str:
     """Append each micro-batch's new distinct rows to ``<folder>/hits`` by event date.
 
     A row repeating one stored by an earlier batch is dropped by comparing it with
@@ -78,12 +81,13 @@ def dedup_ingest_stream(spark: SparkSession, source_dir: str, folder: str) -> st
         finally:
             b.unpersist()
 
-    run_available(read_stream(spark, source_dir, "web_events").writeStream.foreachBatch(sink), f"{folder}/checkpoint")
+    run_available(events.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
     return table
 
 
 def stream_dedup_web_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = dedup_ingest_stream(spark, source_dir, run_folder(spark, "stream_dedup_web_events"))
+    events = read_stream(spark, source_dir, "web_events")
+    table = dedup_ingest_stream(events, run_folder(spark, "stream_dedup_web_events"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(table).select(
         "user_id", "device_id", "host", "url", "referrer", "event_ts", "event_date"
     )
@@ -100,18 +104,23 @@ STAGED_HITS_SCHEMA = (
 )
 
 
-def sessionize_stream(spark: SparkSession, source_dir: str, folder: str, gap_minutes: int = 30) -> str:
+def sessionize_stream(events: DataFrame, folder: str, gap_minutes: int = 30) -> str:
     """Maintain ``<folder>/sessions`` as hits arrive; returns the table path.
 
-    Each micro-batch appends its new distinct hits to ``<folder>/hits`` and then
-    recomputes all sessions of the users it carries from their stored hits, replacing
-    those users' stored sessions, so a late hit can extend, join or split sessions and
-    a replayed batch rewrites the same rows. Sessions are stored by user bucket and
-    only the touched buckets are rewritten.
+    Each micro-batch appends its new distinct hits to ``<folder>/hits`` (by day) and
+    recomputes only the sessions the new hits can change. For each user the range is
+    the new hits' span widened by the gap, extended to cover every stored session
+    overlapping it; stored sessions outside that range are separated from everything
+    inside it by more than the gap, so they stay as they are. Only the days of the
+    range are read back, and only the touched user buckets are rewritten. A late hit
+    can therefore extend, join or split sessions, and a replayed batch rewrites the
+    same rows.
     """
+    spark = events.sparkSession
     hits_table = f"{folder}/hits"
     sessions_table = f"{folder}/sessions"
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+    gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = (
@@ -122,21 +131,86 @@ def sessionize_stream(spark: SparkSession, source_dir: str, folder: str, gap_min
         )
         try:
             append_new(parsed, hits_table, STAGED_HITS_SCHEMA, RAW, partition_by="day")
-            touched = parsed.select("user_id").distinct()
-            stored = spark.read.schema(STAGED_HITS_SCHEMA).parquet(hits_table).join(touched, "user_id", "left_semi")
-            recomputed = sessionize(stored, ["user_id"], "event_ts", "host", gap_minutes).withColumn(
-                "user_bucket", bucket
+            span = parsed.groupBy("user_id", "user_bucket").agg(
+                (F.min("event_ts") - gap).alias("lo"), (F.max("event_ts") + gap).alias("hi")
             )
-            merge_into(recomputed, sessions_table, SESSION_SCHEMA, ["user_id"], partition_by="user_bucket")
+            ranges = span
+            stored = _stored_sessions(spark, sessions_table)
+            if stored is not None:
+                overlapping = stored.join(span.select("user_id", "lo", "hi"), "user_id").where(
+                    (F.col("session_end") >= F.col("lo")) & (F.col("session_start") <= F.col("hi"))
+                )
+                reach = overlapping.groupBy("user_id").agg(
+                    F.min("session_start").alias("s_lo"), F.max("session_end").alias("s_hi")
+                )
+                ranges = span.join(reach, "user_id", "left").select(
+                    "user_id",
+                    "user_bucket",
+                    F.least("lo", F.coalesce("s_lo", "lo")).alias("lo"),
+                    F.greatest("hi", F.coalesce("s_hi", "hi")).alias("hi"),
+                )
+            ranges = ranges.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                bounds = ranges.agg(F.min(F.to_date("lo")).alias("a"), F.max(F.to_date("hi")).alias("b")).first()
+                if bounds.a is None:
+                    return
+                in_range = (
+                    spark.read.schema(STAGED_HITS_SCHEMA)
+                    .parquet(hits_table)
+                    .where(F.col("day").between(F.lit(bounds.a), F.lit(bounds.b)))
+                    .join(ranges.select("user_id", "lo", "hi"), "user_id")
+                    .where(F.col("event_ts").between(F.col("lo"), F.col("hi")))
+                )
+                recomputed = sessionize(in_range, ["user_id"], "event_ts", "host", gap_minutes).withColumn(
+                    "user_bucket", bucket
+                )
+                _replace_sessions(spark, sessions_table, stored, ranges, recomputed)
+            finally:
+                ranges.unpersist()
         finally:
             parsed.unpersist()
 
-    run_available(read_stream(spark, source_dir, "web_events").writeStream.foreachBatch(sink), f"{folder}/checkpoint")
+    run_available(events.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
     return sessions_table
 
 
+def _stored_sessions(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(SESSION_SCHEMA).parquet(table)
+    except AnalysisException:
+        return None
+
+
+def _replace_sessions(
+    spark: SparkSession, table: str, stored: DataFrame | None, ranges: DataFrame, recomputed: DataFrame
+) -> None:
+    """Swap the stored sessions inside each user's range for the recomputed ones, rewriting
+    only the touched user buckets (dynamic partition overwrite)."""
+    fresh = recomputed.select(*parse_schema(SESSION_SCHEMA).fieldNames())
+    if stored is None:
+        out = fresh
+    else:
+        touched = stored.join(ranges.select("user_bucket").distinct(), "user_bucket", "left_semi")
+        r = ranges.select("user_id", "lo", "hi").alias("r")
+        inside = (
+            (F.col("s.user_id") == F.col("r.user_id"))
+            & (F.col("s.session_end") >= F.col("r.lo"))
+            & (F.col("s.session_start") <= F.col("r.hi"))
+        )
+        kept = touched.alias("s").join(r, inside, "left_anti")
+        work_root(spark)
+        out = kept.unionByName(fresh).checkpoint(eager=True)
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("user_bucket")
+        .parquet(table)
+    )
+
+
 def stream_sessionize(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = sessionize_stream(spark, source_dir, run_folder(spark, "stream_sessionize"))
+    events = read_stream(spark, source_dir, "web_events")
+    table = sessionize_stream(events, run_folder(spark, "stream_sessionize"))
     return spark.read.schema(SESSION_SCHEMA).parquet(table).select(
         "user_id", "session_start", "session_end", "hits", "distinct_hosts"
     )
@@ -145,7 +219,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str) -> DataFrame:
 DATELIST_SCHEMA = "user_id bigint, device_id bigint, browser_type string, days array<date>"
 
 
-def user_datelist_stream(spark: SparkSession, source_dir: str, folder: str) -> str:
+def user_datelist_stream(events: DataFrame, devices: DataFrame, folder: str) -> str:
     """Maintain each (user, device, browser) key's set of active days in ``<folder>/lists``.
 
     Hits are matched to the static device registrations; an update-mode aggregation
@@ -154,12 +228,12 @@ def user_datelist_stream(spark: SparkSession, source_dir: str, folder: str) -> s
     """
     table = f"{folder}/lists"
     registrations = (
-        read_table(spark, source_dir, "devices")
+        devices
         .where(F.col("device_id").isNotNull())
         .select("device_id", "browser_type")
         .distinct()
     )
-    hits = parse_hits(read_stream(spark, source_dir, "web_events")).where(
+    hits = parse_hits(events).where(
         F.col("user_id").isNotNull() & F.col("device_id").isNotNull()
     )
     keyed = hits.join(broadcast_if_small(registrations), "device_id")
@@ -184,13 +258,13 @@ def lists_as_of(lists: DataFrame, day: dt.date) -> DataFrame:
 
 
 def stream_user_datelist(spark: SparkSession, source_dir: str, day: dt.date = SPAN_END) -> DataFrame:
-    table = user_datelist_stream(spark, source_dir, run_folder(spark, "stream_user_datelist"))
+    events = read_stream(spark, source_dir, "web_events")
+    devices = read_table(spark, source_dir, "devices")
+    table = user_datelist_stream(events, devices, run_folder(spark, "stream_user_datelist"))
     return lists_as_of(spark.read.schema(DATELIST_SCHEMA).parquet(table), day)
 
 
-def hourly_hits_stream(
-    spark: SparkSession, source_dir: str, folder: str, lateness: str = "2 hours"
-) -> str:
+def hourly_hits_stream(events: DataFrame, folder: str, lateness: str = "2 hours") -> str:
     """Hits per host and hour, each hour written once the watermark passes it.
 
     Rows later than ``lateness`` behind the newest time seen are dropped, which
@@ -200,7 +274,7 @@ def hourly_hits_stream(
     # Watermarks need an instant; the wall time is read in the session time zone and
     # the hour bounds are turned back into wall times on output.
     hits = (
-        site_hits(read_stream(spark, source_dir, "web_events"))
+        site_hits(events)
         .withColumn("event_instant", F.col("event_ts").cast("timestamp"))
         .withWatermark("event_instant", lateness)
     )
@@ -218,5 +292,6 @@ def hourly_hits_stream(
 
 
 def stream_host_hits_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = hourly_hits_stream(spark, source_dir, run_folder(spark, "stream_host_hits_watermarked"))
+    events = read_stream(spark, source_dir, "web_events")
+    table = hourly_hits_stream(events, run_folder(spark, "stream_host_hits_watermarked"))
     return spark.read.schema("host string, hour_start timestamp_ntz, hour_end timestamp_ntz, hits bigint").parquet(table)

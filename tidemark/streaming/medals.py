@@ -13,7 +13,7 @@ from tidemark.streaming.sinks import merge_into, read_stream, run_available
 MEDAL_TALLY_SCHEMA = "medal_id bigint, name string, awards bigint, total_count bigint"
 
 
-def medal_tally_stream(spark: SparkSession, source_dir: str, folder: str) -> str:
+def medal_tally_stream(awards: DataFrame, medals: DataFrame, folder: str) -> str:
     """Keep ``<folder>/tally`` (awards and summed counts per medal) current; returns its path.
 
     Award rows stream in and join the static medal lookup (unknown medals drop out);
@@ -21,9 +21,8 @@ def medal_tally_stream(spark: SparkSession, source_dir: str, folder: str) -> str
     micro-batch replaces the stored rows of the medals it changed.
     """
     table = f"{folder}/tally"
-    medals = read_table(spark, source_dir, "medals").select("medal_id", "name")
-    awards = read_stream(spark, source_dir, "medals_matches_players")
-    tally = awards.join(broadcast_if_small(medals), "medal_id").groupBy("medal_id", "name").agg(
+    lookup = medals.select("medal_id", "name")
+    tally = awards.join(broadcast_if_small(lookup), "medal_id").groupBy("medal_id", "name").agg(
         F.count(F.lit(1)).cast("bigint").alias("awards"),
         F.sum(F.col("count").cast("bigint")).cast("bigint").alias("total_count"),
     )
@@ -36,7 +35,9 @@ def medal_tally_stream(spark: SparkSession, source_dir: str, folder: str) -> str
 
 
 def stream_medal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = medal_tally_stream(spark, source_dir, run_folder(spark, "stream_medal_counts"))
+    awards = read_stream(spark, source_dir, "medals_matches_players")
+    medals = read_table(spark, source_dir, "medals")
+    table = medal_tally_stream(awards, medals, run_folder(spark, "stream_medal_counts"))
     return spark.read.schema(MEDAL_TALLY_SCHEMA).parquet(table)
 
 

@@ -24,16 +24,17 @@ from tidemark.sources.schemas import RAW_SCHEMAS, parse_schema
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Stream table ``name`` (``<source_dir>/<name>.parquet``) with its declared schema.
+    """Stream table ``name`` stored as ``<source_dir>/<name>.parquet`` with its declared schema.
 
-    New files matching the name are picked up as they arrive; progress lives in the
-    query's checkpoint.
+    ``<name>.parquet`` may be one file or a folder that new files arrive in; either
+    way progress lives in the query's checkpoint and each file is read once.
     """
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(source_dir)
-    )
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    files = spark.read.schema(RAW_SCHEMAS[name]).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    return reader.parquet(path)
 
 
 def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
