@@ -59,8 +59,9 @@ def merge_into(
     """Replace the stored rows whose key occurs in ``batch`` and insert the new keys.
 
     With ``partition_by``, only the partitions the batch touches are read and
-    rewritten (dynamic partition overwrite). The merged rows are checkpointed before
-    the write, since they were read from the folder being replaced.
+    rewritten through a dynamic partition overwrite, which may read the partitions it
+    replaces. An unpartitioned table is checkpointed first, since a plain overwrite
+    cannot read the folder it deletes.
     """
     spark = batch.sparkSession
     schema = parse_schema(schema) if isinstance(schema, str) else schema
@@ -72,8 +73,10 @@ def merge_into(
         if partition_by:
             existing = existing.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
         kept = existing.join(rows, _key_match(existing, rows, keys, null_safe), "left_anti")
-        work_root(spark)
-        out = kept.unionByName(rows).checkpoint(eager=True)
+        out = kept.unionByName(rows)
+        if not partition_by:
+            work_root(spark)
+            out = out.checkpoint(eager=True)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
@@ -86,11 +89,11 @@ def append_new(
     schema: T.StructType | str,
     columns: Sequence[str],
     partition_by: str | None = None,
-) -> DataFrame:
+) -> None:
     """Append the rows of ``batch`` not already stored (equal on ``columns``, NULL equal to NULL).
 
-    Only the stored partitions the batch touches are compared. Returns the rows
-    appended.
+    Only the stored partitions the batch touches are compared. Appending leaves the
+    compared files in place, so the rows can be written straight from the comparison.
     """
     spark = batch.sparkSession
     schema = parse_schema(schema) if isinstance(schema, str) else schema
@@ -100,13 +103,10 @@ def append_new(
         if partition_by:
             existing = existing.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
         rows = rows.join(existing, _key_match(rows, existing, columns, columns), "left_anti")
-    work_root(spark)
-    fresh = rows.checkpoint(eager=True)
-    writer = fresh.write.mode("append")
+    writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return fresh
 
 
 def write_batch(batch: DataFrame, folder: str, batch_id: int) -> None:
