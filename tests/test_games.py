@@ -34,8 +34,6 @@ def test_against_duckdb_on_odd_rows(spark, job, sql):
 
 
 def test_minutes_and_flags(spark):
-    from pyspark.sql import functions as F
-
     from tidemark.functions.expressions import clock_minutes, contains_token
 
     rows = [("12:30", "DNP - rest"), ("7", "dnp"), ("abc", None), (None, None), ("-", None), ("", None)]

@@ -23,8 +23,6 @@ from tidemark.operators.sessions import sessionize
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 
-RAW_COLUMNS = ["url", "referrer", "user_id", "device_id", "host", "event_time"]
-
 # The span the site-hit reports cover, first and last day inclusive.
 SPAN_START = dt.date(2023, 1, 1)
 SPAN_END = dt.date(2023, 2, 28)
