@@ -255,3 +255,28 @@ HOST_METRIC_ROLLUP_FIRST_DAYS_SQL = f"""
 SELECT metric_name, adjusted_date, value FROM ({HOST_METRIC_ROLLUP_SQL}) r
 WHERE day(adjusted_date) <= 3
 """
+
+
+def monthly_totals(reduced: DataFrame) -> DataFrame:
+    """Hits per host, metric and month, summed inside each array: no shuffle, no raw events."""
+    total = F.aggregate(ARRAY, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("bigint")))
+    return reduced.select(
+        "host",
+        "metric_name",
+        "month_start",
+        F.size(ARRAY).cast("int").alias("days"),
+        total.alias("hits"),
+        F.size(F.filter(ARRAY, lambda x: x > 0)).cast("int").alias("active_days"),
+    )
+
+
+def host_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_totals(month_arrays(_counts(spark, source_dir), SPAN_END))
+
+
+HOST_MONTHLY_TOTALS_SQL = f"""
+SELECT host, metric_name, month_start, len(host_activity_datelist)::INTEGER AS days,
+       list_sum(host_activity_datelist)::BIGINT AS hits,
+       len(list_filter(host_activity_datelist, lambda x: x > 0))::INTEGER AS active_days
+FROM {_arrays_sql('2023-01-01', '2023-02-28')} a
+"""

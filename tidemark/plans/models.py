@@ -28,6 +28,7 @@ from tidemark.sources.readers import read_table
 log = logging.getLogger(__name__)
 
 MATCH_TRAIN_BEFORE = dt.datetime(2016, 10, 1)
+RETURN_FEATURE_START = dt.date(2023, 1, 1)
 RETURN_FEATURE_END = dt.date(2023, 2, 14)
 RETURN_LABEL_START = dt.date(2023, 2, 15)
 RETURN_LABEL_END = dt.date(2023, 2, 28)
@@ -115,14 +116,15 @@ def match_win_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def return_examples(
     events: DataFrame,
+    feature_start: dt.date = RETURN_FEATURE_START,
     feature_end: dt.date = RETURN_FEATURE_END,
     label_start: dt.date = RETURN_LABEL_START,
     label_end: dt.date = RETURN_LABEL_END,
 ) -> DataFrame:
-    """Per user with a hit up to ``feature_end``: activity features from those days only, and
-    whether the user has a hit in ``label_start..label_end``."""
+    """Per user with a hit in ``feature_start..feature_end``: activity features from those days
+    only, and whether the user has a hit in ``label_start..label_end``."""
     hits = parse_hits(events).where(F.col("user_id").isNotNull())
-    early = hits.where(F.col("day") <= F.lit(feature_end))
+    early = hits.where(F.col("day").between(F.lit(feature_start), F.lit(feature_end)))
     age = F.datediff(F.lit(feature_end), F.col("day"))
     per_day = early.groupBy("user_id", "day").agg(
         F.count(F.lit(1)).alias("n"),
