@@ -52,13 +52,19 @@ def contains_token(text: Column | str, token: str) -> Column:
     return F.coalesce(F.instr(_col(text), token) > 0, F.lit(False))
 
 
-def quality_class(score: Column | str) -> Column:
-    """Map a mean rating to star, good, average or bad; NULL stays NULL."""
+def classify_bands(score: Column | str, bands: Sequence[tuple[float, str]], fallback: str) -> Column:
+    """The label of the first band whose lower bound ``score`` exceeds, else ``fallback``;
+    NULL stays NULL. Bands are listed from the highest bound down."""
     s = _col(score)
     expr = None
-    for bound, label in QUALITY_BANDS:
+    for bound, label in bands:
         expr = F.when(s > bound, label) if expr is None else expr.when(s > bound, label)
-    return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(QUALITY_FALLBACK))
+    return F.when(s.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(fallback))
+
+
+def quality_class(score: Column | str) -> Column:
+    """Map a mean rating to star, good, average or bad; NULL stays NULL."""
+    return classify_bands(score, QUALITY_BANDS, QUALITY_FALLBACK)
 
 
 def coalesce_sides(new: Column | str, old: Column | str) -> Column:

@@ -21,15 +21,23 @@ Two derivations of the same yearly state are used:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.expressions import QUALITY_BANDS, QUALITY_FALLBACK, null_safe_differs, quality_class
+from tidemark.functions.expressions import (
+    QUALITY_BANDS,
+    QUALITY_FALLBACK,
+    append_history,
+    classify_bands,
+    null_safe_differs,
+    quality_class,
+)
 from tidemark.operators.dedup import duplicate_key_report
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
-from tidemark.sources.schemas import ACTORS, ACTORS_HISTORY, FILM_STRUCT, QUALITY_CLASSES
+from tidemark.sources.schemas import ACTORS, ACTORS_HISTORY, QUALITY_CLASSES
 from tidemark.sources.tables import PeriodTable
 
 FIRST_YEAR = 1970
@@ -42,52 +50,79 @@ def credits(films: DataFrame) -> DataFrame:
     return films.dropDuplicates()
 
 
-def _film_struct() -> Column:
-    return F.struct("film", "votes", "rating", "filmid")
+@dataclass(frozen=True)
+class Dimension:
+    """Column roles of a cumulative dimension; the defaults describe the actor dimension."""
+
+    key: str = "actorid"
+    name: str = "actor"
+    items: tuple[str, ...] = ("film", "votes", "rating", "filmid")
+    item_order: str = "filmid"
+    score: str = "rating"
+    period: str = "year"
+    history: str = "films"
+    label: str = "quality_class"
+    active: str = "is_active"
+    current: str = "current_year"
+    bands: tuple[tuple[float, str], ...] = QUALITY_BANDS
+    fallback: str = QUALITY_FALLBACK
+
+    def classify(self, score: Column) -> Column:
+        return classify_bands(score, self.bands, self.fallback)
+
 
+ACTOR = Dimension()
 
-def year_summary(cred: DataFrame) -> DataFrame:
-    """Per (actorid, year): the year's films ordered by filmid, mean rating and credited name.
 
-    The name is the greatest in code-point order when a year's credits disagree.
+def year_summary(cred: DataFrame, dim: Dimension = ACTOR) -> DataFrame:
+    """Per (key, period): the period's items ordered by ``item_order``, mean score and name.
+
+    The name is the greatest in code-point order when a period's rows disagree.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("filmid", _film_struct().alias("f"))))
-    return cred.groupBy("actorid", "year").agg(
-        F.transform(ordered, lambda x: x["f"]).cast(f"array<{FILM_STRUCT}>").alias("films"),
-        F.avg(F.col("rating").cast("double")).alias("avg_rating"),
-        F.max("actor").alias("name"),
+    item = F.struct(*dim.items)
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(dim.item_order).alias("o"), item.alias("f"))))
+    return cred.groupBy(dim.key, dim.period).agg(
+        F.transform(ordered, lambda x: x["f"]).alias("items"),
+        F.avg(F.col(dim.score).cast("double")).alias("avg_score"),
+        F.max(dim.name).alias("name"),
     )
 
 
-def cumulate(prev: DataFrame, year_rows: DataFrame, year: int) -> DataFrame:
-    """The snapshot of ``year`` from the previous snapshot and that year's credits."""
+def cumulate(prev: DataFrame, period_rows: DataFrame, period: int, dim: Dimension = ACTOR) -> DataFrame:
+    """The snapshot of ``period`` from the previous snapshot and that period's rows.
+
+    Keyed by ``dim.key`` only: the name follows the latest period with rows, items
+    are appended in period order, the label comes from this period's mean score alone
+    (kept from the previous snapshot when the period has no scored row), and nothing
+    expires.
+    """
     p = prev.alias("p")
-    t = year_summary(year_rows).alias("t")
-    joined = p.join(t, F.col("p.actorid") == F.col("t.actorid"), "full")
+    t = year_summary(period_rows, dim).alias("t")
+    joined = p.join(t, F.col(f"p.{dim.key}") == F.col(f"t.{dim.key}"), "full")
     return joined.select(
-        F.coalesce(F.col("t.name"), F.col("p.actor")).alias("actor"),
-        F.coalesce(F.col("p.actorid"), F.col("t.actorid")).alias("actorid"),
-        F.coalesce(
-            F.concat(F.col("p.films"), F.col("t.films")), F.col("p.films"), F.col("t.films")
-        ).alias("films"),
-        F.coalesce(quality_class(F.col("t.avg_rating")), F.col("p.quality_class")).alias("quality_class"),
-        F.col("t.actorid").isNotNull().alias("is_active"),
-        F.lit(year).alias("current_year"),
+        F.coalesce(F.col("t.name"), F.col(f"p.{dim.name}")).alias(dim.name),
+        F.coalesce(F.col(f"p.{dim.key}"), F.col(f"t.{dim.key}")).alias(dim.key),
+        append_history(F.col(f"p.{dim.history}"), F.col("t.items")).alias(dim.history),
+        F.coalesce(dim.classify(F.col("t.avg_score")), F.col(f"p.{dim.label}")).alias(dim.label),
+        F.col(f"t.{dim.key}").isNotNull().alias(dim.active),
+        F.lit(period).alias(dim.current),
     )
 
 
-def snapshot_as_of(cred: DataFrame, year: int) -> DataFrame:
-    """The snapshot of ``year`` built in one pass from all credits up to it."""
-    per_year = year_summary(cred.where(F.col("year") <= year))
-    rated_year = F.when(F.col("avg_rating").isNotNull(), F.col("year"))
-    by_year = F.array_sort(F.collect_list(F.struct("year", "films")))
-    out = per_year.groupBy("actorid").agg(
-        F.max_by("name", "year").alias("actor"),
-        F.flatten(F.transform(by_year, lambda x: x["films"])).alias("films"),
-        F.max_by(quality_class("avg_rating"), rated_year).alias("quality_class"),
-        (F.max("year") == year).alias("is_active"),
+def snapshot_as_of(cred: DataFrame, period: int, dim: Dimension = ACTOR) -> DataFrame:
+    """The snapshot of ``period`` built in one pass from all rows up to it."""
+    per = year_summary(cred.where(F.col(dim.period) <= period), dim)
+    scored_period = F.when(F.col("avg_score").isNotNull(), F.col(dim.period))
+    by_period = F.array_sort(F.collect_list(F.struct(dim.period, "items")))
+    out = per.groupBy(dim.key).agg(
+        F.max_by("name", dim.period).alias(dim.name),
+        F.flatten(F.transform(by_period, lambda x: x["items"])).alias(dim.history),
+        F.max_by(dim.classify(F.col("avg_score")), scored_period).alias(dim.label),
+        (F.max(dim.period) == period).alias(dim.active),
+    )
+    return out.select(
+        dim.name, dim.key, dim.history, dim.label, dim.active, F.lit(period).alias(dim.current)
     )
-    return out.select("actor", "actorid", "films", "quality_class", "is_active", F.lit(year).alias("current_year"))
 
 
 def actors_table(spark: SparkSession, path: str) -> PeriodTable:

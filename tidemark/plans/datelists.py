@@ -20,6 +20,7 @@ browser map) use it directly.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,27 +67,41 @@ def datelists_as_of(act: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def advance(prev: DataFrame, today: DataFrame, day: dt.date) -> DataFrame:
+def advance(
+    prev: DataFrame,
+    today: DataFrame,
+    day: dt.date,
+    keys: Sequence[str] = KEY,
+    null_safe: Sequence[str] = ("browser_type",),
+    list_col: str = LIST,
+) -> DataFrame:
     """The state after ``day`` from the state before it and the keys active on it.
 
-    Keys are matched with NULL browser equal to NULL browser. Idle keys keep their
-    list; active keys get ``day`` appended; new keys start with ``[day]``.
+    Key columns in ``null_safe`` match NULL to NULL. Idle keys keep their list; active
+    keys get ``day`` appended; new keys start with ``[day]``.
     """
+    keys = list(keys)
     p = prev.alias("p")
-    t = today.select(*KEY).distinct().alias("t")
+    t = today.select(*keys).distinct().alias("t")
     cond = [
-        F.col("p.user_id") == F.col("t.user_id"),
-        F.col("p.device_id") == F.col("t.device_id"),
-        F.col("p.browser_type").eqNullSafe(F.col("t.browser_type")),
+        F.col(f"p.{k}").eqNullSafe(F.col(f"t.{k}")) if k in null_safe else F.col(f"p.{k}") == F.col(f"t.{k}")
+        for k in keys
     ]
     joined = p.join(t, cond, "full")
-    active = F.col("t.user_id").isNotNull()
-    old = F.coalesce(F.col(f"p.{LIST}"), F.array().cast("array<date>"))
+    present = F.lit(False)
+    for k in keys:
+        if k not in null_safe:
+            present = present | F.col(f"t.{k}").isNotNull()
+    old = F.coalesce(F.col(f"p.{list_col}"), F.array().cast("array<date>"))
     appended = F.array_distinct(F.concat(old, F.array(F.lit(day))))
+    in_prev = F.lit(False)
+    for k in keys:
+        if k not in null_safe:
+            in_prev = in_prev | F.col(f"p.{k}").isNotNull()
     return joined.select(
-        *[F.coalesce(F.col(f"p.{k}"), F.col(f"t.{k}")).alias(k) for k in KEY],
+        *[F.when(in_prev, F.col(f"p.{k}")).otherwise(F.col(f"t.{k}")).alias(k) for k in keys],
         F.lit(day).alias("curr_date"),
-        F.when(active, appended).otherwise(F.col(f"p.{LIST}")).alias(LIST),
+        F.when(present, appended).otherwise(F.col(f"p.{list_col}")).alias(list_col),
     )
 
 

@@ -42,12 +42,18 @@ def daily_counts(events: DataFrame) -> DataFrame:
     return hits_per_host_day(events).checkpoint(eager=True)
 
 
-def write_day(current: DataFrame, day_counts: DataFrame, day: dt.date) -> DataFrame:
-    """Set position ``day`` of the month's arrays; pad skipped days with zeros; keep later days."""
+def write_day(
+    current: DataFrame, day_counts: DataFrame, day: dt.date, key: str = "host", metric: str = METRIC
+) -> DataFrame:
+    """Set position ``day`` of the month's arrays; pad skipped days with zeros; keep later days.
+
+    ``current`` holds the month's stored rows, ``day_counts`` one count per ``key`` for
+    the day; every stored key gets the position written, 0 when idle.
+    """
     n = day.day
     c = current.alias("c")
-    t = day_counts.select("host", "hits").alias("t")
-    joined = c.join(t, F.col("c.host") == F.col("t.host"), "full")
+    t = day_counts.select(key, "hits").alias("t")
+    joined = c.join(t, F.col(f"c.{key}") == F.col(f"t.{key}"), "full")
     old = F.coalesce(F.col(f"c.{ARRAY}"), F.array().cast("array<bigint>"))
     hits = F.coalesce(F.col("t.hits"), F.lit(0).cast("bigint"))
     length = F.greatest(F.size(old), F.lit(n))
@@ -58,9 +64,9 @@ def write_day(current: DataFrame, day_counts: DataFrame, day: dt.date) -> DataFr
         ),
     )
     return joined.select(
-        F.coalesce(F.col("c.host"), F.col("t.host")).alias("host"),
+        F.coalesce(F.col(f"c.{key}"), F.col(f"t.{key}")).alias(key),
         F.lit(month_start_of(day)).alias("month_start"),
-        F.lit(METRIC).alias("metric_name"),
+        F.lit(metric).alias("metric_name"),
         arr.alias(ARRAY),
     )
 
