@@ -169,6 +169,7 @@ def _staged(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
 
 
 def actors_cumulate_year(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
+    """Store the actor snapshot of one year (default 2021) from the stored year before; return it."""
     folder = run_folder(spark, "actors")
     table = actors_table(spark, f"{folder}/actors")
     advance_to(table, _staged(spark, source_dir, folder), year)
@@ -178,6 +179,7 @@ def actors_cumulate_year(spark: SparkSession, source_dir: str, year: int = LAST_
 def actors_snapshots_all_years(
     spark: SparkSession, source_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
 ) -> DataFrame:
+    """Backfill one stored actor snapshot per year, 1970-2021, each from the stored year before."""
     folder = run_folder(spark, "actors")
     table = actors_table(spark, f"{folder}/actors")
     backfill(table, _staged(spark, source_dir, folder), first, last)
@@ -268,6 +270,7 @@ def _write_history(table: PeriodTable, hist: DataFrame, year: int) -> None:
 
 
 def actors_scd2_backfill(spark: SparkSession, source_dir: str, as_of: int = LAST_YEAR) -> DataFrame:
+    """Type-2 quality and activity history of every actor as of one year, stored as that year's partition."""
     table = history_table(spark, f"{run_folder(spark, 'actors_history')}/history")
     _write_history(table, scd2_runs(_states(spark, source_dir, as_of), as_of), as_of)
     return table.read(current_year=as_of)
@@ -361,6 +364,7 @@ def state_spans(
 
 
 def actors_state_spans(spark: SparkSession, source_dir: str, as_of: int = LAST_YEAR) -> DataFrame:
+    """First and last year of each actor in each distinct quality and activity state."""
     return state_spans(_states(spark, source_dir, as_of), as_of)
 
 
@@ -379,6 +383,7 @@ def new_actors(cred: DataFrame, year: int) -> DataFrame:
 
 
 def actors_new_in_year(spark: SparkSession, source_dir: str, year: int = 2000) -> DataFrame:
+    """Actors whose first credit falls in one year (default 2000), with that year's film count."""
     return new_actors(read_table(spark, source_dir, "actor_films"), year)
 
 
@@ -397,6 +402,7 @@ def changed_in_year(states: DataFrame, year: int) -> DataFrame:
 
 
 def actors_changed_in_year(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
+    """Actors whose quality or activity differs between one year and the year before."""
     return changed_in_year(_states(spark, source_dir, year), year)
 
 
@@ -415,6 +421,7 @@ def quality_transitions(states: DataFrame) -> DataFrame:
 
 
 def actor_quality_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of year-over-year moves between differing quality classes."""
     return quality_transitions(_states(spark, source_dir, LAST_YEAR))
 
 
@@ -440,10 +447,12 @@ def active_streaks(cred: DataFrame) -> DataFrame:
 
 
 def actor_active_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each actor's longest run of consecutive credit years and its count of credit years."""
     return active_streaks(read_table(spark, source_dir, "actor_films"))
 
 
 def actor_credit_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit keys (actor, film) stored more than once, with their distinct variants."""
     return duplicate_key_report(read_table(spark, source_dir, "actor_films"), ["actorid", "filmid"])
 
 

@@ -142,6 +142,7 @@ def _staged(spark: SparkSession, source_dir: str, folder: str) -> DataFrame:
 
 
 def user_devices_datelist_day(spark: SparkSession, source_dir: str, day: dt.date = AS_OF) -> DataFrame:
+    """Store the cumulative date lists of one day (default 2023-02-28) from the stored day before."""
     folder = run_folder(spark, "user_devices_cumulated")
     table = datelist_table(spark, f"{folder}/table")
     advance_to(table, _staged(spark, source_dir, folder), day)
@@ -151,6 +152,7 @@ def user_devices_datelist_day(spark: SparkSession, source_dir: str, day: dt.date
 def user_devices_datelist_all_days(
     spark: SparkSession, source_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END
 ) -> DataFrame:
+    """Backfill one stored date-list partition per day of the span, each from the day before."""
     folder = run_folder(spark, "user_devices_cumulated")
     table = datelist_table(spark, f"{folder}/table")
     backfill(table, _staged(spark, source_dir, folder), first, last)
@@ -192,6 +194,7 @@ def bitmaps(lists: DataFrame, window_days: int = 31) -> DataFrame:
 
 
 def user_datelist_bitmap(spark: SparkSession, source_dir: str, day: dt.date = AS_OF) -> DataFrame:
+    """Each key's trailing 31 days of activity packed into one integer and its bit text."""
     return bitmaps(_lists(spark, source_dir, day))
 
 
@@ -209,6 +212,7 @@ def activity_flags(lists: DataFrame) -> DataFrame:
 
 
 def user_activity_flags(spark: SparkSession, source_dir: str, day: dt.date = AS_OF) -> DataFrame:
+    """Active-day count and monthly, weekly and daily flags per key."""
     return activity_flags(_lists(spark, source_dir, day))
 
 
@@ -227,6 +231,7 @@ def calendar_bits(lists: DataFrame, window_days: int = 31) -> DataFrame:
 
 
 def datelist_calendar_bits(spark: SparkSession, source_dir: str, day: dt.date = AS_OF) -> DataFrame:
+    """Each key paired with each day of its trailing 31-day window and that day's bit."""
     return calendar_bits(_lists(spark, source_dir, day))
 
 
@@ -244,6 +249,7 @@ def browser_date_map(lists: DataFrame, unknown: str = "unknown") -> DataFrame:
 
 
 def user_browser_datelist_map(spark: SparkSession, source_dir: str, day: dt.date = AS_OF) -> DataFrame:
+    """Per user, a map from browser type to the dates active with it."""
     return browser_date_map(_lists(spark, source_dir, day))
 
 

@@ -79,6 +79,7 @@ def store_fact(fact: DataFrame, path: str) -> PeriodTable:
 
 
 def game_details_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the deduplicated box-score fact by season and return it."""
     details = read_table(spark, source_dir, "game_details")
     games = read_table(spark, source_dir, "games")
     table = store_fact(dedup_box_scores(details, games), run_folder(spark, "game_details_fact"))
@@ -134,6 +135,7 @@ def season_averages(fact: DataFrame) -> DataFrame:
 
 
 def player_season_averages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scoring, rebounding and assist averages per player and season."""
     return season_averages(_fact(spark, source_dir))
 
 
@@ -171,6 +173,7 @@ def career_totals(fact: DataFrame) -> DataFrame:
 
 
 def player_career_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seasons, games, absences and point, rebound and assist totals per player."""
     return career_totals(_fact(spark, source_dir))
 
 
@@ -195,6 +198,7 @@ def absence_summary(fact: DataFrame) -> DataFrame:
 
 
 def game_absence_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Absence notes and unparsed minutes per team and season."""
     return absence_summary(_fact(spark, source_dir))
 
 
@@ -238,6 +242,7 @@ def season_records(games: DataFrame) -> DataFrame:
 
 
 def team_season_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wins and losses per team and season, split home and away."""
     return season_records(read_table(spark, source_dir, "games"))
 
 
@@ -270,6 +275,7 @@ def home_win_rates(games: DataFrame) -> DataFrame:
 
 
 def home_win_rate_by_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of played games won by the home team per season."""
     return home_win_rates(read_table(spark, source_dir, "games"))
 
 
@@ -281,6 +287,7 @@ FROM {_PLAYED_SQL} g GROUP BY season
 
 
 def game_details_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Box-score keys (game, team, player) stored more than once, with their distinct variants."""
     return duplicate_key_report(read_table(spark, source_dir, "game_details"), FACT_KEYS)
 
 
@@ -308,6 +315,7 @@ def domain_violations(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def game_domain_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coded game values outside their allowed labels, with row counts."""
     return domain_violations(read_table(spark, source_dir, "game_details"), read_table(spark, source_dir, "games"))
 
 

@@ -61,6 +61,7 @@ def hits_per_host_day(events: DataFrame) -> DataFrame:
 
 
 def daily_hits_per_host(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits per host and day."""
     return hits_per_host_day(_events(spark, source_dir))
 
 
@@ -79,6 +80,7 @@ def distinct_users_per_host_day(events: DataFrame, rsd: float = 0.01) -> DataFra
 
 
 def approx_distinct_users_per_host_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct users per host and day."""
     return distinct_users_per_host_day(_events(spark, source_dir))
 
 
@@ -93,6 +95,7 @@ def busiest_hosts(events: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_top_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty busiest hosts and their hit counts."""
     return busiest_hosts(_events(spark, source_dir))
 
 
@@ -126,6 +129,7 @@ def load_hits(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
 
 
 def ingest_web_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store distinct parsed hits by day, quarantining rows whose time does not parse."""
     folder = run_folder(spark, "web_events_clean")
     load_hits(_events(spark, source_dir), f"{folder}/hits", f"{folder}/quarantine")
     from tidemark.sources.schemas import WEB_EVENTS_CLEAN
@@ -154,6 +158,7 @@ def referrer_breakdown(events: DataFrame) -> DataFrame:
 
 
 def referrer_domain_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct hits per host and referring domain."""
     return referrer_breakdown(_events(spark, source_dir))
 
 
@@ -183,6 +188,7 @@ def top_pages(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_pages_per_host(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most requested paths of each host."""
     return top_pages(_events(spark, source_dir))
 
 
@@ -213,6 +219,7 @@ def heavy_users(events: DataFrame, threshold: int = 100) -> DataFrame:
 
 
 def heavy_user_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User-days with more than 100 hits, with their distinct hosts."""
     return heavy_users(_events(spark, source_dir), 100)
 
 
@@ -230,6 +237,7 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def sessionize_web_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions of each user across devices and hosts, split by 30 idle minutes."""
     return user_sessions(_events(spark, source_dir))
 
 
@@ -269,6 +277,7 @@ def host_session_stats(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def session_stats_per_host(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Session count, mean hits and mean length per host."""
     return host_session_stats(_events(spark, source_dir))
 
 
@@ -338,6 +347,7 @@ def active_users(events: DataFrame, start: dt.date = SPAN_START, end: dt.date =
 
 
 def dau_wau_mau_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, 7-day and 31-day active users for each day of the span."""
     return active_users(_events(spark, source_dir), SPAN_START, SPAN_END)
 
 
@@ -385,6 +395,7 @@ def retention_cohorts(
 
 
 def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users first seen each day and how many are active 0-27 days later."""
     return retention_cohorts(_events(spark, source_dir), SPAN_END, 27)
 
 
@@ -424,6 +435,7 @@ def active_keys(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def daily_active_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits per active (user, device, browser) key and day."""
     return active_keys(_events(spark, source_dir), read_table(spark, source_dir, "devices"))
 
 
@@ -444,6 +456,7 @@ def browser_mix(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def browser_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active users per browser type and day."""
     return browser_mix(_events(spark, source_dir), read_table(spark, source_dir, "devices"))
 
 
@@ -467,6 +480,7 @@ def registry_conflicts(devices: DataFrame) -> DataFrame:
 
 
 def device_registry_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Devices registered more than once, with distinct variants and browsers."""
     return registry_conflicts(read_table(spark, source_dir, "devices"))
 
 

@@ -143,6 +143,7 @@ def _counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def host_hits_array_day(spark: SparkSession, source_dir: str, day: dt.date = STEP_DAY) -> DataFrame:
+    """Store one day (default 2023-02-14) into the monthly host arrays and return the month's rows."""
     table = hosts_table(spark, run_folder(spark, "hosts_cumulated"))
     advance_to(table, _counts(spark, source_dir), day)
     return table.read(month_start=month_start_of(day), metric_name=METRIC)
@@ -151,6 +152,7 @@ def host_hits_array_day(spark: SparkSession, source_dir: str, day: dt.date = STE
 def hosts_cumulated_upsert(
     spark: SparkSession, source_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END
 ) -> DataFrame:
+    """Upsert every day of the span into the stored monthly host arrays, in order."""
     table = hosts_table(spark, run_folder(spark, "hosts_cumulated"))
     upsert_days(table, _counts(spark, source_dir), first, last)
     return table.read()
@@ -169,6 +171,7 @@ def metric_daily_rows(reduced: DataFrame) -> DataFrame:
 
 
 def host_metric_daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly host arrays unnested to one row per host, metric and day."""
     return metric_daily_rows(month_arrays(_counts(spark, source_dir), SPAN_END))
 
 
@@ -207,6 +210,7 @@ def rollup(reduced: DataFrame, first: dt.date | None = None, last: dt.date | Non
 
 
 def host_metric_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals across hosts read from the monthly arrays, one row per metric and date."""
     return rollup(month_arrays(_counts(spark, source_dir), SPAN_END), SPAN_START, SPAN_END)
 
 
@@ -277,6 +281,7 @@ def monthly_totals(reduced: DataFrame) -> DataFrame:
 
 
 def host_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits and active days per host and month, read from the monthly arrays."""
     return monthly_totals(month_arrays(_counts(spark, source_dir), SPAN_END))
 
 

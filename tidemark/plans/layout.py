@@ -68,6 +68,7 @@ def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def partition_size_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and text size of each of 8 hash partitions of the playlist-map summary."""
     return partition_profile(_summary(spark, source_dir), 8, "playlist_id")
 
 
@@ -129,4 +130,5 @@ def layout_sweep_of(
 
 
 def layout_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored bytes of the playlist-map summary under six layouts; the smallest is marked."""
     return layout_sweep_of(_summary(spark, source_dir), run_folder(spark, "layout_sweep"))

@@ -58,6 +58,7 @@ def player_performance(details: DataFrame) -> DataFrame:
 
 
 def player_performance_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine-column player performance projection of match details."""
     (details,) = _read(spark, source_dir, "match_details")
     return player_performance(details)
 
@@ -81,6 +82,7 @@ def kills_per_player(details: DataFrame) -> DataFrame:
 
 
 def avg_kills_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean kills and rows per player over their own match rows."""
     (details,) = _read(spark, source_dir, "match_details")
     return kills_per_player(details)
 
@@ -108,6 +110,7 @@ def kill_leaderboard(details: DataFrame, k: int = 20) -> DataFrame:
 
 
 def kill_leaderboard_top20(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty players with the highest mean kills, in order."""
     (details,) = _read(spark, source_dir, "match_details")
     return kill_leaderboard(details, 20)
 
@@ -127,6 +130,7 @@ def plays_per_playlist(matches: DataFrame) -> DataFrame:
 
 
 def most_played_playlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches per playlist."""
     (matches,) = _read(spark, source_dir, "matches")
     return plays_per_playlist(matches)
 
@@ -141,6 +145,7 @@ def plays_per_map(matches: DataFrame) -> DataFrame:
 
 
 def most_played_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches per map id."""
     (matches,) = _read(spark, source_dir, "matches")
     return plays_per_map(matches)
 
@@ -171,6 +176,7 @@ def killing_sprees_by_map_name(
 
 
 def killing_spree_by_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Killing Spree awards per map name."""
     awards, medals, matches, maps = _read(
         spark, source_dir, "medals_matches_players", "medals", "matches", "maps"
     )
@@ -202,6 +208,7 @@ def playlist_map_kills(details: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def playlist_map_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean kills and distinct matches per playlist and map."""
     details, matches = _read(spark, source_dir, "match_details", "matches")
     return playlist_map_kills(details, matches)
 
@@ -254,6 +261,7 @@ def fanout_plays_per_playlist(details: DataFrame, matches: DataFrame, awards: Da
 
 
 def most_played_playlist_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fan-out join rows per playlist."""
     details, matches, awards = _read(spark, source_dir, "match_details", "matches", "medals_matches_players")
     return fanout_plays_per_playlist(details, matches, awards)
 
@@ -276,6 +284,7 @@ def fanout_plays_per_map(details: DataFrame, matches: DataFrame, awards: DataFra
 
 
 def most_played_map_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fan-out join rows per map id."""
     details, matches, awards = _read(spark, source_dir, "match_details", "matches", "medals_matches_players")
     return fanout_plays_per_map(details, matches, awards)
 
@@ -294,6 +303,7 @@ def fanout_playlist_map_kills(details: DataFrame, matches: DataFrame, awards: Da
 
 
 def playlist_map_summary_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean kills and fan-out rows per playlist and map."""
     details, matches, awards = _read(spark, source_dir, "match_details", "matches", "medals_matches_players")
     return fanout_playlist_map_kills(details, matches, awards)
 
@@ -323,6 +333,7 @@ def fanout_kills_per_award_holder(details: DataFrame, matches: DataFrame, awards
 
 
 def avg_kills_per_player_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean kills per award holder over the match-id fan-out join."""
     details, matches, awards = _read(spark, source_dir, "match_details", "matches", "medals_matches_players")
     return fanout_kills_per_award_holder(details, matches, awards)
 
@@ -342,6 +353,7 @@ def fanout_medals_by_map_name(
 
 
 def killing_spree_by_map_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fan-out join rows with a medal per map name, without a medal filter."""
     details, matches, awards, maps = _read(
         spark, source_dir, "match_details", "matches", "medals_matches_players", "maps"
     )
@@ -378,6 +390,7 @@ def kill_death_ratio(details: DataFrame) -> DataFrame:
 
 
 def player_kd_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Career matches, kills, deaths and kill-death ratio per player."""
     (details,) = _read(spark, source_dir, "match_details")
     return kill_death_ratio(details)
 
@@ -409,6 +422,7 @@ def win_rate_by_playlist(details: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def player_win_rate_by_playlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches, wins and win rate per player and playlist."""
     details, matches = _read(spark, source_dir, "match_details", "matches")
     return win_rate_by_playlist(details, matches)
 
@@ -432,6 +446,7 @@ def weekly_map_plays(matches: DataFrame) -> DataFrame:
 
 
 def map_plays_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matches per map and week."""
     (matches,) = _read(spark, source_dir, "matches")
     return weekly_map_plays(matches)
 
@@ -452,6 +467,7 @@ def medals_per_player(awards: DataFrame, medals: DataFrame) -> DataFrame:
 
 
 def medal_counts_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award rows and summed counts per player and medal."""
     awards, medals = _read(spark, source_dir, "medals_matches_players", "medals")
     return medals_per_player(awards, medals)
 
@@ -481,6 +497,7 @@ def team_results(details: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def match_team_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Team totals and outcome per team match."""
     details, matches = _read(spark, source_dir, "match_details", "matches")
     return team_results(details, matches)
 
@@ -519,6 +536,7 @@ def kill_percentiles(details: DataFrame, matches: DataFrame, accuracy: int = 10_
 
 
 def approx_kill_percentiles_per_playlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of kills per playlist."""
     details, matches = _read(spark, source_dir, "match_details", "matches")
     return kill_percentiles(details, matches)
 
@@ -534,6 +552,7 @@ def distinct_players_per_map(details: DataFrame, matches: DataFrame, rsd: float
 
 
 def approx_distinct_players_per_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct players per map."""
     details, matches = _read(spark, source_dir, "match_details", "matches")
     return distinct_players_per_map(details, matches)
 
@@ -549,6 +568,7 @@ def awards_with_medal_names(awards: DataFrame, medals: DataFrame) -> DataFrame:
 
 
 def medal_awards_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award rows with their medal's name and class, via the broadcast lookup."""
     s = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     awards, medals = _read(s, source_dir, "medals_matches_players", "medals")
     return awards_with_medal_names(awards, medals)
@@ -568,6 +588,7 @@ def medals_matching_maps(medals: DataFrame, maps: DataFrame) -> DataFrame:
 
 
 def medals_maps_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Medals and maps that share a name."""
     medals, maps = _read(spark, source_dir, "medals", "maps")
     return medals_matching_maps(medals, maps)
 
@@ -587,6 +608,7 @@ def awards_on_maps(awards: DataFrame, matches: DataFrame, maps: DataFrame) -> Da
 
 
 def awards_to_maps_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award rows placed on their match's map."""
     awards, matches, maps = _read(spark, source_dir, "medals_matches_players", "matches", "maps")
     return awards_on_maps(awards, matches, maps)
 
@@ -630,6 +652,7 @@ def bucketed_table_stats(spark: SparkSession, buckets: int = BUCKETS) -> DataFra
 
 
 def match_tables_bucketed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the three match fact tables bucketed on match id; report their sizes."""
     store_bucketed(spark, source_dir)
     return bucketed_table_stats(spark)
 
@@ -673,6 +696,7 @@ def bucketed_three_way_join(spark: SparkSession) -> DataFrame:
 
 
 def match_bucketed_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Details x matches x awards on match id over the bucketed tables."""
     store_bucketed(spark, source_dir)
     return bucketed_three_way_join(spark)
 
@@ -716,6 +740,7 @@ def bucketed_join_by_player(spark: SparkSession) -> DataFrame:
 
 
 def match_bucketed_join_by_player(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each player's match row joined to their own awards and the match, over the bucketed tables."""
     store_bucketed(spark, source_dir)
     return bucketed_join_by_player(spark)
 
@@ -781,6 +806,7 @@ def integrity_checks(
 
 
 def match_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offending-row counts of the referential and repeat checks on the match tables."""
     details, matches, awards, medals, maps = _read(
         spark, source_dir, "match_details", "matches", "medals_matches_players", "medals", "maps"
     )

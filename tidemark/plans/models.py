@@ -103,6 +103,7 @@ MATCH_FEATURES = [
 
 
 def match_win_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit a win model on early team matches and score the later ones."""
     examples = match_examples(read_table(spark, source_dir, "match_details"), read_table(spark, source_dir, "matches"))
     scored, _ = fit_and_score(
         examples,
@@ -158,6 +159,7 @@ RETURN_FEATURES = [
 
 
 def user_return_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit a return model on even user ids and score the odd ones."""
     examples = return_examples(read_table(spark, source_dir, "web_events"))
     scored, _ = fit_and_score(
         examples,

@@ -51,6 +51,7 @@ def host_daily_hits_stream(events: DataFrame, folder: str) -> str:
 
 
 def stream_host_daily_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits per host and day kept current by a stream."""
     events = read_stream(spark, source_dir, "web_events")
     table = host_daily_hits_stream(events, run_folder(spark, "stream_host_daily_hits"))
     return spark.read.schema(HOST_DAY_SCHEMA).parquet(table).select("host", "day", "hits")
@@ -86,6 +87,7 @@ def dedup_ingest_stream(events: DataFrame, folder: str) -> str:
 
 
 def stream_dedup_web_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct parsed hits appended by a stream, with a quarantine."""
     events = read_stream(spark, source_dir, "web_events")
     table = dedup_ingest_stream(events, run_folder(spark, "stream_dedup_web_events"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(table).select(
@@ -209,6 +211,7 @@ def _replace_sessions(
 
 
 def stream_sessionize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User sessions kept current by a stream, late hits included."""
     events = read_stream(spark, source_dir, "web_events")
     table = sessionize_stream(events, run_folder(spark, "stream_sessionize"))
     return spark.read.schema(SESSION_SCHEMA).parquet(table).select(
@@ -258,6 +261,7 @@ def lists_as_of(lists: DataFrame, day: dt.date) -> DataFrame:
 
 
 def stream_user_datelist(spark: SparkSession, source_dir: str, day: dt.date = SPAN_END) -> DataFrame:
+    """Per-key active date lists kept current by a stream."""
     events = read_stream(spark, source_dir, "web_events")
     devices = read_table(spark, source_dir, "devices")
     table = user_datelist_stream(events, devices, run_folder(spark, "stream_user_datelist"))
@@ -292,6 +296,7 @@ def hourly_hits_stream(events: DataFrame, folder: str, lateness: str = "2 hours"
 
 
 def stream_host_hits_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hits per host and hour, each hour written once a two-hour watermark passes."""
     events = read_stream(spark, source_dir, "web_events")
     table = hourly_hits_stream(events, run_folder(spark, "stream_host_hits_watermarked"))
     return spark.read.schema("host string, hour_start timestamp_ntz, hour_end timestamp_ntz, hits bigint").parquet(table)

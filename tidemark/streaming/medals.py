@@ -35,6 +35,7 @@ def medal_tally_stream(awards: DataFrame, medals: DataFrame, folder: str) -> str
 
 
 def stream_medal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Award rows and summed counts per medal kept current by a stream."""
     awards = read_stream(spark, source_dir, "medals_matches_players")
     medals = read_table(spark, source_dir, "medals")
     table = medal_tally_stream(awards, medals, run_folder(spark, "stream_medal_counts"))
