@@ -268,11 +268,12 @@ def host_session_stats(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per host with their mean hits and mean length in seconds."""
     hits = site_hits(events.dropDuplicates())
     sessions = sessionize(hits, ["user_id", "host"], "event_ts", None, gap_minutes)
-    seconds = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")) / 1e6
+    micros = F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end"))
+    # Exact integer sums divided once, so the means do not depend on summation order.
     return sessions.groupBy("host").agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
-        F.avg("hits").alias("avg_hits"),
-        F.avg(seconds).alias("avg_seconds"),
+        (F.sum("hits").cast("double") / F.count(F.lit(1))).alias("avg_hits"),
+        (F.sum(micros).cast("double") / F.count(F.lit(1)) / 1e6).alias("avg_seconds"),
     )
 
 
@@ -282,8 +283,8 @@ def session_stats_per_host(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 SESSION_STATS_PER_HOST_SQL = f"""
-SELECT host, count(*)::BIGINT AS sessions, avg(hits)::DOUBLE AS avg_hits,
-       avg(epoch_us(session_end) - epoch_us(session_start))::DOUBLE / 1e6 AS avg_seconds
+SELECT host, count(*)::BIGINT AS sessions, sum(hits)::DOUBLE / count(*) AS avg_hits,
+       sum(epoch_us(session_end) - epoch_us(session_start))::DOUBLE / count(*) / 1e6 AS avg_seconds
 FROM {_sessions_sql("user_id, host", need_host=True)} x
 GROUP BY host
 """
