@@ -456,7 +456,7 @@ def actor_credit_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_key_report(read_table(spark, source_dir, "actor_films"), ["actorid", "filmid"])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL, for DuckDB
 
 _BANDS_SQL = "CASE " + " ".join(f"WHEN r > {b} THEN '{lbl}'" for b, lbl in QUALITY_BANDS) + (
     f" WHEN r IS NOT NULL THEN '{QUALITY_FALLBACK}' END"

@@ -46,7 +46,7 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "web_events")
 
 
-# DuckDB form of the parsing rule, shared by the reference queries below.
+# DuckDB form of the parsing rule, shared by the SQL statements of the results below.
 HITS_SQL = r"""
 (SELECT *, CASE WHEN regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?')
                 THEN try_cast(replace(event_time, 'T', ' ') AS TIMESTAMP) END AS ts
