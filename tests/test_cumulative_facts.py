@@ -22,6 +22,7 @@ ORACLE_CASES = [
     (hs.host_metric_rollup, hs.HOST_METRIC_ROLLUP_SQL),
     (hs.host_metric_rollup_first_days, hs.HOST_METRIC_ROLLUP_FIRST_DAYS_SQL),
     (hs.host_monthly_totals, hs.HOST_MONTHLY_TOTALS_SQL),
+    (hs.host_unique_users_arrays, hs.HOST_UNIQUE_USERS_ARRAYS_SQL),
 ]
 IDS = [c[0].__name__ for c in ORACLE_CASES]
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import month_start
-from tidemark.plans.hits import HITS_SQL, SPAN_END, SPAN_START, hits_per_host_day
+from tidemark.plans.hits import HITS_SQL, SPAN_END, SPAN_START, hits_per_host_day, site_hits
 from tidemark.session import run_folder, work_root
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import HOSTS_CUMULATED
@@ -214,15 +214,19 @@ def host_metric_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollup(month_arrays(_counts(spark, source_dir), SPAN_END), SPAN_START, SPAN_END)
 
 
-_COUNTS_SQL = f"""
-(SELECT host, ts::DATE AS day, count(*) AS hits FROM {HITS_SQL} h
+def _counts_sql(measure: str = "count(*)") -> str:
+    return f"""
+(SELECT host, ts::DATE AS day, {measure} AS hits FROM {HITS_SQL} h
  WHERE ts IS NOT NULL AND user_id IS NOT NULL AND host IS NOT NULL GROUP BY 1, 2)
 """
 
 
-def _arrays_sql(first: str, last: str) -> str:
+_COUNTS_SQL = _counts_sql()
+
+
+def _arrays_sql(first: str, last: str, measure: str = "count(*)") -> str:
     return f"""
-(WITH c AS {_COUNTS_SQL},
+(WITH c AS {_counts_sql(measure)},
  days AS (SELECT range::DATE AS day FROM range(DATE '{first}', DATE '{last}' + 1, INTERVAL 1 DAY)),
  hm AS (SELECT DISTINCT host, date_trunc('month', day)::DATE AS month_start FROM c
         WHERE day BETWEEN DATE '{first}' AND DATE '{last}')
@@ -291,3 +295,28 @@ SELECT host, metric_name, month_start, len(host_activity_datelist)::INTEGER AS d
        len(list_filter(host_activity_datelist, lambda x: x > 0))::INTEGER AS active_days
 FROM {_arrays_sql('2023-01-01', '2023-02-28')} a
 """
+
+
+UNIQUE_USERS = "unique_users"
+
+
+def daily_unique_users(events: DataFrame) -> DataFrame:
+    """Distinct users per (host, day) of the site hits, as ``hits`` for the array builders.
+
+    Counted exactly in two partial aggregates, (host, day, user) then (host, day), so
+    a heavy host or user never gathers its rows in one task.
+    """
+    per_user = site_hits(events).groupBy("host", "day", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("host", "day").agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
+
+
+def host_unique_users_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly arrays of daily distinct users per host, under the metric name ``unique_users``."""
+    users = daily_unique_users(read_table(spark, source_dir, "web_events"))
+    return month_arrays(users, SPAN_END).withColumn("metric_name", F.lit(UNIQUE_USERS))
+
+
+HOST_UNIQUE_USERS_ARRAYS_SQL = f"""
+SELECT host, month_start, 'unique_users' AS metric_name, host_activity_datelist
+FROM {_arrays_sql("2023-01-01", "2023-02-28", "count(DISTINCT user_id)")} a
+"""
