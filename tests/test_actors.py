@@ -93,3 +93,29 @@ def test_snapshot_rerun_changes_nothing(spark, tmp_path):
     before = sorted(map(str, actors.read().collect()))
     a.step(actors, staged, 1972)
     assert sorted(map(str, actors.read().collect())) == before
+
+
+def test_chain_refuses_a_corrupt_resumed_partition(spark, tmp_path):
+    from tidemark.sources.tables import KeyViolation
+
+    films = _worked_example(spark)
+    actors = a.actors_table(spark, str(tmp_path / "actors"))
+    staged = a.stage_credits(films, str(tmp_path / "credits"))
+    a.backfill(actors, staged, 1970, 1971)
+    stored = actors.read(current_year=1971)
+    actors.write_partition(stored.unionByName(stored.limit(1)), current_year=1971)
+    with pytest.raises(KeyViolation):
+        a.backfill(actors, staged, 1970, 1973)
+    assert (1972,) not in actors.stored_partitions()
+
+
+def test_chain_refuses_credits_without_a_key(spark, tmp_path):
+    from tidemark.sources.tables import KeyViolation
+
+    films = _worked_example(spark).unionByName(
+        spark.createDataFrame([("Nobody", None, "f9", 1971, 1, 5.0, "t9")], _worked_example(spark).schema)
+    )
+    actors = a.actors_table(spark, str(tmp_path / "actors"))
+    staged = a.stage_credits(films, str(tmp_path / "credits"))
+    with pytest.raises(KeyViolation):
+        a.backfill(actors, staged, 1970, 1973)

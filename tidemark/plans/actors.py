@@ -38,7 +38,7 @@ from tidemark.operators.dedup import duplicate_key_report
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import ACTORS, ACTORS_HISTORY, QUALITY_CLASSES
-from tidemark.sources.tables import PeriodTable
+from tidemark.sources.tables import KeyViolation, PeriodTable, require_valid
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2021
@@ -135,26 +135,53 @@ def stage_credits(films: DataFrame, path: str) -> DataFrame:
     return films.sparkSession.read.schema(films.schema).parquet(path)
 
 
-def _write_snapshot(table: PeriodTable, snap: DataFrame, year: int) -> None:
-    table.write_partition(
-        snap, keys=["actorid"], domains={"quality_class": QUALITY_CLASSES}, current_year=year
-    )
+def _write_snapshot(table: PeriodTable, snap: DataFrame, year: int, checked: bool = True) -> None:
+    if checked:
+        table.write_partition(snap, keys=["actorid"], domains={"quality_class": QUALITY_CLASSES}, current_year=year)
+    else:
+        table.write_partition(snap, current_year=year)
+
 
+def step(table: PeriodTable, staged: DataFrame, year: int, checked: bool = True) -> None:
+    """Write ``year``'s snapshot from the stored previous year (empty on the first run).
 
-def step(table: PeriodTable, staged: DataFrame, year: int) -> None:
-    """Write ``year``'s snapshot from the stored previous year (empty on the first run)."""
+    With ``checked`` the new partition's keys and classes are verified before it is
+    written. A chain may pass ``checked=False`` once it has verified its inputs:
+    the output then holds each key once by construction (a full join of the key-unique
+    previous snapshot with one summary row per key) and only labels of the bands or of
+    the previous snapshot.
+    """
     prev = table.read(current_year=year - 1)
-    _write_snapshot(table, cumulate(prev, staged.where(F.col("year") == year), year), year)
+    _write_snapshot(table, cumulate(prev, staged.where(F.col("year") == year), year), year, checked)
+
+
+def require_valid_inputs(table: PeriodTable, staged: DataFrame, resume_from: int | None) -> None:
+    """Verify what a chain of steps builds on: no staged row without a key, and a stored
+    partition the chain resumes from holds each key once with known classes."""
+    missing = staged.where(F.col("actorid").isNull()).limit(1).collect()
+    if missing:
+        raise KeyViolation(f"credits: row without actorid: {missing[0].asDict()}")
+    if resume_from is not None:
+        require_valid(
+            table.read(current_year=resume_from), ["actorid"], {"quality_class": QUALITY_CLASSES}, table.path
+        )
 
 
 def backfill(table: PeriodTable, staged: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> None:
-    """Step every year of ``first..last``, resuming at the first year not yet stored."""
+    """Step every year of ``first..last``, resuming at the first year not yet stored.
+
+    The inputs are verified once (see :func:`require_valid_inputs`); every step then
+    writes a partition that is valid by construction.
+    """
     stored = {p[0] for p in table.stored_partitions()}
     year = first
     while year <= last and year in stored:
         year += 1
+    if year > last:
+        return
+    require_valid_inputs(table, staged, year - 1 if year > first else None)
     for y in range(year, last + 1):
-        step(table, staged, y)
+        step(table, staged, y, checked=False)
 
 
 def advance_to(table: PeriodTable, staged: DataFrame, year: int) -> None:

@@ -37,7 +37,7 @@ from tidemark.plans.hits import ACTIVE_KEYS_SQL, SPAN_END, SPAN_START, active_ke
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import USER_DEVICES_CUMULATED
-from tidemark.sources.tables import PeriodTable
+from tidemark.sources.tables import PeriodTable, require_valid
 
 KEY = ["user_id", "device_id", "browser_type"]
 NOT_NULL = ["user_id", "device_id"]  # a NULL browser is a key value of its own
@@ -109,21 +109,40 @@ def datelist_table(spark: SparkSession, path: str) -> PeriodTable:
     return PeriodTable(spark, path, USER_DEVICES_CUMULATED, ["curr_date"])
 
 
-def step(table: PeriodTable, staged: DataFrame, day: dt.date) -> None:
-    """Write ``day``'s partition from the stored previous day (empty before the first)."""
+def step(table: PeriodTable, staged: DataFrame, day: dt.date, checked: bool = True) -> None:
+    """Write ``day``'s partition from the stored previous day (empty before the first).
+
+    With ``checked`` the new partition's keys are verified before it is written. A
+    chain may pass ``checked=False`` once the partition it starts from is verified:
+    the output holds each key once by construction (a full join of the key-unique
+    previous day with the day's distinct keys, which always carry a user and a device).
+    """
     prev = table.read(curr_date=day - dt.timedelta(days=1))
     today = staged.where(F.col("day") == F.lit(day))
-    table.write_partition(advance(prev, today, day), keys=KEY, not_null=NOT_NULL, curr_date=day)
+    out = advance(prev, today, day)
+    if checked:
+        table.write_partition(out, keys=KEY, not_null=NOT_NULL, curr_date=day)
+    else:
+        table.write_partition(out, curr_date=day)
 
 
 def backfill(table: PeriodTable, staged: DataFrame, first: dt.date, last: dt.date) -> None:
-    """Step every day of ``first..last`` in order, resuming at the first day without a partition."""
+    """Step every day of ``first..last`` in order, resuming at the first day without a partition.
+
+    A stored partition the chain resumes from is verified once; every step then writes
+    a partition that is valid by construction.
+    """
     stored = {p[0] for p in table.stored_partitions()}
     day = first
     while day <= last and day in stored:
         day += dt.timedelta(days=1)
+    if day > last:
+        return
+    if day > first:
+        before = day - dt.timedelta(days=1)
+        require_valid(table.read(curr_date=before), KEY, None, table.path, NOT_NULL)
     while day <= last:
-        step(table, staged, day)
+        step(table, staged, day, checked=False)
         day += dt.timedelta(days=1)
 
 
