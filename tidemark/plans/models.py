@@ -1,6 +1,7 @@
 """Two predictive jobs on Spark MLlib: match outcome from team totals, user return from early activity.
 
-Features are built with DataFrame aggregates; the model is a pipeline of
+Features are built with DataFrame aggregates and stored with the model as its
+example table; the model is a pipeline of
 ``VectorAssembler``, ``StandardScaler`` and ``LogisticRegression`` fitted on the
 training rows only, so no held-out label reaches the fit (the scaler's statistics
 included). Each job stores the fitted pipeline and a one-row metrics table with the
@@ -46,7 +47,12 @@ def fit_and_score(
     Returns the held-out rows with a ``probability_1`` column and their area under
     the ROC curve (NaN when the held-out rows hold a single class).
     """
-    data = examples.withColumn("_train", is_train).withColumn("_label", F.col(label).cast("double"))
+    # The examples are stored once with the model: each pass of the fit then reads a
+    # small table instead of recomputing the feature joins from the raw facts.
+    spark = examples.sparkSession
+    labelled = examples.withColumn("_train", is_train).withColumn("_label", F.col(label).cast("double"))
+    labelled.write.mode("overwrite").parquet(f"{model_path}/examples")
+    data = spark.read.parquet(f"{model_path}/examples")
     train = data.where("_train")
     held = data.where(~F.col("_train"))
     pipeline = Pipeline(
@@ -67,7 +73,6 @@ def fit_and_score(
         auc = BinaryClassificationEvaluator(
             rawPredictionCol="rawPrediction", labelCol="_label", metricName="areaUnderROC"
         ).evaluate(scored)
-    spark = examples.sparkSession
     counts = data.groupBy("_train").count().collect()
     n = {r["_train"]: r["count"] for r in counts}
     spark.createDataFrame(
