@@ -103,3 +103,25 @@ def test_distinct_players_within_error(spark, sf):
     assert set(got) == {r[0] for r in rows}
     for mapid, exact in rows:
         assert abs(got[mapid] - exact) <= 0.05 * exact
+
+
+def test_several_files_per_bucket_still_join_without_shuffle(spark, sf, tmp_path):
+    from tidemark.session import derived_session
+    from tidemark.sources.readers import read_table
+    from tidemark.sources.tables import sink_bucketed
+
+    for t in ("match_details", "medals_matches_players"):
+        sink_bucketed(read_table(spark, sf, t), f"{t}_by_match_x3", "match_id", 16, str(tmp_path / t), files_per_bucket=3)
+    s = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    md = s.table("match_details_by_match_x3").alias("md")
+    mp = s.table("medals_matches_players_by_match_x3").alias("mp")
+    joined = md.join(mp, md["match_id"] == mp["match_id"])
+    assert "Exchange" not in _plan(joined)
+    files = s.table("match_details_by_match_x3").inputFiles()
+    assert len(files) > 16
+    raw = read_table(spark, sf, "match_details").alias("a").join(
+        read_table(spark, sf, "medals_matches_players").alias("b"), "match_id"
+    )
+    assert joined.count() == raw.count()
+    for t in ("match_details", "medals_matches_players"):
+        spark.sql(f"DROP TABLE {t}_by_match_x3")

@@ -38,7 +38,7 @@ from tidemark.operators.dedup import duplicate_key_report
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import ACTORS, ACTORS_HISTORY, QUALITY_CLASSES
-from tidemark.sources.tables import KeyViolation, PeriodTable, require_valid
+from tidemark.sources.tables import KeyViolation, PeriodTable, rebalance, require_valid
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2021
@@ -131,7 +131,7 @@ def actors_table(spark: SparkSession, path: str) -> PeriodTable:
 
 def stage_credits(films: DataFrame, path: str) -> DataFrame:
     """Write the deduplicated credits once, partitioned by year, so each step reads one year."""
-    credits(films).write.mode("overwrite").partitionBy("year").parquet(path)
+    rebalance(credits(films), "year").write.mode("overwrite").partitionBy("year").parquet(path)
     return films.sparkSession.read.schema(films.schema).parquet(path)
 
 

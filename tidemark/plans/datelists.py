@@ -37,7 +37,7 @@ from tidemark.plans.hits import ACTIVE_KEYS_SQL, SPAN_END, SPAN_START, active_ke
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import USER_DEVICES_CUMULATED
-from tidemark.sources.tables import PeriodTable, require_valid
+from tidemark.sources.tables import PeriodTable, rebalance, require_valid
 
 KEY = ["user_id", "device_id", "browser_type"]
 NOT_NULL = ["user_id", "device_id"]  # a NULL browser is a key value of its own
@@ -52,7 +52,7 @@ def activity(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 def stage_activity(act: DataFrame, path: str) -> DataFrame:
     """Write the activity once, partitioned by day, so each daily step reads one day."""
-    act.write.mode("overwrite").partitionBy("day").parquet(path)
+    rebalance(act, "day").write.mode("overwrite").partitionBy("day").parquet(path)
     schema = "user_id bigint, device_id bigint, browser_type string, day date"
     return act.sparkSession.read.schema(schema).parquet(path)
 

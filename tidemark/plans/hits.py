@@ -22,6 +22,7 @@ from tidemark.operators.joins import join_lookup
 from tidemark.operators.sessions import sessionize
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
+from tidemark.sources.tables import rebalance
 
 # The span the site-hit reports cover, first and last day inclusive.
 SPAN_START = dt.date(2023, 1, 1)
@@ -119,7 +120,8 @@ def load_hits(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
         )
     )
     (
-        clean.write.mode("overwrite")
+        rebalance(clean, "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(clean_path)

@@ -201,7 +201,7 @@ class PeriodTable:
         """Overwrite the whole table, one folder per partition value; refuse bad keys first."""
         body = df.select(*self.schema.fieldNames())
         require_valid(body, keys, domains, self.path)
-        body.write.mode("overwrite").partitionBy(*self.partition_cols).parquet(self.path)
+        rebalance(body, *self.partition_cols).write.mode("overwrite").partitionBy(*self.partition_cols).parquet(self.path)
 
     def upsert_partition(
         self,
@@ -241,13 +241,50 @@ class PeriodTable:
         self.write_partition(df, keys=keys, **values)
 
 
-def sink_bucketed(df: DataFrame, name: str, key: str, buckets: int = 16, path: str | None = None) -> None:
+# Target size of one bucket file when the number of files per bucket is derived.
+BUCKET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def rebalance(df: DataFrame, *columns: str) -> DataFrame:
+    """Ask adaptive execution to even out partitions before a write partitioned by ``columns``:
+    large periods are split over several tasks and small ones combined, instead of every
+    task writing a small file into every period folder."""
+    return df.hint("rebalance", *columns)
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads, from file metadata only."""
+    files = df.inputFiles()
+    if not files:
+        return 0
+    sizes = df.sparkSession.read.format("binaryFile").load(files).select("length")
+    return int(sizes.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+
+
+def sink_bucketed(
+    df: DataFrame,
+    name: str,
+    key: str,
+    buckets: int = 16,
+    path: str | None = None,
+    files_per_bucket: int | None = None,
+) -> None:
     """Overwrite catalog table ``name`` with ``df`` hash-bucketed on ``key``.
 
-    Repartitioning on the bucket key first gives one file per bucket, since Spark's
-    shuffle hash and its bucket hash agree.
+    Rows are first hash-partitioned on the key into ``buckets * files_per_bucket``
+    partitions. Spark's shuffle hash and bucket hash agree, and ``buckets`` divides
+    the partition count, so every task writes one file of one bucket and the write
+    runs on as many tasks as the data needs. Without ``files_per_bucket`` it is
+    derived from the input size (about ``BUCKET_FILE_BYTES`` per file).
     """
-    writer = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).mode("overwrite")
+    if files_per_bucket is None:
+        files_per_bucket = max(1, -(-input_bytes(df) // (buckets * BUCKET_FILE_BYTES)))
+    writer = (
+        df.repartition(buckets * files_per_bucket, key)
+        .write.bucketBy(buckets, key)
+        .sortBy(key)
+        .mode("overwrite")
+    )
     if path is not None:
         writer = writer.option("path", path)
     writer.format("parquet").saveAsTable(name)
