@@ -46,6 +46,7 @@ def test_sequential_backfills_match_one_pass(spark, tiny):
 
 
 def test_bitmap_worked_examples(spark):
+    # Made-up date lists as of 2023-01-31, including dates outside the window.
     rows = [
         (1, [dt.date(2023, 1, 31)]),
         (2, [dt.date(2023, 1, 25)]),

@@ -36,6 +36,7 @@ def test_against_duckdb_on_odd_rows(spark, job, sql):
 def test_minutes_and_flags(spark):
     from tidemark.functions.expressions import clock_minutes, contains_token
 
+    # Made-up minutes and absence notes, including malformed ones.
     rows = [("12:30", "DNP - rest"), ("7", "dnp"), ("abc", None), (None, None), ("-", None), ("", None)]
     df = spark.createDataFrame(rows, "min string, comment string")
     got = df.select(clock_minutes("min").alias("m"), contains_token("comment", "DNP").alias("f")).collect()

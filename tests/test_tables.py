@@ -59,7 +59,7 @@ def test_csv_scan_catalog_table_and_period_insert(spark, tmp_path):
     from tidemark.sources.readers import scan_csv, scan_table
     from tidemark.sources.tables import create_table, insert_period
 
-    csv = tmp_path / "in.csv"
+    csv = tmp_path / "in.csv"  # a made-up three-row file
     csv.write_text("k,n,period\na,1,1\nb,2,1\nc,3,2\n")
     inferred = scan_csv(spark, str(csv))
     assert dict(inferred.dtypes) == {"k": "string", "n": "int", "period": "int"}
@@ -84,6 +84,7 @@ def test_fixed_day_rollup_and_helpers(spark):
     from tidemark.functions.expressions import array_has_date, date_series, parse_bits
     from tidemark.plans.hosts import rollup_first_days
 
+    # Made-up monthly arrays of two hosts of unequal length.
     reduced = spark.createDataFrame(
         [("h1", dt.date(2023, 1, 1), "site_hits", [2, 0]), ("h2", dt.date(2023, 1, 1), "site_hits", [1])],
         "host string, month_start date, metric_name string, host_activity_datelist array<bigint>",
