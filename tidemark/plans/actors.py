@@ -303,6 +303,11 @@ def actors_scd2_backfill(spark: SparkSession, source_dir: str, as_of: int = LAST
     return table.read(current_year=as_of)
 
 
+def split_open_closed(history: DataFrame, as_of: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of a history as of ``as_of`` that are still open (``end_year = as_of``) and closed."""
+    return history.where(F.col("end_year") == as_of), history.where(F.col("end_year") < as_of)
+
+
 def advance_history(
     history: DataFrame,
     snapshot: DataFrame,
@@ -318,12 +323,12 @@ def advance_history(
     of the open rows with the snapshot feeds both the kept and the opened rows.
     """
     keys, tracked = list(keys), list(tracked)
-    h = history.alias("h")
+    open_rows, closed_rows = split_open_closed(history, year - 1)
+    h = open_rows.alias("h")
     snap = snapshot.select(*keys, *tracked).alias("s")
-    open_rows = h.where(F.col("h.end_year") == year - 1)
-    closed = h.where(F.col("h.end_year") < year - 1).select(*keys, *tracked, "start_year", "end_year")
+    closed = closed_rows.select(*keys, *tracked, "start_year", "end_year")
     cond = [F.col(f"h.{k}") == F.col(f"s.{k}") for k in keys]
-    j = open_rows.join(snap, cond, "full")
+    j = h.join(snap, cond, "full")
     has_open = F.col(f"h.{keys[0]}").isNotNull()
     has_snap = F.col(f"s.{keys[0]}").isNotNull()
     changed = null_safe_differs([F.col(f"h.{c}") for c in tracked], [F.col(f"s.{c}") for c in tracked])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import week_start
-from tidemark.operators.joins import broadcast_if_small, join_lookup
+from tidemark.operators.joins import broadcast_if_small, join_chain, join_lookup
 from tidemark.session import derived_session, run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.tables import sink_bucketed
@@ -600,8 +600,13 @@ SELECT me.medal_id, p.mapid, me.name FROM medals me JOIN maps p ON me.name = p.n
 
 def awards_on_maps(awards: DataFrame, matches: DataFrame, maps: DataFrame) -> DataFrame:
     """Awards placed on their match's map: shuffle join to matches, broadcast join to maps."""
-    placed = awards.join(matches.select("match_id", "mapid").hint("shuffle_merge"), "match_id")
-    named = join_lookup(placed, maps.select("mapid", F.col("name").alias("map_name")), "mapid")
+    named = join_chain(
+        awards,
+        [
+            (matches.select("match_id", "mapid"), "match_id", False),
+            (maps.select("mapid", F.col("name").alias("map_name")), "mapid", True),
+        ],
+    )
     return named.select(
         "match_id", "player_gamertag", "medal_id", F.col("count").alias("medal_count"), "mapid", "map_name"
     )
