@@ -100,3 +100,27 @@ def test_datelist_rerun_changes_nothing(spark, tmp_path, tiny):
     first = sorted(map(tuple, table.read(curr_date=day).collect()))
     dl.step(table, staged, day)
     assert sorted(map(tuple, table.read(curr_date=day).collect())) == first
+
+
+def test_chains_resume_where_they_stopped(spark, tmp_path, tiny):
+    from tidemark.sources.readers import read_table
+
+    events, devices = read_table(spark, tiny, "web_events"), read_table(spark, tiny, "devices")
+    staged = dl.stage_activity(dl.activity(events, devices), str(tmp_path / "act"))
+    first, stop, last = dt.date(2023, 1, 1), dt.date(2023, 1, 4), dt.date(2023, 1, 8)
+
+    resumed = dl.datelist_table(spark, str(tmp_path / "resumed"))
+    dl.backfill(resumed, staged, first, stop)
+    dl.backfill(resumed, staged, first, last)
+    straight = dl.datelist_table(spark, str(tmp_path / "straight"))
+    dl.backfill(straight, staged, first, last)
+    assert sorted(map(repr, resumed.read().collect())) == sorted(map(repr, straight.read().collect()))
+
+    counts = hs.daily_counts(events)
+    a_table = hs.hosts_table(spark, str(tmp_path / "hosts_resumed"))
+    hs.upsert_days(a_table, counts, first, stop)
+    hs.upsert_days(a_table, counts, first, last)
+    b_table = hs.hosts_table(spark, str(tmp_path / "hosts_straight"))
+    hs.upsert_days(b_table, counts, first, last)
+    assert sorted(map(repr, a_table.read().collect())) == sorted(map(repr, b_table.read().collect()))
+    assert hs.last_processed_day(a_table) == last
