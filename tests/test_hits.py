@@ -53,9 +53,7 @@ def test_distinct_users_within_error(spark, sf):
 def test_top_hosts_cover_heavy_hitters(spark, sf):
     got = {r.host: r.hits for r in h.approx_top_hosts(spark, sf).collect()}
     _, rows = duckdb_rows(
-        f"SELECT host, count(*) FROM {h.HITS_SQL} x "
-        "WHERE ts IS NOT NULL AND user_id IS NOT NULL AND host IS NOT NULL GROUP BY 1",
-        sf,
+        "SELECT host, count(*) FROM web_events WHERE user_id IS NOT NULL AND host IS NOT NULL GROUP BY 1", sf
     )
     total = sum(n for _, n in rows)
     exact = dict(rows)

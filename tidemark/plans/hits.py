@@ -87,12 +87,13 @@ def approx_distinct_users_per_host_day(spark: SparkSession, source_dir: str) ->
 
 
 def busiest_hosts(events: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` hosts with most hits and their counts.
+    """The ``k`` hosts with most rows carrying a user and a host, and their counts.
 
     Counting is exact: a partial aggregate per task folds even the heaviest host to
     one row before the shuffle, and ``orderBy().limit()`` keeps a top-k per task.
     """
-    counts = site_hits(events).groupBy("host").agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
+    rows = events.where(F.col("user_id").isNotNull() & F.col("host").isNotNull())
+    counts = rows.groupBy("host").agg(F.count(F.lit(1)).cast("bigint").alias("hits"))
     return counts.orderBy(F.desc("hits"), F.asc("host")).limit(k)
 
 
