@@ -19,6 +19,7 @@ ORACLE_CASES = [
     (a.actor_quality_transitions, a.ACTOR_QUALITY_TRANSITIONS_SQL),
     (a.actor_active_streaks, a.ACTOR_ACTIVE_STREAKS_SQL),
     (a.actor_credit_duplicates, a.ACTOR_CREDIT_DUPLICATES_SQL),
+    (a.actors_history_all_years, a.ACTORS_HISTORY_ALL_YEARS_SQL),
 ]
 IDS = [c[0].__name__ for c in ORACLE_CASES]
 

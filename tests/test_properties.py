@@ -49,6 +49,12 @@ def test_incremental_history_equals_backfill_every_year(spark, tmp_path, seed):
         got = sorted(map(tuple, history.read(current_year=year).collect()), key=repr)
         want = sorted(map(tuple, a.scd2_runs(states, year).collect()), key=repr)
         assert got == want, year
+    # the one-pass table of every as-of copy equals the chained history, year by year
+    every = a.history_all_years(states, start, last)
+    for year in range(start + 1, last + 1):
+        got = sorted(map(tuple, history.read(current_year=year).collect()), key=repr)
+        one_pass = sorted(map(tuple, every.where(F.col("current_year") == year).collect()), key=repr)
+        assert got == one_pass, year
     # runs of one actor never overlap and cover each year from the first credit exactly once
     runs = history.read(current_year=last).collect()
     covered: dict = {}

@@ -358,6 +358,36 @@ def history_step(history: PeriodTable, actors: PeriodTable, year: int) -> None:
     _write_history(history, advance_history(prev, snap, year), year)
 
 
+def history_all_years(
+    states: DataFrame,
+    first: int = FIRST_YEAR,
+    last: int = LAST_YEAR,
+    keys: Sequence[str] = ("actorid",),
+    tracked: Sequence[str] = TRACKED,
+) -> DataFrame:
+    """Every as-of copy of the type-2 history for ``first..last`` in one pass.
+
+    Runs depend only on earlier periods, so the history as of year Y is the final
+    history's runs that start by Y, with the run holding Y cut at Y. Each final run is
+    therefore repeated once per as-of year from its start, with ``end_year`` capped at
+    that year; no chain of yearly steps is needed.
+    """
+    keys, tracked = list(keys), list(tracked)
+    final = scd2_runs(states, last, keys, tracked)
+    as_of = F.explode(F.sequence(F.greatest(F.col("start_year"), F.lit(first)), F.lit(last)))
+    return final.select(*keys, *tracked, "start_year", "end_year", as_of.alias("current_year")).select(
+        *keys, *tracked, "start_year", F.least("end_year", "current_year").alias("end_year"), "current_year"
+    )
+
+
+def actors_history_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type-2 history table with one as-of copy per year, 1970-2021, stored by as-of year."""
+    table = history_table(spark, f"{run_folder(spark, 'actors_history')}/history")
+    hist = history_all_years(_states(spark, source_dir, LAST_YEAR), FIRST_YEAR, LAST_YEAR)
+    table.write_all(hist, keys=["actorid", "start_year", "current_year"])
+    return table.read()
+
+
 def actors_scd2_incremental(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Advance the stored history to ``year``, resuming after the last stored year.
 
@@ -541,6 +571,19 @@ def _runs_sql(as_of: int) -> str:
 
 
 ACTORS_SCD2_BACKFILL_SQL = f"SELECT * FROM {_runs_sql(2021)} x"
+
+ACTORS_HISTORY_ALL_YEARS_SQL = f"""
+WITH s AS (SELECT t.*, g.range::INTEGER AS as_of FROM {_STATES_SQL} t JOIN range(1970, 2022) g ON t.year <= g.range),
+m AS (SELECT *, CASE WHEN lag(year) OVER w IS NULL
+                       OR lag(quality_class) OVER w IS DISTINCT FROM quality_class
+                       OR lag(is_active) OVER w IS DISTINCT FROM is_active THEN 1 ELSE 0 END AS brk
+      FROM s WINDOW w AS (PARTITION BY actorid, as_of ORDER BY year)),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY actorid, as_of ORDER BY year
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM m)
+SELECT actorid, any_value(quality_class) AS quality_class, any_value(is_active) AS is_active,
+       min(year)::INTEGER AS start_year, max(year)::INTEGER AS end_year, as_of AS current_year
+FROM r GROUP BY actorid, as_of, run
+"""
 ACTORS_SCD2_INCREMENTAL_SQL = ACTORS_SCD2_BACKFILL_SQL
 
 ACTORS_STATE_SPANS_SQL = f"""
