@@ -125,3 +125,9 @@ def test_several_files_per_bucket_still_join_without_shuffle(spark, sf, tmp_path
     assert joined.count() == raw.count()
     for t in ("match_details", "medals_matches_players"):
         spark.sql(f"DROP TABLE {t}_by_match_x3")
+
+
+def test_avg_kills_reads_bucketed_tables_without_shuffle_before_grouping(spark, sf):
+    plan = _plan(m.avg_kills_per_player(spark, sf))
+    assert "SortMergeJoin" in plan and "LeftOuter" in plan
+    assert plan.count("Exchange") == 1  # only the grouping by player

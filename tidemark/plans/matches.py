@@ -82,9 +82,17 @@ def kills_per_player(details: DataFrame) -> DataFrame:
 
 
 def avg_kills_per_player(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean kills and rows per player over their own match rows."""
-    (details,) = _read(spark, source_dir, "match_details")
-    return kills_per_player(details)
+    """Mean kills and rows per player over their own match rows.
+
+    The details are read from the tables bucketed on match_id and left-joined to
+    matches there (no exchange): matches holds each id once, so every detail row is
+    kept exactly once, including rows whose match is missing.
+    """
+    store_bucketed(spark, source_dir, tables=("match_details", "matches"))
+    s = derived_session(spark, _BUCKET_JOIN_SETTINGS)
+    md = s.table(bucketed_name("match_details"))
+    m = s.table(bucketed_name("matches")).select("match_id", "playlist_id")
+    return kills_per_player(md.join(m, "match_id", "left"))
 
 
 AVG_KILLS_PER_PLAYER_SQL = """
@@ -633,10 +641,16 @@ def bucketed_name(table: str) -> str:
     return f"{table}_by_match"
 
 
-def store_bucketed(spark: SparkSession, source_dir: str, folder: str | None = None, buckets: int = BUCKETS) -> None:
-    """Store the three match fact tables as catalog tables bucketed on ``match_id``."""
+def store_bucketed(
+    spark: SparkSession,
+    source_dir: str,
+    folder: str | None = None,
+    buckets: int = BUCKETS,
+    tables: tuple[str, ...] = BUCKETED_TABLES,
+) -> None:
+    """Store match fact tables as catalog tables bucketed on ``match_id``."""
     folder = folder or run_folder(spark, "bucketed")
-    for t in BUCKETED_TABLES:
+    for t in tables:
         sink_bucketed(read_table(spark, source_dir, t), bucketed_name(t), "match_id", buckets, f"{folder}/{t}")
 
 
