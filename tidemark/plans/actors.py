@@ -135,14 +135,18 @@ def stage_credits(films: DataFrame, path: str) -> DataFrame:
     return films.sparkSession.read.schema(films.schema).parquet(path)
 
 
-def _write_snapshot(table: PeriodTable, snap: DataFrame, year: int, checked: bool = True) -> None:
+def _write_snapshot(
+    table: PeriodTable, snap: DataFrame, year: int, checked: bool = True, fresh: bool = False
+) -> None:
     if checked:
-        table.write_partition(snap, keys=["actorid"], domains={"quality_class": QUALITY_CLASSES}, current_year=year)
+        table.write_partition(
+            snap, keys=["actorid"], domains={"quality_class": QUALITY_CLASSES}, fresh=fresh, current_year=year
+        )
     else:
-        table.write_partition(snap, current_year=year)
+        table.write_partition(snap, fresh=fresh, current_year=year)
 
 
-def step(table: PeriodTable, staged: DataFrame, year: int, checked: bool = True) -> None:
+def step(table: PeriodTable, staged: DataFrame, year: int, checked: bool = True, fresh: bool = False) -> None:
     """Write ``year``'s snapshot from the stored previous year (empty on the first run).
 
     With ``checked`` the new partition's keys and classes are verified before it is
@@ -152,7 +156,7 @@ def step(table: PeriodTable, staged: DataFrame, year: int, checked: bool = True)
     the previous snapshot.
     """
     prev = table.read(current_year=year - 1)
-    _write_snapshot(table, cumulate(prev, staged.where(F.col("year") == year), year), year, checked)
+    _write_snapshot(table, cumulate(prev, staged.where(F.col("year") == year), year), year, checked, fresh)
 
 
 def require_valid_inputs(table: PeriodTable, staged: DataFrame, resume_from: int | None) -> None:
@@ -181,7 +185,7 @@ def backfill(table: PeriodTable, staged: DataFrame, first: int = FIRST_YEAR, las
         return
     require_valid_inputs(table, staged, year - 1 if year > first else None)
     for y in range(year, last + 1):
-        step(table, staged, y, checked=False)
+        step(table, staged, y, checked=False, fresh=y not in stored)
 
 
 def advance_to(table: PeriodTable, staged: DataFrame, year: int) -> None:

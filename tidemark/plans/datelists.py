@@ -109,7 +109,7 @@ def datelist_table(spark: SparkSession, path: str) -> PeriodTable:
     return PeriodTable(spark, path, USER_DEVICES_CUMULATED, ["curr_date"])
 
 
-def step(table: PeriodTable, staged: DataFrame, day: dt.date, checked: bool = True) -> None:
+def step(table: PeriodTable, staged: DataFrame, day: dt.date, checked: bool = True, fresh: bool = False) -> None:
     """Write ``day``'s partition from the stored previous day (empty before the first).
 
     With ``checked`` the new partition's keys are verified before it is written. A
@@ -121,9 +121,9 @@ def step(table: PeriodTable, staged: DataFrame, day: dt.date, checked: bool = Tr
     today = staged.where(F.col("day") == F.lit(day))
     out = advance(prev, today, day)
     if checked:
-        table.write_partition(out, keys=KEY, not_null=NOT_NULL, curr_date=day)
+        table.write_partition(out, keys=KEY, not_null=NOT_NULL, fresh=fresh, curr_date=day)
     else:
-        table.write_partition(out, curr_date=day)
+        table.write_partition(out, fresh=fresh, curr_date=day)
 
 
 def backfill(table: PeriodTable, staged: DataFrame, first: dt.date, last: dt.date) -> None:
@@ -142,7 +142,7 @@ def backfill(table: PeriodTable, staged: DataFrame, first: dt.date, last: dt.dat
         before = day - dt.timedelta(days=1)
         require_valid(table.read(curr_date=before), KEY, None, table.path, NOT_NULL)
     while day <= last:
-        step(table, staged, day, checked=False)
+        step(table, staged, day, checked=False, fresh=day not in stored)
         day += dt.timedelta(days=1)
 
 

@@ -167,6 +167,7 @@ class PeriodTable:
         keys: Sequence[str] | None = None,
         domains: dict[str, Sequence[str]] | None = None,
         not_null: Sequence[str] | None = None,
+        fresh: bool = False,
         **values,
     ) -> None:
         """Replace one partition with ``df``, all or nothing.
@@ -175,11 +176,16 @@ class PeriodTable:
         those columns. The rows then go through a dynamic partition overwrite, which
         swaps the partition in only when the job commits: a failed check or job leaves
         the stored partition as it was, and the rows may be computed from the very
-        partition they replace.
+        partition they replace. A caller that knows the partition is not stored yet
+        passes ``fresh``: the rows are then written straight into its folder, since a
+        failed job cannot harm a partition that did not exist.
         """
         body = df.select(*self.data_cols)
         require_valid(body, [k for k in (keys or []) if k not in values], domains, self.path, not_null)
-        self._commit(body, values)
+        if fresh:
+            body.write.mode("overwrite").parquet(self.partition_path(values))
+        else:
+            self._commit(body, values)
 
     def _commit(self, body: DataFrame, values: dict) -> None:
         types = {f.name: f.dataType for f in self.schema.fields}
