@@ -131,3 +131,43 @@ def test_avg_kills_reads_bucketed_tables_without_shuffle_before_grouping(spark,
     plan = _plan(m.avg_kills_per_player(spark, sf))
     assert "SortMergeJoin" in plan and "LeftOuter" in plan
     assert plan.count("Exchange") == 1  # only the grouping by player
+
+
+def _worked_match_tables(spark):
+    # Made-up matches: m1 (playlist A, map x) with three players and three awards; m2, m3, m4
+    # (playlist B, map y) with one player each; m4 has no awards.
+    details = spark.createDataFrame(
+        [("m1", "p1", 10, 1), ("m1", "p2", 2, 0), ("m1", "p3", 0, 0), ("m2", "p1", 4, 1),
+         ("m3", "p2", 6, 1), ("m4", "p3", 8, 1)],
+        "match_id string, player_gamertag string, player_total_kills int, did_win int",
+    )
+    matches = spark.createDataFrame(
+        [("m1", "A", "x"), ("m2", "B", "y"), ("m3", "B", "y"), ("m4", "B", "y")],
+        "match_id string, playlist_id string, mapid string",
+    )
+    awards = spark.createDataFrame(
+        [("m1", "p1", 1, 1), ("m1", "p1", 2, 1), ("m1", "p2", 2, 1), ("m2", "p1", 1, 1), ("m3", "p2", 1, 1)],
+        "match_id string, player_gamertag string, medal_id bigint, count int",
+    )
+    medals = spark.createDataFrame([(1, "Killing Spree"), (2, "Other")], "medal_id bigint, name string")
+    maps = spark.createDataFrame([("x", "x"), ("y", "y")], "mapid string, name string")
+    return details, matches, awards, medals, maps
+
+
+def test_worked_match_example_both_grains(spark):
+    details, matches, awards, medals, maps = _worked_match_tables(spark)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    assert rows(m.kills_per_player(details).select("player_gamertag", "avg_kills")) == [
+        ("p1", 7.0), ("p2", 4.0), ("p3", 4.0)]
+    assert rows(m.fanout_kills_per_award_holder(details, matches, awards)) == [("p1", 4.0), ("p2", 4.5)]
+    assert rows(m.plays_per_playlist(matches)) == [("A", 1), ("B", 3)]
+    assert rows(m.fanout_plays_per_playlist(details, matches, awards)) == [("A", 9), ("B", 2)]
+    assert rows(m.plays_per_map(matches)) == [("x", 1), ("y", 3)]
+    assert rows(m.fanout_plays_per_map(details, matches, awards)) == [("x", 9), ("y", 2)]
+    assert rows(m.killing_sprees_by_map_name(awards, medals, matches, maps)) == [("x", 1), ("y", 2)]
+    assert rows(m.fanout_medals_by_map_name(details, matches, awards, maps)) == [("x", 9), ("y", 2)]
+    assert rows(m.playlist_map_kills(details, matches)) == [("A", "x", 4.0, 1), ("B", "y", 6.0, 3)]
+    assert rows(m.fanout_playlist_map_kills(details, matches, awards)) == [("A", "x", 4.0, 9), ("B", "y", 5.0, 2)]
