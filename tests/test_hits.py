@@ -83,3 +83,19 @@ def test_session_gap_edges(spark):
         (dt.datetime(2023, 1, 1, 11, 0, 0, 1), 1, 1),
         (dt.datetime(2023, 1, 1, 23, 59, 59), 2, 1),
     ]
+
+
+def test_reloading_replaces_clean_days_and_quarantine(spark, sf, tmp_path):
+    from tidemark.sources.readers import read_table
+
+    events = read_table(spark, sf, "web_events")
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    h.load_hits(events, clean, quarantine)
+    first = (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count())
+    h.load_hits(events, clean, quarantine)
+    assert (spark.read.parquet(clean).count(), spark.read.parquet(quarantine).count()) == first
+    bad = spark.read.parquet(quarantine)
+    assert first[1] > 0 and set(events.columns) <= set(bad.columns)
+    from tidemark.functions.expressions import wall_time
+
+    assert bad.where(wall_time("event_time").isNotNull()).count() == 0

@@ -110,7 +110,8 @@ def load_hits(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
 
     Clean rows are the distinct raw rows (all six columns, NULL equal to NULL) whose
     time parses. They are written with dynamic partition overwrite, so a reload
-    replaces only the days it carries. Unparseable rows go whole to the quarantine.
+    replaces only the days it carries. Unparseable rows go whole to the quarantine,
+    by source file.
     """
     clean = (
         events.dropDuplicates()
@@ -128,8 +129,19 @@ def load_hits(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
         .partitionBy("event_date")
         .parquet(clean_path)
     )
-    bad = events.where(wall_time("event_time").isNull())
-    bad.write.mode("append").parquet(quarantine_path)
+    # Unparseable rows stay whole, tagged with the file they came from; reloading a file
+    # replaces that file's quarantined rows instead of adding them again.
+    bad = events.where(wall_time("event_time").isNull()).select(
+        *events.columns,
+        F.col("_metadata.file_path").alias("source_file"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("source_id"),
+    )
+    (
+        bad.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_id")
+        .parquet(quarantine_path)
+    )
 
 
 def ingest_web_events(spark: SparkSession, source_dir: str) -> DataFrame:
