@@ -219,7 +219,7 @@ def stream_sessionize(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-DATELIST_SCHEMA = "user_id bigint, device_id bigint, browser_type string, days array<date>"
+DATELIST_SCHEMA = "user_id bigint, device_id bigint, browser_type string, days array<date>, user_bucket int"
 
 
 def user_datelist_stream(events: DataFrame, devices: DataFrame, folder: str) -> str:
@@ -227,7 +227,8 @@ def user_datelist_stream(events: DataFrame, devices: DataFrame, folder: str) ->
 
     Hits are matched to the static device registrations; an update-mode aggregation
     keeps each key's day set (bounded by the number of days) and each micro-batch
-    replaces the stored sets of the keys it changed (NULL browser equal to NULL).
+    replaces the stored sets of the keys it changed (NULL browser equal to NULL),
+    rewriting only the user buckets those keys fall in.
     """
     table = f"{folder}/lists"
     registrations = (
@@ -241,10 +242,16 @@ def user_datelist_stream(events: DataFrame, devices: DataFrame, folder: str) ->
     )
     keyed = hits.join(broadcast_if_small(registrations), "device_id")
     sets = keyed.groupBy("user_id", "device_id", "browser_type").agg(F.collect_set("day").alias("days"))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_into(
-            batch, table, DATELIST_SCHEMA, ["user_id", "device_id", "browser_type"], null_safe=["browser_type"]
+            batch.withColumn("user_bucket", bucket),
+            table,
+            DATELIST_SCHEMA,
+            ["user_id", "device_id", "browser_type"],
+            null_safe=["browser_type"],
+            partition_by="user_bucket",
         )
 
     run_available(sets.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/checkpoint")
