@@ -70,3 +70,14 @@ def test_user_return_model_held_out_auc(spark, sf):
     assert all(0.0 <= r.return_probability <= 1.0 for r in rows)
     if len(rows) >= 200:
         assert _auc([(r.return_probability, r.returned) for r in rows]) >= 0.7
+
+
+def test_jobs_leave_the_session_settings_unchanged(spark, tiny):
+    before = dict(spark.conf.getAll)
+    for job in (layout.layout_sweep, matches.match_bucketed_join, matches.match_bucketed_join_by_player,
+                matches.medal_awards_named, matches.avg_kills_per_player):
+        job(spark, tiny).count()
+    after = dict(spark.conf.getAll)
+    assert {k: v for k, v in after.items() if k.startswith("spark.sql.")} == {
+        k: v for k, v in before.items() if k.startswith("spark.sql.")
+    }
