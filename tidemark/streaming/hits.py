@@ -21,7 +21,7 @@ from tidemark.functions.expressions import wall_time
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sessions import sessionize
 from tidemark.plans.hits import SPAN_END, parse_hits, site_hits
-from tidemark.session import run_folder, work_root
+from tidemark.session import run_folder
 from tidemark.sources.schemas import parse_schema
 from tidemark.sources.readers import read_table
 from tidemark.streaming.sinks import append_new, merge_into, read_stream, run_available, write_batch
@@ -200,8 +200,7 @@ def _replace_sessions(
             & (F.col("s.session_start") <= F.col("r.hi"))
         )
         kept = touched.alias("s").join(r, inside, "left_anti")
-        work_root(spark)
-        out = kept.unionByName(fresh).checkpoint(eager=True)
+        out = kept.unionByName(fresh)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
