@@ -120,3 +120,29 @@ def test_chain_refuses_credits_without_a_key(spark, tmp_path):
     staged = a.stage_credits(films, str(tmp_path / "credits"))
     with pytest.raises(KeyViolation):
         a.backfill(actors, staged, 1970, 1973)
+
+
+def test_cumulative_step_is_generic_over_column_roles(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up seasons of two players; scores are points per game, bands are made up too.
+    dim = a.Dimension(
+        key="player_id", name="player_name", items=("game_id", "pts"), item_order="game_id", score="pts",
+        period="season", history="games", label="tier", active="played", current="as_of_season",
+        bands=((25.0, "elite"), (15.0, "starter")), fallback="bench",
+    )
+    rows = spark.createDataFrame(
+        [(1, "Ann", 11, 30, 2020), (1, "Ann", 12, 24, 2020), (2, "Bo", 13, 10, 2020), (2, "Bo B", 21, None, 2021)],
+        "player_id int, player_name string, game_id int, pts int, season int",
+    )
+    empty = spark.createDataFrame(
+        [], "player_name string, player_id int, games array<struct<game_id:int,pts:int>>, tier string, "
+        "played boolean, as_of_season int",
+    )
+    s2020 = a.cumulate(empty, rows.where("season = 2020"), 2020, dim)
+    s2021 = a.cumulate(s2020, rows.where("season = 2021"), 2021, dim)
+    got = {r.player_id: (r.player_name, [g.game_id for g in r.games], r.tier, r.played) for r in s2021.collect()}
+    assert got == {1: ("Ann", [11, 12], "elite", False), 2: ("Bo B", [13, 21], "bench", True)}
+    one_pass = a.snapshot_as_of(rows, 2021, dim).select(*s2021.columns)
+    assert sorted(map(repr, one_pass.collect())) == sorted(map(repr, s2021.collect()))
+    assert s2021.where(F.col("as_of_season") != 2021).count() == 0
