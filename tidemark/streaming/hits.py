@@ -23,6 +23,7 @@ from tidemark.operators.sessions import sessionize
 from tidemark.plans.hits import SPAN_END, parse_hits, site_hits
 from tidemark.session import run_folder
 from tidemark.sources.schemas import parse_schema
+from tidemark.sources.tables import rebalance
 from tidemark.sources.readers import read_table
 from tidemark.streaming.sinks import append_new, merge_into, read_stream, run_available, write_batch
 
@@ -202,7 +203,8 @@ def _replace_sessions(
         kept = touched.alias("s").join(r, inside, "left_anti")
         out = kept.unionByName(fresh)
     (
-        out.write.mode("overwrite")
+        rebalance(out, "user_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("user_bucket")
         .parquet(table)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from tidemark.session import work_root
 from tidemark.sources.schemas import RAW_SCHEMAS, parse_schema
+from tidemark.sources.tables import rebalance
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -77,6 +78,8 @@ def merge_into(
         if not partition_by:
             work_root(spark)
             out = out.checkpoint(eager=True)
+    if partition_by:
+        out = rebalance(out, partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
@@ -103,6 +106,8 @@ def append_new(
         if partition_by:
             existing = existing.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
         rows = rows.join(existing, _key_match(rows, existing, columns, columns), "left_anti")
+    if partition_by:
+        rows = rebalance(rows, partition_by)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
