@@ -146,3 +146,18 @@ def test_cumulative_step_is_generic_over_column_roles(spark):
     one_pass = a.snapshot_as_of(rows, 2021, dim).select(*s2021.columns)
     assert sorted(map(repr, one_pass.collect())) == sorted(map(repr, s2021.collect()))
     assert s2021.where(F.col("as_of_season") != 2021).count() == 0
+
+
+def test_incremental_history_resumes_after_a_stop(spark, tmp_path):
+    films = _worked_example(spark)
+    staged = a.stage_credits(films, str(tmp_path / "credits"))
+    history = a.history_table(spark, str(tmp_path / "history"))
+    actors = a.actors_table(spark, str(tmp_path / "actors"))
+    a.advance_history_to(history, actors, staged, 1972)  # seeds 1971, steps 1972, then stops
+    assert [p[0] for p in history.stored_partitions()] == [1971, 1972]
+    a.advance_history_to(history, actors, staged, 1973)  # resumes at 1973
+    got = sorted(
+        (r.actorid, r.quality_class, r.is_active, r.start_year, r.end_year)
+        for r in history.read(current_year=1973).collect()
+    )
+    assert got == EXPECTED_HISTORY

@@ -392,25 +392,32 @@ def actors_history_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read()
 
 
-def actors_scd2_incremental(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """Advance the stored history to ``year``, resuming after the last stored year.
+def advance_history_to(history: PeriodTable, actors: PeriodTable, staged: DataFrame, year: int) -> None:
+    """Advance the stored history to ``year``, resuming after the last stored year before it.
 
-    A fresh history is seeded with the backfill as of ``year - 1``; each later year
-    reads the stored history of the year before and the stored snapshot of its year.
+    A history with no partition before ``year`` is seeded with the backfill as of
+    ``year - 1``; each later year reads the stored history of the year before and the
+    stored snapshot of its year (stored first when missing).
     """
-    folder = run_folder(spark, "actors_history")
-    history = history_table(spark, f"{folder}/history")
-    actors = actors_table(spark, f"{folder}/actors")
-    staged = _staged(spark, source_dir, folder)
     stored = [p[0] for p in history.stored_partitions() if p[0] < year]
     if not stored:
         seed_year = year - 1
         _write_history(history, scd2_runs(yearly_states(staged, seed_year), seed_year), seed_year)
         stored = [seed_year]
+    snapshots = {p[0] for p in actors.stored_partitions()}
     for y in range(max(stored) + 1, year + 1):
-        if (y,) not in set(actors.stored_partitions()):
+        if y not in snapshots:
             advance_to(actors, staged, y)
+            snapshots.add(y)
         history_step(history, actors, y)
+
+
+def actors_scd2_incremental(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
+    """Advance the stored type-2 history to one year from the stored history and snapshot."""
+    folder = run_folder(spark, "actors_history")
+    history = history_table(spark, f"{folder}/history")
+    actors = actors_table(spark, f"{folder}/actors")
+    advance_history_to(history, actors, _staged(spark, source_dir, folder), year)
     return history.read(current_year=year)
 
 
