@@ -98,3 +98,17 @@ def test_fixed_day_rollup_and_helpers(spark):
         array_has_date(F.lit(None).cast("array<date>"), F.lit(dt.date(2023, 1, 1))).alias("none"),
     ).first()
     assert (row.empty, row.five, row.weekly, row.none) == (0, 5, 0xFE000000, False)
+
+
+def test_derived_session_inherits_settings_and_shares_the_catalog(spark, tmp_path):
+    from tidemark.session import derived_session
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    child = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert child.conf.get("spark.sql.shuffle.partitions") == spark.conf.get("spark.sql.shuffle.partitions")
+    assert child.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert child.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+    spark.range(3).write.option("path", str(tmp_path / "shared")).saveAsTable("derived_session_probe")
+    assert child.table("derived_session_probe").count() == 3
+    spark.sql("DROP TABLE derived_session_probe")
