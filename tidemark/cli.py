@@ -4,7 +4,8 @@
     python -m tidemark --list
 
 Every public function of the plan and streaming modules taking
-``(spark, source_dir)`` is a job; its name is the function's name.
+``(spark, source_dir)`` and returning a DataFrame is a job; its name is the
+function's name.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
+            sig = inspect.signature(fn)
+            returns = sig.return_annotation
+            if list(sig.parameters)[:2] == ["spark", "source_dir"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return dict(sorted(found.items()))
 
