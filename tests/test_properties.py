@@ -103,3 +103,49 @@ def test_results_do_not_depend_on_order_or_partitions(spark, sf):
         a_rows = sorted(map(repr, map(tuple, fn(events).collect())))
         b_rows = sorted(map(repr, map(tuple, fn(shuffled).collect())))
         assert a_rows == b_rows, fn.__name__
+
+
+def _python_wall_time(text):
+    import re as _re
+
+    if text is None or not _re.fullmatch(r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?", text):
+        return None
+    base, _, frac = text.replace("T", " ").partition(".")
+    try:
+        value = dt.datetime.strptime(base, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+    return value + dt.timedelta(microseconds=int((frac + "000000")[:6])) if frac else value
+
+
+def _python_minutes(text):
+    import re as _re
+
+    if text is None:
+        return None
+    if _re.fullmatch(r"\d+:\d+", text):
+        m, s = text.split(":")
+        return int(m) + int(s) / 60.0
+    if _re.fullmatch(r"\d+", text):
+        return float(int(text))
+    return None
+
+
+def test_parsers_match_plain_python_on_generated_text(spark):
+    from tidemark.functions.expressions import clock_minutes, wall_time
+
+    # Made-up time and minute strings: well-formed, out-of-range, truncated and junk.
+    rng = random.Random(11)
+    times, minutes = [None, "", "not-a-time", "2023-02-30 10:00:00", "2023-01-01T24:00:00"], [None, "", "-", "1:2:3"]
+    for _ in range(300):
+        y, mo, d = rng.randint(2020, 2024), rng.randint(0, 13), rng.randint(0, 32)
+        h, mi, s = rng.randint(0, 24), rng.randint(0, 60), rng.randint(0, 60)
+        sep = rng.choice([" ", "T", "  ", "t"])
+        frac = rng.choice(["", "." + str(rng.randint(0, 999999)).zfill(6), "." + str(rng.randint(0, 9))])
+        times.append(f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}")
+        minutes.append(rng.choice([f"{rng.randint(0, 60)}:{rng.randint(0, 59):02d}", str(rng.randint(0, 60)),
+                                   f" {rng.randint(0, 9)}", f"{rng.randint(0, 9)}.5", "DNP"]))
+    got_t = [r[0] for r in spark.createDataFrame([(t,) for t in times], "t string").select(wall_time("t")).collect()]
+    assert got_t == [_python_wall_time(t) for t in times]
+    got_m = [r[0] for r in spark.createDataFrame([(m,) for m in minutes], "m string").select(clock_minutes("m")).collect()]
+    assert got_m == [_python_minutes(m) for m in minutes]
