@@ -98,18 +98,20 @@ def word_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, block: int =
     return out
 
 
-def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` consecutive values, by doubling."""
-    done, low = 1, values
-    while done < width:
-        step = min(done, width - done)
-        low = np.minimum(low[: len(low) - step], low[step:])
-        done += step
-    return low
-
-
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All integers of the ranges ``starts[i] .. starts[i] + sizes[i] - 1``, one range after another."""
     total = int(sizes.sum())
     shift = starts - np.concatenate([[0], np.cumsum(sizes)[:-1]])
     return np.repeat(shift, sizes) + np.arange(total)
+
+
+def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
+    """The position of the leftmost least value among each ``width`` consecutive ones, by doubling."""
+    at = np.arange(len(values), dtype=np.int32)
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        left, right = at[: len(at) - step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        done += step
+    return at
