@@ -80,7 +80,7 @@ def test_jobs_match_direct_search(spark, tiny):
 
 def test_levels_stay_few_and_remember_the_least_id():
     rng = np.random.default_rng(2)
-    levels, seen = SuffixLevels(), {}
+    levels, seen = SuffixLevels(4), {}
     for batch in range(64):
         drawn = rng.integers(0, 3000, 100).astype("S4")
         got = levels.add(drawn, np.full(100, batch))

@@ -19,33 +19,42 @@ from tidemark.sources.readers import read_table
 
 
 class SuffixLevels:
-    """Sorted arrays of distinct suffixes, each with the least document id that has it."""
+    """Sorted arrays of distinct suffixes of one length, each with the least document id that has it.
 
-    def __init__(self) -> None:
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+    A suffix and what belongs to it sit in one record whose bytes sort as the suffix does, so
+    sorting moves records in place and never follows an index.
+    """
+
+    def __init__(self, length: int) -> None:
+        self.filed = np.dtype([("suffix", f"S{length}"), ("id", ">u8")])
+        self.fresh = np.dtype([("suffix", f"S{length}"), ("id", ">u8"), ("row", ">u4")])
+        self.levels: list[np.ndarray] = []
+
+    def _distinct(self, records: np.ndarray) -> np.ndarray:
+        """Where each suffix begins in sorted records; the first one has its least id."""
+        return np.flatnonzero(np.concatenate([[True], records["suffix"][1:] != records["suffix"][:-1]]))
 
     def add(self, suffixes: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """File a batch; returns the least id that has each of its suffixes, in this batch or before."""
-        order = np.argsort(suffixes, kind="stable")
-        ordered = suffixes[order]
-        new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        distinct, least = ordered[new], np.minimum.reduceat(ids[order], new)
-        for level, known in self.levels:
-            at = np.minimum(np.searchsorted(level, distinct), len(level) - 1)
-            least = np.where(level[at] == distinct, np.minimum(least, known[at]), least)
+        batch = np.empty(len(ids), self.fresh)
+        batch["suffix"], batch["id"], batch["row"] = suffixes, ids, np.arange(len(ids))
+        batch.view(f"S{self.fresh.itemsize}").sort()
+        new = self._distinct(batch)
+        level = np.empty(len(new), self.filed)
+        level["suffix"], level["id"] = batch["suffix"][new], batch["id"][new]
+        least, own = level["id"].astype(np.int64), np.ascontiguousarray(level["suffix"])
+        for known in self.levels:
+            at = np.minimum(np.searchsorted(np.ascontiguousarray(known["suffix"]), own), len(known) - 1)
+            least = np.where(known["suffix"][at] == own, np.minimum(least, known["id"][at].astype(np.int64)), least)
         out = np.empty(len(ids), np.int64)
-        out[order] = np.repeat(least, np.diff(np.append(new, len(ids))))
-        while self.levels and len(self.levels[-1][0]) <= 2 * len(distinct):
-            distinct, least = self._merged(*self.levels.pop(), distinct, least)
-        self.levels.append((distinct, least))
+        out[batch["row"]] = np.repeat(least, np.diff(np.append(new, len(ids))))
+        while self.levels and len(self.levels[-1]) <= 2 * len(level):
+            level = np.concatenate([self.levels.pop(), level])
+            level.view(f"S{self.filed.itemsize}").sort(kind="stable")
+            level = level[self._distinct(level)]
+        self.levels.append(level)
         return out
 
-    @staticmethod
-    def _merged(a: np.ndarray, a_ids: np.ndarray, b: np.ndarray, b_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        fresh = a[np.minimum(np.searchsorted(a, b), len(a) - 1)] != b
-        at = np.searchsorted(a, b[fresh])
-        return np.insert(a, at, b[fresh]), np.insert(a_ids, at, b_ids[fresh])
-
 
 def _read_bytes(chunk: pa.Table) -> Symbols:
     texts = lay_out(chunk["text"])
@@ -57,7 +66,7 @@ def _read_bytes(chunk: pa.Table) -> Symbols:
 
 def _earlier_windows(length: int, batch: int, text: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Strings and positions in them whose next ``length`` bytes stand in a string of a smaller id."""
-    levels, owners, places = SuffixLevels(), [], []
+    levels, owners, places = SuffixLevels(length), [], []
     starts, windows = np.cumsum(sizes) - sizes, sizes - length + 1
     by_id = np.argsort(ids, kind="stable")
     ends = np.cumsum(windows[by_id])
