@@ -43,7 +43,7 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
         both = F.when(place(a) <= place(b), F.xxhash64(code(a), code(b))).otherwise(F.xxhash64(code(b), code(a)))
         return F.when(a.isNull() & b.isNull(), None).otherwise(F.when(a.isNull() | b.isNull(), F.xxhash64(code(F.coalesce(a, b)))).otherwise(both).bitwiseAND(0xFFFF))
 
-    return by_half.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), slot).alias("slots"))
+    return by_half.select(*keys, F.transform(F.sequence(F.lit(0), F.lit(SLOTS - 1)), lambda k: slot(k).cast("int")).alias("slots"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -63,7 +63,7 @@ def next_ids(docs: DataFrame) -> DataFrame:
 
     Ids are ordered within ranges of about ten thousand; only each range's ends are put in order together.
     """
-    ids = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
+    ids = docs.groupBy("doc_id").agg(F.max(F.coalesce(F.length("text"), F.lit(0))).cast("long").alias("n_chars"))
     low, high, count = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
     width = max(1, ((high or 0) - (low or 0) + 1) * _NEIGHBOURS // max(count, _NEIGHBOURS))
     ranged = ids.withColumn("range", F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)))
@@ -78,12 +78,14 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``next_id``, ``n_chars``, ``text`` and ``edited``. A null text is empty; of rows with the same id one counts.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null").dropDuplicates(["doc_id"])
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     order = next_ids(docs)
     wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
     starts = docs.join(wanted, "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("substring(text, 1, half)").alias("start"))
-    edited = F.concat(F.expr("substring(text, 1, cast(n_chars - floor(n_chars / 2) as int))"), "start")
-    return docs.join(order, "doc_id").join(starts, "doc_id").select("doc_id", "next_id", "n_chars", "text", edited.alias("edited"))
+    half = "cast(floor(length(text) / 2) as int)"
+    edited = F.expr(f"concat(substring(text, 1, length(text) - {half}), substring(start, 1, {half}))")
+    whole = docs.join(order.select("doc_id", "next_id"), "doc_id").join(starts, "doc_id").dropDuplicates(["doc_id"])
+    return whole.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
