@@ -6,20 +6,15 @@ from tidemark.operators.dedup import duplicate_key_report, keep_greatest
 from tidemark.operators.joins import broadcast_if_small, is_small, join_lookup
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_broadcast_only_within_the_bound(spark):
+def test_broadcast_only_within_the_bound(spark, tmp_path):
     # Made-up fact and lookup rows.
     fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
-    lookup = spark.createDataFrame([(1, "x"), (2, "y")], "k int, name string")
-    assert is_small(lookup, 2) and not is_small(lookup, 1)
-    small = _plan(join_lookup(fact, lookup, "k", max_rows=2))
-    big = _plan(join_lookup(fact, lookup, "k", max_rows=1))
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in big and "SortMergeJoin" in big
-    assert sorted(map(tuple, fact.join(broadcast_if_small(lookup, 1), "k").collect())) == [(1, "a", "x"), (2, "b", "y")]
+    spark.createDataFrame([(1, "x"), (2, "y")], "k int, name string").write.parquet(str(tmp_path / "lookup"))
+    lookup = spark.read.parquet(str(tmp_path / "lookup"))
+    assert is_small(lookup) and not is_small(lookup, 1)
+    assert "Hint broadcast" in broadcast_if_small(lookup)._jdf.queryExecution().logical().toString()
+    assert "Hint broadcast" not in broadcast_if_small(lookup, 1)._jdf.queryExecution().logical().toString()
+    assert sorted(map(tuple, join_lookup(fact, lookup, "k", max_bytes=1).collect())) == [(1, "a", "x"), (2, "b", "y")]
 
 
 def test_duplicate_report_counts_rows_and_variants(spark):

@@ -68,9 +68,9 @@ def test_csv_scan_catalog_table_and_period_insert(spark, tmp_path):
 
     schema = T.StructType.fromDDL("k string, n bigint, period int")
     create_table(spark, "periods_test", schema, ["period"], str(tmp_path / "periods"))
-    insert_period(declared.where("period = 1"), "periods_test", "period")
-    insert_period(declared.where("period = 2"), "periods_test", "period")
-    insert_period(declared.where("period = 1").where("k = 'a'"), "periods_test", "period")
+    insert_period(declared.where("period = 1"), "periods_test")
+    insert_period(declared.where("period = 2"), "periods_test")
+    insert_period(declared.where("period = 1").where("k = 'a'"), "periods_test")
     rows = sorted((r.k, r.period) for r in scan_table(spark, "periods_test").collect())
     assert rows == [("a", 1), ("c", 2)]
     spark.sql("DROP TABLE periods_test")

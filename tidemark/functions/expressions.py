@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Wall-clock text accepted as a hit time: date, a space or 'T', time, optional fraction.
-WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+WALL_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 # Quality bands of the actor dimension: a yearly mean rating above the bound earns the label.
 QUALITY_BANDS = ((8.0, "star"), (7.0, "good"), (6.0, "average"))
@@ -42,8 +42,8 @@ def clock_minutes(text: Column | str) -> Column:
     minutes = F.split_part(t, F.lit(":"), F.lit(1)).try_cast("double")
     seconds = F.split_part(t, F.lit(":"), F.lit(2)).try_cast("double")
     return (
-        F.when(t.rlike(r"^\d+:\d+$"), minutes + seconds / 60.0)
-        .when(t.rlike(r"^\d+$"), t.try_cast("double"))
+        F.when(t.rlike(r"\A\d+:\d+\z"), minutes + seconds / 60.0)
+        .when(t.rlike(r"\A\d+\z"), t.try_cast("double"))
     )
 
 
@@ -67,29 +67,12 @@ def quality_class(score: Column | str) -> Column:
     return classify_bands(score, QUALITY_BANDS, QUALITY_FALLBACK)
 
 
-def coalesce_sides(new: Column | str, old: Column | str) -> Column:
-    """First non-NULL side of an outer join."""
-    return F.coalesce(_col(new), _col(old))
-
-
 def append_history(old: Column | str, new: Column | str) -> Column:
     """``old`` followed by ``new``; a NULL side yields the other."""
     o, n = _col(old), _col(new)
     return F.coalesce(F.concat(o, n), o, n)
 
 
-def zero_fill(n: Column | int) -> Column:
-    """An array of ``n`` zero longs."""
-    count = F.lit(n) if isinstance(n, int) else n
-    return F.array_repeat(F.lit(0).cast("bigint"), count.cast("int"))
-
-
-def element_1based(array: Column | str, i: Column | int) -> Column:
-    """1-based subscript; NULL past the end."""
-    idx = F.lit(i) if isinstance(i, int) else i
-    return F.try_element_at(_col(array), idx.cast("int"))
-
-
 def month_start(d: Column | str) -> Column:
     """First day of the date's month, as a date."""
     return F.trunc(_col(d), "month")

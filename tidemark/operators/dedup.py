@@ -48,8 +48,3 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return best.select(
         *keys, *[F.col(f"_best.f{i}").alias(c) for i, c in enumerate(fields)]
     ).select(*df.columns)
-
-
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Remove fully identical rows."""
-    return df.dropDuplicates()

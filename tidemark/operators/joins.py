@@ -1,8 +1,8 @@
 """Joins with an explicit strategy.
 
-A lookup is broadcast only after a bounded probe proves it small: the probe reads
-at most ``max_rows + 1`` rows, so it stays cheap however large the table turns out
-to be. Past the bound the join falls back to a shuffle join.
+A lookup is broadcast only if the files it is read from are small, which their metadata tells
+without reading a row. Any other table joins without a hint, and adaptive execution picks the
+strategy from the sizes it meets.
 """
 
 from __future__ import annotations
@@ -12,18 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+from tidemark.sources.tables import input_bytes
 
+# Largest lookup, in bytes of its files, that is broadcast to every executor.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows, reading no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` comes from files of at most ``max_bytes`` together."""
+    return 0 < input_bytes(df) <= max_bytes
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it is provably small, else with a shuffle-merge hint."""
-    return F.broadcast(df) if is_small(df, max_rows) else df.hint("shuffle_merge")
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``df``, with a broadcast hint when its files are small."""
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
 def join_lookup(
@@ -31,10 +33,10 @@ def join_lookup(
     lookup: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join a fact to a lookup table, broadcasting the lookup when its size allows."""
-    return fact.join(broadcast_if_small(lookup, max_rows), on, how)
+    return fact.join(broadcast_if_small(lookup, max_bytes), on, how)
 
 
 def join_chain(fact: DataFrame, steps: Sequence[tuple[DataFrame, str | Sequence[str], bool]]) -> DataFrame:

@@ -136,18 +136,18 @@ def stage_credits(films: DataFrame, path: str) -> DataFrame:
 
 
 def _write_snapshot(
-    table: PeriodTable, snap: DataFrame, year: int, checked: bool = True, fresh: bool = False
+    table: PeriodTable, snap: DataFrame, year: int, checked: bool = True
 ) -> None:
     if checked:
         table.write_partition(
-            snap, keys=["actorid"], domains={"quality_class": QUALITY_CLASSES}, fresh=fresh, current_year=year
+            snap, keys=["actorid"], domains={"quality_class": QUALITY_CLASSES}, current_year=year
         )
     else:
-        table.write_partition(snap, fresh=fresh, current_year=year)
+        table.write_partition(snap, current_year=year)
 
 
-def step(table: PeriodTable, staged: DataFrame, year: int, checked: bool = True, fresh: bool = False) -> None:
-    """Write ``year``'s snapshot from the stored previous year (empty on the first run).
+def step(table: PeriodTable, staged: DataFrame, year: int, checked: bool = True, before: DataFrame | None = None) -> None:
+    """Write ``year``'s snapshot from ``before``, by default the stored previous year.
 
     With ``checked`` the new partition's keys and classes are verified before it is
     written. A chain may pass ``checked=False`` once it has verified its inputs:
@@ -155,8 +155,8 @@ def step(table: PeriodTable, staged: DataFrame, year: int, checked: bool = True,
     previous snapshot with one summary row per key) and only labels of the bands or of
     the previous snapshot.
     """
-    prev = table.read(current_year=year - 1)
-    _write_snapshot(table, cumulate(prev, staged.where(F.col("year") == year), year), year, checked, fresh)
+    prev = table.read(current_year=year - 1) if before is None else before
+    _write_snapshot(table, cumulate(prev, staged.where(F.col("year") == year), year), year, checked)
 
 
 def require_valid_inputs(table: PeriodTable, staged: DataFrame, resume_from: int | None) -> None:
@@ -174,6 +174,9 @@ def require_valid_inputs(table: PeriodTable, staged: DataFrame, resume_from: int
 def backfill(table: PeriodTable, staged: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> None:
     """Step every year of ``first..last``, resuming at the first year not yet stored.
 
+    Without a stored year before ``first``, that year's snapshot is built in one pass from all
+    earlier credits, so actors known only from before still appear.
+
     The inputs are verified once (see :func:`require_valid_inputs`); every step then
     writes a partition that is valid by construction.
     """
@@ -185,7 +188,8 @@ def backfill(table: PeriodTable, staged: DataFrame, first: int = FIRST_YEAR, las
         return
     require_valid_inputs(table, staged, year - 1 if year > first else None)
     for y in range(year, last + 1):
-        step(table, staged, y, checked=False, fresh=y not in stored)
+        seed = snapshot_as_of(staged, y - 1) if y == first and y - 1 not in stored else None
+        step(table, staged, y, checked=False, before=seed)
 
 
 def advance_to(table: PeriodTable, staged: DataFrame, year: int) -> None:

@@ -109,26 +109,28 @@ def datelist_table(spark: SparkSession, path: str) -> PeriodTable:
     return PeriodTable(spark, path, USER_DEVICES_CUMULATED, ["curr_date"])
 
 
-def step(table: PeriodTable, staged: DataFrame, day: dt.date, checked: bool = True, fresh: bool = False) -> None:
-    """Write ``day``'s partition from the stored previous day (empty before the first).
+def step(table: PeriodTable, staged: DataFrame, day: dt.date, checked: bool = True, before: DataFrame | None = None) -> None:
+    """Write ``day``'s partition from ``before``, by default the stored previous day.
 
     With ``checked`` the new partition's keys are verified before it is written. A
     chain may pass ``checked=False`` once the partition it starts from is verified:
     the output holds each key once by construction (a full join of the key-unique
     previous day with the day's distinct keys, which always carry a user and a device).
     """
-    prev = table.read(curr_date=day - dt.timedelta(days=1))
+    prev = table.read(curr_date=day - dt.timedelta(days=1)) if before is None else before
     today = staged.where(F.col("day") == F.lit(day))
     out = advance(prev, today, day)
     if checked:
-        table.write_partition(out, keys=KEY, not_null=NOT_NULL, fresh=fresh, curr_date=day)
+        table.write_partition(out, keys=KEY, not_null=NOT_NULL, curr_date=day)
     else:
-        table.write_partition(out, fresh=fresh, curr_date=day)
+        table.write_partition(out, curr_date=day)
 
 
 def backfill(table: PeriodTable, staged: DataFrame, first: dt.date, last: dt.date) -> None:
     """Step every day of ``first..last`` in order, resuming at the first day without a partition.
 
+    Without a stored day before ``first``, the lists up to it are built in one pass.
+
     A stored partition the chain resumes from is verified once; every step then writes
     a partition that is valid by construction.
     """
@@ -142,7 +144,9 @@ def backfill(table: PeriodTable, staged: DataFrame, first: dt.date, last: dt.dat
         before = day - dt.timedelta(days=1)
         require_valid(table.read(curr_date=before), KEY, None, table.path, NOT_NULL)
     while day <= last:
-        step(table, staged, day, checked=False, fresh=day not in stored)
+        yesterday = day - dt.timedelta(days=1)
+        seed = datelists_as_of(staged, yesterday) if day == first and yesterday not in stored else None
+        step(table, staged, day, checked=False, before=seed)
         day += dt.timedelta(days=1)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import clock_minutes, contains_token
 from tidemark.operators.dedup import duplicate_key_report, keep_greatest
-from tidemark.operators.joins import join_lookup
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.tables import PeriodTable
@@ -50,7 +49,7 @@ def dedup_box_scores(details: DataFrame, games: DataFrame) -> DataFrame:
     g = games.dropDuplicates().select(
         "game_id", "game_date_est", "season", "home_team_id", "visitor_team_id"
     )
-    joined = join_lookup(best, g, "game_id")
+    joined = best.join(g, "game_id")
     flags = [contains_token("comment", tok).alias(name) for name, tok in ABSENCE_TOKENS.items()]
     return joined.select(
         *FACT_KEYS,

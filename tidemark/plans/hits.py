@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import referrer_domain, url_path, wall_time
-from tidemark.operators.joins import join_lookup
 from tidemark.operators.sessions import sessionize
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
@@ -445,7 +444,7 @@ def active_keys(events: DataFrame, devices: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("hits"))
     )
     registrations = devices.where(F.col("device_id").isNotNull()).select("device_id", "browser_type").distinct()
-    keyed = join_lookup(per_device, registrations, "device_id")
+    keyed = per_device.join(registrations, "device_id")
     return keyed.select("user_id", "device_id", "browser_type", "day", F.col("hits").cast("bigint"))
 
 

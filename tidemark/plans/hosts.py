@@ -130,11 +130,19 @@ def upsert_days(table: PeriodTable, counts: DataFrame, first: dt.date, last: dt.
 
 
 def advance_to(table: PeriodTable, counts: DataFrame, day: dt.date) -> None:
-    """Write ``day`` with one real step, seeding the month's earlier days in one pass if needed."""
+    """Write ``day`` and the month's earlier days that the table lacks.
+
+    A month that isn't stored is seeded in one pass up to the day before; one that stops earlier is
+    stepped through the days in between.
+    """
     m = month_start_of(day)
     if day > m and (m, METRIC) not in set(table.stored_partitions()):
         seed = month_arrays(counts.where(F.col("day") >= F.lit(m)), day - dt.timedelta(days=1))
         table.write_partition(seed, keys=["host"], month_start=m, metric_name=METRIC)
+    else:
+        held = table.read(month_start=m, metric_name=METRIC).agg(F.max(F.size(ARRAY))).first()[0] or 0
+        for missing in range(held + 1, day.day):
+            step(table, counts, m.replace(day=missing))
     step(table, counts, day)
 
 
@@ -142,6 +150,12 @@ def _counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_counts(read_table(spark, source_dir, "web_events"))
 
 
+def _span_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arrays that daily upserts over the whole span leave, from counts that are read only once."""
+    counts = hits_per_host_day(read_table(spark, source_dir, "web_events"))
+    return month_arrays(counts.where(F.col("day") >= F.lit(SPAN_START)), SPAN_END)
+
+
 def host_hits_array_day(spark: SparkSession, source_dir: str, day: dt.date = STEP_DAY) -> DataFrame:
     """Store one day (default 2023-02-14) into the monthly host arrays and return the month's rows."""
     table = hosts_table(spark, run_folder(spark, "hosts_cumulated"))
@@ -172,7 +186,7 @@ def metric_daily_rows(reduced: DataFrame) -> DataFrame:
 
 def host_metric_daily_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly host arrays unnested to one row per host, metric and day."""
-    return metric_daily_rows(month_arrays(_counts(spark, source_dir), SPAN_END))
+    return metric_daily_rows(_span_arrays(spark, source_dir))
 
 
 def array_sum(df: DataFrame, keys: list[str], array_col: str, n: int) -> DataFrame:
@@ -211,7 +225,7 @@ def rollup(reduced: DataFrame, first: dt.date | None = None, last: dt.date | Non
 
 def host_metric_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily totals across hosts read from the monthly arrays, one row per metric and date."""
-    return rollup(month_arrays(_counts(spark, source_dir), SPAN_END), SPAN_START, SPAN_END)
+    return rollup(_span_arrays(spark, source_dir), SPAN_START, SPAN_END)
 
 
 def _counts_sql(measure: str = "count(*)") -> str:
@@ -262,7 +276,7 @@ FIRST_DAYS = 3
 def host_metric_rollup_first_days(spark: SparkSession, source_dir: str, days: int = FIRST_DAYS) -> DataFrame:
     """Daily totals of the first ``days`` days of each month, summed position by position across
     hosts' arrays: exactly ``days`` rows per metric and month."""
-    return rollup_first_days(month_arrays(_counts(spark, source_dir), SPAN_END), days)
+    return rollup_first_days(_span_arrays(spark, source_dir), days)
 
 
 HOST_METRIC_ROLLUP_FIRST_DAYS_SQL = f"""
@@ -286,7 +300,7 @@ def monthly_totals(reduced: DataFrame) -> DataFrame:
 
 def host_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hits and active days per host and month, read from the monthly arrays."""
-    return monthly_totals(month_arrays(_counts(spark, source_dir), SPAN_END))
+    return monthly_totals(_span_arrays(spark, source_dir))
 
 
 HOST_MONTHLY_TOTALS_SQL = f"""
@@ -313,7 +327,7 @@ def daily_unique_users(events: DataFrame) -> DataFrame:
 def host_unique_users_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly arrays of daily distinct users per host, under the metric name ``unique_users``."""
     users = daily_unique_users(read_table(spark, source_dir, "web_events"))
-    return month_arrays(users, SPAN_END).withColumn("metric_name", F.lit(UNIQUE_USERS))
+    return month_arrays(users.where(F.col("day") >= F.lit(SPAN_START)), SPAN_END).withColumn("metric_name", F.lit(UNIQUE_USERS))
 
 
 HOST_UNIQUE_USERS_ARRAYS_SQL = f"""

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.sources.schemas import RAW_SCHEMAS
+from tidemark.sources.schemas import RAW_SCHEMAS, parse_schema
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` stored as ``<source_dir>/<name>.parquet`` with its declared schema."""
-    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    """Read raw table ``name`` with its declared schema.
+
+    The table is ``<source_dir>/<name>.parquet`` or, where that is missing, ``<name>.csv`` with a header.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}"
     ddl = RAW_SCHEMAS.get(name)
-    reader = spark.read.schema(ddl) if ddl is not None else spark.read
-    return reader.parquet(path)
+    try:
+        return (spark.read.schema(ddl) if ddl is not None else spark.read).parquet(f"{path}.parquet")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND" or ddl is None:
+            raise
+    return scan_csv(spark, f"{path}.csv", parse_schema(ddl))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

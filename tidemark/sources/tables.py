@@ -44,22 +44,6 @@ def enum_violations(df: DataFrame, column: str, labels: Iterable[str]) -> DataFr
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(labels)))
 
 
-def require_primary_key(
-    df: DataFrame, keys: Sequence[str], what: str = "table", not_null: Sequence[str] | None = None
-) -> None:
-    """Raise :class:`KeyViolation` when ``keys`` is not a primary key of ``df``."""
-    bad = primary_key_violations(df, keys, not_null).limit(1).collect()
-    if bad:
-        raise KeyViolation(f"{what}: duplicate or null key {bad[0].asDict()}")
-
-
-def require_domain(df: DataFrame, column: str, labels: Iterable[str], what: str = "table") -> None:
-    """Raise :class:`KeyViolation` when ``column`` holds a value outside ``labels``."""
-    bad = enum_violations(df, column, labels).select(column).limit(1).collect()
-    if bad:
-        raise KeyViolation(f"{what}: {column} value {bad[0][0]!r} is outside {tuple(labels)}")
-
-
 def require_valid(
     df: DataFrame,
     keys: Sequence[str] | None,
@@ -167,7 +151,6 @@ class PeriodTable:
         keys: Sequence[str] | None = None,
         domains: dict[str, Sequence[str]] | None = None,
         not_null: Sequence[str] | None = None,
-        fresh: bool = False,
         **values,
     ) -> None:
         """Replace one partition with ``df``, all or nothing.
@@ -176,16 +159,16 @@ class PeriodTable:
         those columns. The rows then go through a dynamic partition overwrite, which
         swaps the partition in only when the job commits: a failed check or job leaves
         the stored partition as it was, and the rows may be computed from the very
-        partition they replace. A caller that knows the partition is not stored yet
-        passes ``fresh``: the rows are then written straight into its folder, since a
-        failed job cannot harm a partition that did not exist.
+        partition they replace. Without rows, the overwrite leaves the old files, so these
+        are then replaced by an empty partition.
         """
         body = df.select(*self.data_cols)
         require_valid(body, [k for k in (keys or []) if k not in values], domains, self.path, not_null)
-        if fresh:
-            body.write.mode("overwrite").parquet(self.partition_path(values))
-        else:
-            self._commit(body, values)
+        before = self.read(**values).inputFiles()
+        self._commit(body, values)
+        if before and self.read(**values).inputFiles() == before:
+            empty = self.spark.createDataFrame([], T.StructType([f for f in self.schema.fields if f.name in self.data_cols]))
+            empty.write.mode("overwrite").parquet(self.partition_path(values))
 
     def _commit(self, body: DataFrame, values: dict) -> None:
         types = {f.name: f.dataType for f in self.schema.fields}
@@ -217,27 +200,25 @@ class PeriodTable:
         **values,
     ) -> None:
         """Merge ``updates`` into one partition: new keys are inserted; on a key match only
-        ``update_cols`` are replaced.
+        ``update_cols`` are replaced, by NULL too.
 
         The partition is replaced through a dynamic partition overwrite, which reads
         the old rows while the job runs and swaps the folder only at commit.
         """
-        current = self.read(**values).select(*self.data_cols).alias("cur")
-        new = updates.select(*self.data_cols).alias("upd")
+        current = self.read(**values).select(*self.data_cols, F.lit(True).alias("_stored")).alias("cur")
+        new = updates.select(*self.data_cols, F.lit(True).alias("_updated")).alias("upd")
         cond = [F.col(f"cur.{k}").eqNullSafe(F.col(f"upd.{k}")) for k in keys]
         joined = current.join(new, cond, "full")
-        in_updates = F.lit(True)
-        for k in keys:
-            in_updates = in_updates & F.col(f"cur.{k}").isNull()
+        inserted = F.col("_stored").isNull()
         cols: list[Column] = []
         for c in self.data_cols:
             if c in keys:
                 cols.append(F.coalesce(F.col(f"cur.{c}"), F.col(f"upd.{c}")).alias(c))
             elif c in update_cols:
-                cols.append(F.coalesce(F.col(f"upd.{c}"), F.col(f"cur.{c}")).alias(c))
+                cols.append(F.when(F.col("_updated"), F.col(f"upd.{c}")).otherwise(F.col(f"cur.{c}")).alias(c))
             else:
                 cols.append(
-                    F.when(in_updates, F.col(f"upd.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
+                    F.when(inserted, F.col(f"upd.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
                 )
         merged = joined.select(*cols)
         self.replace_partition(merged, keys=keys, **values)
@@ -316,7 +297,7 @@ def create_table(
     )
 
 
-def insert_period(df: DataFrame, table: str, period_col: str) -> None:
+def insert_period(df: DataFrame, table: str) -> None:
     """Insert one period's rows into a catalog table made by :func:`create_table`.
 
     Refuses tables without dynamic partition overwrite: a static overwrite would

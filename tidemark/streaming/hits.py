@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import wall_time
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sessions import sessionize
 from tidemark.plans.hits import SPAN_END, parse_hits, site_hits
 from tidemark.session import run_folder
@@ -241,7 +240,7 @@ def user_datelist_stream(events: DataFrame, devices: DataFrame, folder: str) ->
     hits = parse_hits(events).where(
         F.col("user_id").isNotNull() & F.col("device_id").isNotNull()
     )
-    keyed = hits.join(broadcast_if_small(registrations), "device_id")
+    keyed = hits.join(registrations, "device_id")
     sets = keyed.groupBy("user_id", "device_id", "browser_type").agg(F.collect_set("day").alias("days"))
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
-from tidemark.streaming.sinks import merge_into, read_stream, run_available
+from tidemark.streaming.sinks import read_stream, run_available
 
 MEDAL_TALLY_SCHEMA = "medal_id bigint, name string, awards bigint, total_count bigint"
 
@@ -17,8 +17,8 @@ def medal_tally_stream(awards: DataFrame, medals: DataFrame, folder: str) -> str
     """Keep ``<folder>/tally`` (awards and summed counts per medal) current; returns its path.
 
     Award rows stream in and join the static medal lookup (unknown medals drop out);
-    an update-mode aggregation keeps one running total per medal, and each
-    micro-batch replaces the stored rows of the medals it changed.
+    the aggregation keeps one running total per medal, and each micro-batch stores all of
+    them, so a batch replayed after a stop restores the whole table.
     """
     table = f"{folder}/tally"
     lookup = medals.select("medal_id", "name")
@@ -28,9 +28,9 @@ def medal_tally_stream(awards: DataFrame, medals: DataFrame, folder: str) -> str
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_into(batch, table, MEDAL_TALLY_SCHEMA, ["medal_id"])
+        batch.write.mode("overwrite").parquet(table)
 
-    run_available(tally.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/checkpoint")
+    run_available(tally.writeStream.outputMode("complete").foreachBatch(sink), f"{folder}/checkpoint")
     return table
 
 

@@ -19,7 +19,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.session import work_root
 from tidemark.sources.schemas import RAW_SCHEMAS, parse_schema
 from tidemark.sources.tables import rebalance
 
@@ -54,36 +53,25 @@ def merge_into(
     path: str,
     schema: T.StructType | str,
     keys: Sequence[str],
+    partition_by: str,
     null_safe: Sequence[str] = (),
-    partition_by: str | None = None,
 ) -> None:
     """Replace the stored rows whose key occurs in ``batch`` and insert the new keys.
 
-    With ``partition_by``, only the partitions the batch touches are read and
-    rewritten through a dynamic partition overwrite, which may read the partitions it
-    replaces. An unpartitioned table is checkpointed first, since a plain overwrite
-    cannot read the folder it deletes.
+    Only the partitions the batch touches are read and rewritten, through a dynamic
+    partition overwrite, which may read the partitions it replaces. The batch is kept
+    while it is compared, so its stateful work runs once.
     """
-    spark = batch.sparkSession
     schema = parse_schema(schema) if isinstance(schema, str) else schema
-    rows = batch.select(*schema.fieldNames())
-    existing = _existing(spark, path, schema)
-    if existing is None:
-        out = rows
-    else:
-        if partition_by:
-            existing = existing.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
-        kept = existing.join(rows, _key_match(existing, rows, keys, null_safe), "left_anti")
-        out = kept.unionByName(rows)
-        if not partition_by:
-            work_root(spark)
-            out = out.checkpoint(eager=True)
-    if partition_by:
-        out = rebalance(out, partition_by)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
-    writer.parquet(path)
+    rows = batch.select(*schema.fieldNames()).persist()
+    existing = _existing(batch.sparkSession, path, schema)
+    out = rows
+    if existing is not None:
+        existing = existing.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
+        out = existing.join(rows, _key_match(existing, rows, keys, null_safe), "left_anti").unionByName(rows)
+    writer = rebalance(out, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition_by).parquet(path)
+    rows.unpersist()
 
 
 def append_new(
