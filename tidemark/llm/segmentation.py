@@ -52,6 +52,8 @@ class Vocabulary:
         hashes = span_hashes(prefix_sums(spelled.data), spelled.starts, spelled.ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(by_score, np.int32)[order]
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[hashes & np.uint64(0xFFFFF)] = True
         self.log_p = -np.log(order + 10.0)
         self.log_p -= np.log(np.exp(self.log_p).sum())
         self.lengths = np.unique(spelled.ends - spelled.starts)
@@ -76,6 +78,8 @@ class Lattice:
         for size in vocabulary.lengths:
             fits = np.flatnonzero(nodes + size <= stop)
             h = span_hashes(sums, nodes[fits], nodes[fits] + size)
+            likely = vocabulary.likely[h & np.uint64(0xFFFFF)]
+            fits, h = fits[likely], h[likely]
             at = np.minimum(np.searchsorted(vocabulary.hashes, h), len(vocabulary.hashes) - 1)
             known = vocabulary.hashes[at] == h
             fits, at = fits[known], at[known]
@@ -253,7 +257,7 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
-        for batch in slices(batches, 2 << 20):
+        for batch in slices(batches, 3 << 20):
             ids = batch["doc_id"].cast(pa.int64())
             keys = mix(ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) + np.uint64(seed * 0xA0761D6478BD642F % 2**64))
             drawn = list(sample(vocabulary, batch["text"].to_pylist(), keys, samples))
