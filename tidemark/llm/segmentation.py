@@ -92,7 +92,6 @@ class Lattice:
         self.start, self.end, self.piece, log_p = start[order], end[order], piece[order], log_p[order]
         to_end = np.zeros(len(data) + 1, np.int64)
         to_end[ranges(starts, ends - starts)] = np.repeat(ends, ends - starts) - ranges(starts, ends - starts)
-        self.rest = np.zeros(len(data) + 1)
         far = to_end[self.start]
         by_distance = np.argsort(far, kind="stable")
         bounds = np.flatnonzero(np.diff(far[by_distance], prepend=-1))
@@ -257,7 +256,7 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(shared.value)
-        for batch in slices(batches, 3 << 20):
+        for batch in slices(batches, 1 << 20):
             ids = batch["doc_id"].cast(pa.int64())
             keys = mix(ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) + np.uint64(seed * 0xA0761D6478BD642F % 2**64))
             drawn = list(sample(vocabulary, batch["text"].to_pylist(), keys, samples))
