@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.chunks import pieces
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 
 SLOTS = 64
 _PLACE_BITS = 28
 _NEIGHBOURS = 10_000
+# Text of one partition; its words, one row each, are sorted in memory.
+_PARTITION_BYTES = 4 << 20
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
@@ -80,6 +83,7 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     order = next_ids(docs)
+    docs = docs.repartition(pieces(docs, _PARTITION_BYTES), "doc_id")
     wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
     starts = docs.join(wanted, "doc_id").select(F.col("for_id").alias("doc_id"), F.expr("substring(text, 1, half)").alias("start"))
     half = "cast(floor(length(text) / 2) as int)"
