@@ -105,7 +105,7 @@ def _rows(rows: list[dict], schema: pa.Schema) -> pa.Table:
 
 _SEEDS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()), ("often", pa.binary())])
 _REPEATED = pa.schema([("chunk", pa.int32()), ("keys", pa.binary())])
-_STRINGS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("names", pa.binary()), ("ids", pa.binary()), ("sizes", pa.binary()), ("bytes", pa.int64()), ("text", pa.binary())])
+_STRINGS = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary()), ("names", pa.binary()), ("ids", pa.binary()), ("sizes", pa.binary()), ("bytes", pa.int64()), ("text", pa.binary())])
 _EARLIER = pa.schema([("chunk", pa.int32()), ("names", pa.binary()), ("masks", pa.binary())])
 
 
@@ -138,19 +138,32 @@ def _ask_strings(symbols: Symbols, groups: Groups, ids: np.ndarray, chunk: int,
     for b, s in by_bucket(groups.key, count):
         text, sizes = symbols.span_bytes(groups.start[s], groups.start[s] + groups.count[s] + length - 1)
         rows.append(
-            {"bucket": b, "chunk": chunk, "names": groups.whole[s].tobytes(), "ids": least[s].tobytes(), "sizes": sizes.astype(np.int32).tobytes(), "bytes": len(text), "text": pa.compress(text.tobytes(), "zstd", asbytes=True)}
+            {"bucket": b, "chunk": chunk, "keys": pack(groups.key[s]), "names": groups.whole[s].tobytes(), "ids": least[s].tobytes(), "sizes": sizes.astype(np.int32).tobytes(), "bytes": len(text), "text": pa.compress(text.tobytes(), "zstd", asbytes=True)}
         )
     return _rows(rows, _STRINGS)
 
 
 def _earlier(compare: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], table: pa.Table) -> pa.Table:
-    """For each string, a bit for each of its windows that a smaller id than the string's has."""
+    """For each string, a bit for each of its windows that a smaller id than the string's has.
+
+    Strings that several chunks sent are compared once, for their least id, and only with other strings of
+    the same minimiser; most have none, as they are copied whole.
+    """
     join = lambda name, kind: [np.frombuffer(x, kind) for x in table[name].to_pylist()]
-    names, ids, sizes = join("names", np.uint64), join("ids", np.int64), join("sizes", np.int32)
-    text = b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(table["text"].to_pylist(), table["bytes"].to_pylist(), strict=True))
-    owner, place = compare(np.frombuffer(text, np.uint8), np.concatenate(sizes).astype(np.int64), np.concatenate(ids))
-    masks = np.zeros(sum(map(len, ids)), np.uint64)
-    np.bitwise_or.at(masks, owner, np.uint64(1) << place.astype(np.uint64))
+    names, ids, sizes = join("names", np.uint64), np.concatenate(join("ids", np.int64)), np.concatenate(join("sizes", np.int32)).astype(np.int64)
+    keys = np.concatenate([unpack(k) for k in table["keys"].to_pylist()])
+    _, example, which = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+    least = np.full(len(example), _LAST)
+    np.minimum.at(least, which, ids)
+    _, minimiser, strings = np.unique(keys[example], return_inverse=True, return_counts=True)
+    rivals = np.flatnonzero(strings[minimiser] > 1)
+    found = np.zeros(len(example), np.uint64)
+    if len(rivals):
+        text = np.frombuffer(b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(table["text"].to_pylist(), table["bytes"].to_pylist(), strict=True)), np.uint8)
+        own = example[rivals]
+        owner, place = compare(text[ranges((np.cumsum(sizes) - sizes)[own], sizes[own])], sizes[own], least[rivals])
+        np.bitwise_or.at(found, rivals[owner], np.uint64(1) << place.astype(np.uint64))
+    masks = np.where(ids > least[which], ~np.uint64(0), found[which])
     rows, at = [], 0
     for chunk, own in zip(table["chunk"].to_pylist(), names, strict=True):
         mask = masks[at : at + len(own)]
