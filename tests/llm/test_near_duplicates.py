@@ -84,3 +84,17 @@ def test_components_of_paths_and_stars(spark):
     got = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     assert {r.node: r.component for r in got} == {i: 100 for i in range(100, 141)} | {i: 1 for i in range(1, 8)} | {50: 50, 51: 50}
     assert len(got) == 50
+
+
+def test_no_link_of_a_large_group_is_lost(spark):
+    """Far more texts share a long passage, and so a bucket, than are alike; a few of them are."""
+    rng = random.Random(4)
+    word = lambda: f"w{rng.randint(0, 4000)}"
+    passage = [word() for _ in range(150)]
+    docs = [passage + [word() for _ in range(60)] for _ in range(90)]
+    docs += [[word() for _ in range(6)] + own[6:] for own in docs[:40:3]]
+    docs = [(i, " ".join(own)) for i, own in enumerate(docs)]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    want = classes_by_all_pairs(docs, word_weights(df))
+    assert 90 == len(set(want.values()))
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()} == want

@@ -8,7 +8,9 @@ common and hide the likeness. Frequencies live in a table of fixed size, indexed
 Each document draws samples that two documents share with the probability of their weighted
 Jaccard similarity. Bands of samples file likely pairs together. Within a band, documents are
 compared with a few central ones, not all with all, and only pairs whose exact similarity
-reaches the threshold are linked. A second round compares what is still apart.
+reaches the threshold are linked. That joins nearly all groups. Where a band still holds
+documents that are apart, those are paired by their rarest shingles, of which two documents
+as alike as asked must share one, so no link in a band is lost however large it is.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import lay_out, mix, prefix_sums, ranges, span_hashes, word_hashes, words
@@ -143,7 +145,54 @@ def _candidates(members: DataFrame, pivots: int, round_: int) -> DataFrame:
     return pairs.select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b")).distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, least: float = 0.8, pivots: int = 6, rounds: int = 2) -> DataFrame:
+def _shingle_rows(weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, 1 << 20):
+        keys, weight, first, _ = weighted_shingles(batch["text"], weights.value)
+        number = np.diff(first)
+        total = np.add.reduceat(weight.astype(np.float64), first[:-1][number > 0]) if len(keys) else np.empty(0)
+        column = lambda name: pa.array(np.repeat(batch[name].to_numpy(), number))
+        yield pa.RecordBatch.from_arrays(
+            [column("node"), column("component"), pa.array(keys.astype(np.int64)), pa.array(weight.astype(np.float64)), pa.array(np.repeat(total, number[number > 0]))],
+            ["node", "component", "shingle", "weight", "total"],
+        )
+
+
+def _apart(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node``, ``component`` and ``text`` of the members of buckets that hold several components.
+
+    In a bucket of two, the pivots have compared all there is.
+    """
+    split = members.groupBy("band").agg(F.count("node").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    nodes = members.join(split.where("n > 2 and low <> high"), "band", "left_semi").select("node", "component").distinct()
+    return nodes.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+
+
+def _rarest(shingles: DataFrame, least: float) -> DataFrame:
+    """The shingles of each node among which the rarest one shared with a text as alike as ``least`` must be.
+
+    ``rest`` is the weight of a shingle and all more common ones of the node: what a text can have in
+    common with it if this is the first shingle they share.
+    """
+    often = shingles.groupBy("shingle").agg(F.count("node").alias("n"))
+    upto = F.sum("weight").over(Window.partitionBy("node").orderBy("n", "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = shingles.join(often, "shingle").withColumn("rest", F.col("total") - upto + F.col("weight"))
+    return ranked.where((F.col("rest") >= (least - 1e-4) * F.col("total")) & (F.col("n") > 1)).select("shingle", "node", "component", "total", "rest")
+
+
+def _sharing(rarest: DataFrame, least: float) -> DataFrame:
+    """Pairs of nodes in different components that share a shingle of :func:`_rarest` and can be as alike as ``least``.
+
+    All nodes but those of a shingle's largest component look for partners, so a large group of copies isn't paired with itself.
+    """
+    sizes = rarest.groupBy("shingle", "component").agg(F.count("node").alias("n"))
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("component").alias("components"))
+    seekers = rarest.join(largest.where("components > 1"), "shingle").where("component <> largest").select("shingle", F.struct("node", "component", "total", "rest").alias("s"))
+    both = rarest.join(seekers, "shingle").where("component <> s.component")
+    possible = F.least("rest", "s.rest") >= (least / (1 + least) - 1e-4) * (F.col("total") + F.col("s.total"))
+    return both.where(possible).select(F.greatest("node", "s.node").alias("a"), F.least("node", "s.node").alias("b")).distinct()
+
+
+def near_duplicate_classes(docs: DataFrame, least: float = 0.8, pivots: int = 6, rounds: int = 1) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id among the documents linked to it, for every row of ``docs``.
 
     Two texts are linked if the weighted Jaccard similarity of their five-word shingles is ``least``
@@ -170,8 +219,12 @@ def near_duplicate_classes(docs: DataFrame, least: float = 0.8, pivots: int = 6,
     involved = stored(docs.join(crowd.select(F.col("node").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]), "texts")
     members = filed.drop("crowd").join(crowd, "node").withColumn("component", F.col("node"))
     links = None
-    for k in range(rounds):
-        pairs = _candidates(members, pivots, k)
+    for k in range(rounds + 1):
+        if k < rounds:
+            pairs = _candidates(members, pivots, k)
+        else:
+            shingles = _apart(members, involved).mapInArrow(lambda b: _shingle_rows(weights, b), "node bigint, component bigint, shingle bigint, weight double, total double")
+            pairs = stored(_sharing(stored(_rarest(stored(shingles, "shingles"), least), "rarest"), least), "pairs")
         pairs = pairs.join(involved.select(F.col("doc_id").alias("a"), "text"), "a").join(involved.select(F.col("doc_id").alias("b"), F.col("text").alias("other_text")), "b")
         found = stored(pairs.select("a", "b", "text", "other_text").mapInArrow(lambda b: _verified(weights, least, b), "a bigint, b bigint"), f"links-{k}")
         links = found if links is None else links.unionAll(found)
