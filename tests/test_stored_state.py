@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import clock_minutes, wall_time
-from tidemark.plans import actors, datelists, hosts
+from tidemark.plans import actors, datelists, hosts, matches
 from tidemark.sources.readers import read_table
+from tidemark.sources.schemas import RAW_SCHEMAS
 from tidemark.sources.tables import PeriodTable
+from tidemark.streaming.hits import active_days_stream
 from tidemark.streaming.medals import MEDAL_TALLY_SCHEMA, medal_tally_stream
 from tidemark.streaming.sinks import merge_into
 
@@ -80,3 +82,54 @@ def test_tables_are_read_from_csv_where_there_is_no_parquet(spark, sf, tmp_path)
     got = read_table(spark, str(tmp_path), "maps")
     assert got.schema == maps.schema and got.select("mapid").exceptAll(maps.select("mapid")).isEmpty()
     assert got.where(F.col("name").isNull()).isEmpty()
+
+
+def test_jobs_called_again_continue_from_their_state_folder(spark, tiny, tmp_path):
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    state = str(tmp_path / "lists")
+    stored = set(datelists.user_devices_datelist_all_days(spark, tiny, JAN[0], JAN[1], state).inputFiles())
+    resumed = datelists.user_devices_datelist_all_days(spark, tiny, JAN[0], JAN[3], state)
+    assert stored and stored <= set(resumed.inputFiles())
+    assert rows(resumed) == rows(datelists.user_devices_datelist_all_days(spark, tiny, JAN[0], JAN[3]))
+
+    state = str(tmp_path / "hosts")
+    hosts.hosts_cumulated_upsert(spark, tiny, JAN[0], JAN[1], state)
+    resumed = hosts.hosts_cumulated_upsert(spark, tiny, JAN[0], JAN[3], state)
+    assert rows(resumed) == rows(hosts.hosts_cumulated_upsert(spark, tiny, JAN[0], JAN[3]))
+
+    state = str(tmp_path / "actors")
+    stored = set(actors.actors_snapshots_all_years(spark, tiny, 1990, 1991, state).inputFiles())
+    resumed = actors.actors_snapshots_all_years(spark, tiny, 1990, 1992, state)
+    assert stored and stored <= set(resumed.inputFiles())
+    assert rows(resumed) == rows(actors.actors_snapshots_all_years(spark, tiny, 1990, 1992))
+
+
+def test_bucketed_tables_are_kept_until_their_input_changes(spark, tiny, tmp_path):
+    def store():
+        matches.store_bucketed(spark, str(tmp_path), tables=("matches",))
+        return set(spark.table(matches.bucketed_name("matches")).inputFiles())
+
+    rows = read_table(spark, tiny, "matches")
+    rows.write.parquet(str(tmp_path / "matches.parquet"))
+    first = store()
+    assert first and store() == first
+    rows.limit(3).write.mode("append").parquet(str(tmp_path / "matches.parquet"))
+    assert store().isdisjoint(first)
+    assert spark.table(matches.bucketed_name("matches")).count() == rows.count() + 3
+
+
+def test_a_batch_of_one_day_leaves_the_other_days_files_untouched(spark, tmp_path):
+    # Made-up hits: the second batch repeats one key's day and adds another device's.
+    devices = spark.createDataFrame([(1, "Firefox"), (2, None)], "device_id bigint, browser_type string")
+    source, columns = str(tmp_path / "hits"), RAW_SCHEMAS["web_events"]
+    files = []
+    for hits in ([(1, "2023-01-01"), (1, "2023-01-02")], [(1, "2023-01-02"), (2, "2023-01-02")]):
+        events = [("/a", None, 7, device, "h", f"{day} 10:00:00") for device, day in hits]
+        spark.createDataFrame(events, columns).write.mode("append").parquet(source)
+        table = active_days_stream(spark.readStream.schema(columns).parquet(source), devices, str(tmp_path / "state"))
+        files.append({f for f in spark.read.parquet(table).inputFiles() if "day=2023-01-01" in f})
+    assert files[0] and files[0] == files[1]
+    lists = datelists.datelists_as_of(spark.read.parquet(table), JAN[1]).collect()
+    assert {(r.device_id, r.browser_type): r.device_activity_datelist for r in lists} == {(1, "Firefox"): JAN[:2], (2, None): [JAN[1]]}

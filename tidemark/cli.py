@@ -2,6 +2,7 @@
 
     spark-submit tidemark/cli.py dau_wau_mau_by_day /data/raw /data/out/dau
     python -m tidemark --list
+    python -m tidemark stream_sessionize /data/raw /data/out/sessions --state /data/state/sessions
 
 Every public function of the plan and streaming modules taking
 ``(spark, source_dir)`` and returning a DataFrame is a job; its name is the
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("source_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", nargs="?", help="where to write the result as Parquet")
     parser.add_argument("--mode", default="errorifexists", help="save mode for the output")
+    parser.add_argument("--state", help="folder where the job keeps its tables and progress; the next run continues from it")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -53,8 +55,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, source_dir and output are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
+    if args.state and "state" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} keeps no state")
+    options = {"state": args.state} if args.state else {}
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
-    registry[args.job](spark, args.source_dir).write.mode(args.mode).parquet(args.output)
+    registry[args.job](spark, args.source_dir, **options).write.mode(args.mode).parquet(args.output)
     return 0
 
 

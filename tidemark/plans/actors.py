@@ -212,11 +212,14 @@ def actors_cumulate_year(spark: SparkSession, source_dir: str, year: int = LAST_
 
 
 def actors_snapshots_all_years(
-    spark: SparkSession, source_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR
+    spark: SparkSession, source_dir: str, first: int = FIRST_YEAR, last: int = LAST_YEAR, state: str | None = None
 ) -> DataFrame:
-    """Backfill one stored actor snapshot per year, 1970-2021, each from the stored year before."""
+    """Backfill one stored actor snapshot per year, 1970-2021, each from the stored year before.
+
+    With a ``state`` folder, the table stays there and the next call continues at the first year it lacks.
+    """
     folder = run_folder(spark, "actors")
-    table = actors_table(spark, f"{folder}/actors")
+    table = actors_table(spark, f"{state or folder}/actors")
     backfill(table, _staged(spark, source_dir, folder), first, last)
     return table.read()
 
@@ -416,11 +419,14 @@ def advance_history_to(history: PeriodTable, actors: PeriodTable, staged: DataFr
         history_step(history, actors, y)
 
 
-def actors_scd2_incremental(spark: SparkSession, source_dir: str, year: int = LAST_YEAR) -> DataFrame:
-    """Advance the stored type-2 history to one year from the stored history and snapshot."""
+def actors_scd2_incremental(spark: SparkSession, source_dir: str, year: int = LAST_YEAR, state: str | None = None) -> DataFrame:
+    """Advance the stored type-2 history to one year from the stored history and snapshot.
+
+    With a ``state`` folder, both tables stay there and the next call continues from them.
+    """
     folder = run_folder(spark, "actors_history")
-    history = history_table(spark, f"{folder}/history")
-    actors = actors_table(spark, f"{folder}/actors")
+    history = history_table(spark, f"{state or folder}/history")
+    actors = actors_table(spark, f"{state or folder}/actors")
     advance_history_to(history, actors, _staged(spark, source_dir, folder), year)
     return history.read(current_year=year)
 

@@ -173,11 +173,14 @@ def user_devices_datelist_day(spark: SparkSession, source_dir: str, day: dt.date
 
 
 def user_devices_datelist_all_days(
-    spark: SparkSession, source_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END
+    spark: SparkSession, source_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END, state: str | None = None
 ) -> DataFrame:
-    """Backfill one stored date-list partition per day of the span, each from the day before."""
+    """Backfill one stored date-list partition per day of the span, each from the day before.
+
+    With a ``state`` folder, the table stays there and the next call continues at the first day it lacks.
+    """
     folder = run_folder(spark, "user_devices_cumulated")
-    table = datelist_table(spark, f"{folder}/table")
+    table = datelist_table(spark, f"{state or folder}/table")
     backfill(table, _staged(spark, source_dir, folder), first, last)
     return table.read().where(F.col("curr_date").between(F.lit(first), F.lit(last)))
 

@@ -10,7 +10,7 @@ position (instead of appending) makes a rerun of any day a no-op, and an array i
 never shortened. A new month starts new rows and leaves earlier months alone.
 
 Daily counts come from one scan of the hits (a partial aggregate per host and day)
-and are checkpointed, so the sequence of daily steps never rescans the raw events.
+and are stored by day, so a daily step reads that day's counts and nothing else.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import month_start
 from tidemark.plans.hits import HITS_SQL, SPAN_END, SPAN_START, hits_per_host_day, site_hits
-from tidemark.session import run_folder, work_root
+from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import HOSTS_CUMULATED
-from tidemark.sources.tables import PeriodTable
+from tidemark.sources.tables import PeriodTable, rebalance
 
 METRIC = "site_hits"
 ARRAY = "host_activity_datelist"
@@ -37,9 +37,11 @@ def hosts_table(spark: SparkSession, path: str) -> PeriodTable:
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
-    """Hits per (host, day), checkpointed: the only scan of the raw events."""
-    work_root(events.sparkSession)
-    return hits_per_host_day(events).checkpoint(eager=True)
+    """Hits per (host, day), stored by day: the only scan of the raw events."""
+    counts = hits_per_host_day(events)
+    path = run_folder(events.sparkSession, "host_counts")
+    rebalance(counts, "day").write.partitionBy("day").parquet(path)
+    return events.sparkSession.read.schema(counts.schema).parquet(path)
 
 
 def write_day(
@@ -164,10 +166,13 @@ def host_hits_array_day(spark: SparkSession, source_dir: str, day: dt.date = STE
 
 
 def hosts_cumulated_upsert(
-    spark: SparkSession, source_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END
+    spark: SparkSession, source_dir: str, first: dt.date = SPAN_START, last: dt.date = SPAN_END, state: str | None = None
 ) -> DataFrame:
-    """Upsert every day of the span into the stored monthly host arrays, in order."""
-    table = hosts_table(spark, run_folder(spark, "hosts_cumulated"))
+    """Upsert every day of the span into the stored monthly host arrays, in order.
+
+    With a ``state`` folder, the table stays there and the next call continues after its last day.
+    """
+    table = hosts_table(spark, state or run_folder(spark, "hosts_cumulated"))
     upsert_days(table, _counts(spark, source_dir), first, last)
     return table.read()
 

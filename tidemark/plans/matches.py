@@ -28,7 +28,7 @@ from tidemark.functions.expressions import week_start
 from tidemark.operators.joins import broadcast_if_small, join_chain, join_lookup
 from tidemark.session import derived_session, run_folder
 from tidemark.sources.readers import read_table
-from tidemark.sources.tables import sink_bucketed
+from tidemark.sources.tables import file_version, is_built_from, mark_built_from, sink_bucketed
 
 KILLING_SPREE = "Killing Spree"
 
@@ -648,10 +648,17 @@ def store_bucketed(
     buckets: int = BUCKETS,
     tables: tuple[str, ...] = BUCKETED_TABLES,
 ) -> None:
-    """Store match fact tables as catalog tables bucketed on ``match_id``."""
+    """Store match fact tables as catalog tables bucketed on ``match_id``.
+
+    A table that was built from the same files, as they are now, is kept.
+    """
     folder = folder or run_folder(spark, "bucketed")
     for t in tables:
-        sink_bucketed(read_table(spark, source_dir, t), bucketed_name(t), "match_id", buckets, f"{folder}/{t}")
+        source, name = read_table(spark, source_dir, t), bucketed_name(t)
+        version = f"{file_version(source)}/{buckets}"
+        if not is_built_from(spark, name, version):
+            sink_bucketed(source, name, "match_id", buckets, f"{folder}/{t}")
+            mark_built_from(spark, name, version)
 
 
 def bucketed_table_stats(spark: SparkSession, buckets: int = BUCKETS) -> DataFrame:

@@ -248,6 +248,33 @@ def input_bytes(df: DataFrame) -> int:
     return int(sizes.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
 
 
+def file_version(df: DataFrame) -> str:
+    """A hash of the paths, sizes and times of the files ``df`` reads, which changes whenever they do."""
+    files = df.inputFiles()
+    if not files:
+        return "0"
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(df.sparkSession.read.format("binaryFile").load(files).agg(F.sum(one)).first()[0])
+
+
+def is_built_from(spark: SparkSession, name: str, version: str) -> bool:
+    """Whether catalog table ``name`` is there and was marked with ``version`` by :func:`mark_built_from`."""
+    if not spark.catalog.tableExists(name):
+        return False
+    described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if f"built_from={version}" not in (described.get("Table Properties") or "").strip("[]").split(","):
+        return False
+    try:
+        spark.read.schema(spark.table(name).schema).parquet(described["Location"])
+    except AnalysisException:
+        return False
+    return True
+
+
+def mark_built_from(spark: SparkSession, name: str, version: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('built_from' = '{version}')")
+
+
 def sink_bucketed(
     df: DataFrame,
     name: str,

@@ -3,7 +3,8 @@ per-key activity date lists and watermarked hourly counts.
 
 Each job reads ``web_events`` as a stream with its declared schema, keeps its
 progress in a checkpoint and writes through an idempotent sink, so a stopped job
-restarts from its checkpoint with no row lost or counted twice. Except for the
+restarts from its checkpoint with no row lost or counted twice: call it again with the
+same ``state`` folder, where it keeps its checkpoint and tables. Except for the
 watermarked hourly counts, no job drops late rows: a hit arriving days after its
 time still updates its own day, session or list.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import wall_time
 from tidemark.operators.sessions import sessionize
+from tidemark.plans.datelists import KEY, datelists_as_of
 from tidemark.plans.hits import SPAN_END, parse_hits, site_hits
 from tidemark.session import run_folder
 from tidemark.sources.schemas import parse_schema
@@ -50,10 +52,10 @@ def host_daily_hits_stream(events: DataFrame, folder: str) -> str:
     return table
 
 
-def stream_host_daily_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_host_daily_hits(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
     """Hits per host and day kept current by a stream."""
     events = read_stream(spark, source_dir, "web_events")
-    table = host_daily_hits_stream(events, run_folder(spark, "stream_host_daily_hits"))
+    table = host_daily_hits_stream(events, state or run_folder(spark, "stream_host_daily_hits"))
     return spark.read.schema(HOST_DAY_SCHEMA).parquet(table).select("host", "day", "hits")
 
 
@@ -86,10 +88,10 @@ def dedup_ingest_stream(events: DataFrame, folder: str) -> str:
     return table
 
 
-def stream_dedup_web_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dedup_web_events(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
     """Distinct parsed hits appended by a stream, with a quarantine."""
     events = read_stream(spark, source_dir, "web_events")
-    table = dedup_ingest_stream(events, run_folder(spark, "stream_dedup_web_events"))
+    table = dedup_ingest_stream(events, state or run_folder(spark, "stream_dedup_web_events"))
     return spark.read.schema(CLEAN_SCHEMA).parquet(table).select(
         "user_id", "device_id", "host", "url", "referrer", "event_ts", "event_date"
     )
@@ -210,69 +212,46 @@ def _replace_sessions(
     )
 
 
-def stream_sessionize(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_sessionize(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
     """User sessions kept current by a stream, late hits included."""
     events = read_stream(spark, source_dir, "web_events")
-    table = sessionize_stream(events, run_folder(spark, "stream_sessionize"))
+    table = sessionize_stream(events, state or run_folder(spark, "stream_sessionize"))
     return spark.read.schema(SESSION_SCHEMA).parquet(table).select(
         "user_id", "session_start", "session_end", "hits", "distinct_hosts"
     )
 
 
-DATELIST_SCHEMA = "user_id bigint, device_id bigint, browser_type string, days array<date>, user_bucket int"
+ACTIVE_DAY_SCHEMA = "user_id bigint, device_id bigint, browser_type string, day date"
 
 
-def user_datelist_stream(events: DataFrame, devices: DataFrame, folder: str) -> str:
-    """Maintain each (user, device, browser) key's set of active days in ``<folder>/lists``.
+def active_days_stream(events: DataFrame, devices: DataFrame, folder: str) -> str:
+    """Append each (user, device, browser) key's new active days to ``<folder>/days``, by day.
 
-    Hits are matched to the static device registrations; an update-mode aggregation
-    keeps each key's day set (bounded by the number of days) and each micro-batch
-    replaces the stored sets of the keys it changed (NULL browser equal to NULL),
-    rewriting only the user buckets those keys fall in.
+    Hits are matched to the static device registrations. The stream keeps no state: a batch is compared
+    with the stored rows of its own days only, and lists of days are built when they are read.
     """
-    table = f"{folder}/lists"
-    registrations = (
-        devices
-        .where(F.col("device_id").isNotNull())
-        .select("device_id", "browser_type")
-        .distinct()
-    )
-    hits = parse_hits(events).where(
-        F.col("user_id").isNotNull() & F.col("device_id").isNotNull()
-    )
-    keyed = hits.join(registrations, "device_id")
-    sets = keyed.groupBy("user_id", "device_id", "browser_type").agg(F.collect_set("day").alias("days"))
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+    table = f"{folder}/days"
+    registrations = devices.where(F.col("device_id").isNotNull()).select("device_id", "browser_type").distinct()
+    hits = parse_hits(events).where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
+    active = hits.join(registrations, "device_id").select(*KEY, "day")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_into(
-            batch.withColumn("user_bucket", bucket),
-            table,
-            DATELIST_SCHEMA,
-            ["user_id", "device_id", "browser_type"],
-            null_safe=["browser_type"],
-            partition_by="user_bucket",
-        )
+        days = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_new(days, table, ACTIVE_DAY_SCHEMA, [*KEY, "day"], partition_by="day")
+        finally:
+            days.unpersist()
 
-    run_available(sets.writeStream.outputMode("update").foreachBatch(sink), f"{folder}/checkpoint")
+    run_available(active.writeStream.foreachBatch(sink), f"{folder}/checkpoint")
     return table
 
 
-def lists_as_of(lists: DataFrame, day: dt.date) -> DataFrame:
-    """The stored day sets as date lists of ``day``: dates up to it, ascending."""
-    upto = F.array_sort(F.filter("days", lambda d: d <= F.lit(day)))
-    return (
-        lists.select("user_id", "device_id", "browser_type", F.lit(day).alias("curr_date"), upto.alias("device_activity_datelist"))
-        .where(F.size("device_activity_datelist") > 0)
-    )
-
-
-def stream_user_datelist(spark: SparkSession, source_dir: str, day: dt.date = SPAN_END) -> DataFrame:
+def stream_user_datelist(spark: SparkSession, source_dir: str, day: dt.date = SPAN_END, state: str | None = None) -> DataFrame:
     """Per-key active date lists kept current by a stream."""
     events = read_stream(spark, source_dir, "web_events")
     devices = read_table(spark, source_dir, "devices")
-    table = user_datelist_stream(events, devices, run_folder(spark, "stream_user_datelist"))
-    return lists_as_of(spark.read.schema(DATELIST_SCHEMA).parquet(table), day)
+    table = active_days_stream(events, devices, state or run_folder(spark, "stream_user_datelist"))
+    return datelists_as_of(spark.read.schema(ACTIVE_DAY_SCHEMA).parquet(table), day)
 
 
 def hourly_hits_stream(events: DataFrame, folder: str, lateness: str = "2 hours") -> str:
@@ -302,8 +281,8 @@ def hourly_hits_stream(events: DataFrame, folder: str, lateness: str = "2 hours"
     return table
 
 
-def stream_host_hits_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_host_hits_watermarked(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
     """Hits per host and hour, each hour written once a two-hour watermark passes."""
     events = read_stream(spark, source_dir, "web_events")
-    table = hourly_hits_stream(events, run_folder(spark, "stream_host_hits_watermarked"))
+    table = hourly_hits_stream(events, state or run_folder(spark, "stream_host_hits_watermarked"))
     return spark.read.schema("host string, hour_start timestamp_ntz, hour_end timestamp_ntz, hits bigint").parquet(table)

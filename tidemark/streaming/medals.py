@@ -34,11 +34,11 @@ def medal_tally_stream(awards: DataFrame, medals: DataFrame, folder: str) -> str
     return table
 
 
-def stream_medal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Award rows and summed counts per medal kept current by a stream."""
+def stream_medal_counts(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
+    """Award rows and summed counts per medal kept current by a stream, which continues from its ``state`` folder."""
     awards = read_stream(spark, source_dir, "medals_matches_players")
     medals = read_table(spark, source_dir, "medals")
-    table = medal_tally_stream(awards, medals, run_folder(spark, "stream_medal_counts"))
+    table = medal_tally_stream(awards, medals, state or run_folder(spark, "stream_medal_counts"))
     return spark.read.schema(MEDAL_TALLY_SCHEMA).parquet(table)
 
 

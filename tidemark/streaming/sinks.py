@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 from tidemark.sources.schemas import RAW_SCHEMAS, parse_schema
 from tidemark.sources.tables import rebalance
 
+# Files of one micro-batch, so that a backlog is worked off in steps.
+BATCH_BYTES = 100 << 30
+
 
 def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Stream table ``name`` stored as ``<source_dir>/<name>.parquet`` with its declared schema.
@@ -30,7 +33,7 @@ def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     way progress lives in the query's checkpoint and each file is read once.
     """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     files = spark.read.schema(RAW_SCHEMAS[name]).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
@@ -54,7 +57,6 @@ def merge_into(
     schema: T.StructType | str,
     keys: Sequence[str],
     partition_by: str,
-    null_safe: Sequence[str] = (),
 ) -> None:
     """Replace the stored rows whose key occurs in ``batch`` and insert the new keys.
 
@@ -68,7 +70,7 @@ def merge_into(
     out = rows
     if existing is not None:
         existing = existing.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
-        out = existing.join(rows, _key_match(existing, rows, keys, null_safe), "left_anti").unionByName(rows)
+        out = existing.join(rows, _key_match(existing, rows, keys, ()), "left_anti").unionByName(rows)
     writer = rebalance(out, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition_by).parquet(path)
     rows.unpersist()
