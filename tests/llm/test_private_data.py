@@ -67,6 +67,18 @@ def test_terms_seen_only_beside_a_value_are_found(spark):
     assert clean[60] == "please write to [TERM] at [EMAIL] today" and clean[0] == texts[0]
 
 
+def test_telling_terms_are_marked_in_every_document(spark):
+    # Invented people and addresses.
+    one, other = "common words here and more of the same " * 5, "of the more common same and here words " * 5
+    texts = [f"{one} {other} number {i}" for i in range(60)]
+    texts += [f"Zorblatt came. {one} write to zed@mail.example today, Xu. {one} So said Zorblatt", f"Xu and Zorblatt: {other} the office has zed@mail.example for letters", "Nobody but ZORBLATT was here with Xu"]
+    copy = " ".join(f"odd{k}" for k in range(80))
+    texts += [f"{copy} me@mail.example {copy}", f"{copy} new me@mail.example {copy}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    told = {r.doc_id: [r.text[s.start : s.end] for s in r.spans if s.kind == "term"] for r in find_private_data(df).collect()}
+    assert {d: t for d, t in told.items() if t} == {60: ["Zorblatt", "Xu", "Zorblatt"], 61: ["Xu", "Zorblatt"], 62: ["ZORBLATT", "Xu"]}
+
+
 def test_job_digests(spark, tiny):
     texts = {r.doc_id: r.text for r in read_table(spark, tiny, "documents").select("doc_id", "text").collect()}
     rows = document_private_data(spark, tiny).collect()

@@ -1,15 +1,17 @@
-"""Find and sanitise personal data, with the words around it that would give it away.
+"""Find and sanitise personal data, with the words that would give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Corpus statistics then
-find telling terms: a word near a protected value discloses it if their pointwise mutual
-information comes close to all the information in the value itself. Words that turn up
-everywhere say nothing; a name that is only ever seen beside one address says who it is. A term
-needs two different contexts, so copies of one text are no evidence. Everything is DataFrame
-expressions.
+find telling terms: a word in the same texts as a protected value discloses it if their
+pointwise mutual information comes close to all the information in the value itself. Words that
+turn up everywhere say nothing; a name that is hardly seen without one address says who it is,
+also in texts without the address. A term needs two different contexts, so copies of one text
+are no evidence. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ PATTERNS = {
 }
 TERM = "term"
 _OPEN, _MATCH = "\x01", "\x03"
-_REACH = 60
+_SKETCHES, _ROWS = 8, 4
 _SPAN = "struct<start:int,kind_no:int,end:int,kind:string,value:string>"
-_WORD_BREAK = r"[^\p{L}\p{N}]+"
+_WORD, _WORD_BREAK = r"[\p{L}\p{M}\p{N}]++", r"[^\p{L}\p{M}\p{N}]+"
 
 
 def _luhn(digits: Column) -> Column:
@@ -68,55 +70,91 @@ def pattern_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(_matches(text, n, kind) for n, kind in enumerate(PATTERNS))))
 
 
-def _nearby_terms(found: DataFrame) -> DataFrame:
-    """Each word near a protected value with its place, the value and a hash of the words around it."""
-    spans = found.select("doc_id", "text_hash", "text", F.explode("base").alias("s"))
-    low = F.greatest(F.col("s.start") - _REACH, F.lit(0))
-    sides = F.explode(F.array(
-        F.struct(low.alias("at"), F.expr(f"substring(text, greatest(s.start - {_REACH}, 0) + 1, least(s.start, {_REACH}))").alias("side")),
-        F.struct(F.col("s.end").alias("at"), F.expr(f"substring(text, s.end + 1, {_REACH})").alias("side")),
-    ))
-    context = F.xxhash64(F.expr(f"substring(text, greatest(s.start - {_REACH}, 0) + 1, least(s.start, {_REACH}))"), F.expr(f"substring(text, s.end + 1, {_REACH})"))
-    near = spans.select("doc_id", "text_hash", F.xxhash64("s.kind", "s.value").alias("value"), context.alias("context"), sides.alias("side")).select("doc_id", "text_hash", "value", "context", "side.*")
-    marked = F.split(F.regexp_replace(F.translate("side", _OPEN, "\x02"), r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{3,}+", f"{_OPEN}$0{_OPEN}"), _OPEN)
-    pieces = near.withColumn("pieces", marked).select("*", F.posexplode("pieces").alias("i", "term")).where("i % 2 = 1")
-    start = F.col("at") + F.length(F.array_join(F.slice("pieces", 1, F.col("i")), ""))
-    placed = pieces.select("doc_id", "text_hash", "value", "context", start.alias("start"), (start + F.length("term")).alias("end"), F.xxhash64(F.lower("term")).alias("term"))
-    return placed
-
-
-def telling_terms(docs: DataFrame, near: DataFrame, threshold: float) -> DataFrame:
-    """``term`` and ``value`` pairs whose mutual information is at least ``threshold`` of the value's own."""
-    contexts = near.select("value", "context").distinct().groupBy("value").agg(F.count("context").alias("of_value"))
-    joint = near.select("value", "context", "term").distinct().groupBy("value", "term").agg(F.count("context").alias("both")).where("both > 1")
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), _WORD_BREAK), lambda w: F.xxhash64(w)))
-    of_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("term").alias("of_term"))
+def _words(text: Column) -> Column:
+    """The hashes of the distinct words of ``text``, case aside."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, _WORD_BREAK), lambda w: w != ""), lambda w: F.xxhash64(F.lower(w))))
+
+
+def _sketches(text: Column) -> Column:
+    """MinHash sketches of the word triples of ``text``: copies with a few edits share one almost surely, other texts hardly ever."""
+    words = F.filter(F.split(F.lower(text), _WORD_BREAK), lambda w: w != "")
+    triples = F.transform(F.array(words), lambda ws: F.transform(ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1), F.get(ws, i + 2))))
+    least = lambda t, k: F.array_min(F.transform(t, lambda x: F.xxhash64(x, k)))
+    return F.flatten(F.transform(triples, lambda t: F.transform(F.sequence(F.lit(1), F.lit(_SKETCHES)), lambda n: F.xxhash64(n, *(least(t, n * _ROWS + k) for k in range(_ROWS))))))
+
+
+def _replaced(spans: str, put: Callable[[Column], Column]) -> Column:
+    """``text`` with each of its ``spans`` replaced by what ``put`` makes of it; a span that starts inside another is dropped."""
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def step(state: Column, s: Column) -> Column:
+        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        out = F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], before, put(s)))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
+
+    return F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.lit(1 << 30))))
+
+
+def telling_terms(docs: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Each ``term`` whose mutual information with a value of ``found`` is at least ``threshold`` of the value's own.
+
+    Terms are looked for in the whole of the texts that hold the value. Copies of one text, also
+    edited ones, count once.
+    """
     total = float(max(2, docs.count()))
-    scored = joint.join(contexts, "value").join(of_term, "term")
-    information = F.log(F.col("both") * total / (F.col("of_term") * F.col("of_value")))
-    return scored.where(information >= threshold * F.log(F.lit(total) / F.col("of_value"))).select("term", "value")
+    held = found.select("text_hash", F.explode("base").alias("s")).select("text_hash", F.xxhash64("s.kind", "s.value").alias("value")).distinct()
+    held = held.join(held.groupBy("value").agg(F.count("text_hash").alias("texts")).where("texts > 1").select("value"), "value")
+    texts = found.dropDuplicates(["text_hash"]).join(held.select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", _replaced("base", lambda s: F.lit(" ")).alias("text"))
+    held = held.join(texts.select("text_hash", F.explode(_sketches(F.col("text"))).alias("sketch")), "text_hash")
+    held = held.join(held.groupBy("value", "sketch").agg(F.min("text_hash").alias("first")), ["value", "sketch"]).groupBy("text_hash", "value").agg(F.min("first").alias("context"))
+    held = held.join(held.groupBy("value").agg(F.count_distinct("context").alias("of_value")).where("of_value > 1"), "value")
+    of_term = docs.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("term").alias("of_term")).where("of_term > 1")
+    terms = texts.select("text_hash", F.explode(_words(F.col("text"))).alias("term")).join(of_term, "term")
+    information = lambda both: F.log(both * total / (F.col("of_term") * F.col("of_value")))
+    enough = threshold * F.log(F.lit(total) / F.col("of_value"))
+    # A term can't be met with a value more often than the value itself: most common words end here.
+    joint = held.join(terms, "text_hash").where(information(F.col("of_value")) >= enough)
+    scored = joint.groupBy("value", "term", "of_value", "of_term").agg(F.count_distinct("context").alias("both"))
+    return scored.where((F.col("both") > 1) & (information(F.col("both")) >= enough)).select("term").distinct()
+
+
+def _term_spans() -> Column:
+    """The places in ``text`` of the words whose hashes are in ``terms``, outside the spans of ``base``."""
+    parts = F.split(F.regexp_replace(F.translate("text", _OPEN, "\x02"), _WORD, f"{_OPEN}$0{_OPEN}"), _OPEN)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
+
+    def step(state: Column, part: Column) -> Column:
+        end = state["at"] + F.length(part)
+        span = F.struct(state["at"].alias("start"), F.lit(len(PATTERNS)).alias("kind_no"), end.alias("end"), F.lit(TERM).alias("kind"), F.lit(None).cast("string").alias("value"))
+        hit = F.array_contains("terms", F.xxhash64(F.lower(part)))
+        return F.struct(end.alias("at"), F.when(hit, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
+
+    places = F.aggregate(parts, start, step, lambda state: state["found"])
+    return F.filter(places, lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
 
 
 def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, ``text``, ``base`` and ``spans`` for every row of ``docs``; the other columns follow.
 
-    ``base`` are the patterns' spans, ``spans`` those and the telling terms near them: structs with
+    ``base`` are the patterns' spans, ``spans`` those and every place of a telling term: structs with
     ``start``, ``end`` (exclusive, in characters), ``kind`` and, for patterns, ``value``. ``threshold`` is
     the share of a value's information at which a term discloses it. A null text is empty and has none;
     repeated rows each have the same spans.
     """
-    spark, rest = docs.sparkSession, [c for c in docs.columns if c not in ("doc_id", "text", "base", "spans", "text_hash")]
+    spark, rest = docs.sparkSession, [c for c in docs.columns if c not in ("doc_id", "text", "base", "spans", "terms", "text_hash")]
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     path = run_folder(spark, "private-data")
-    keyed.withColumn("base", pattern_spans(F.col("text"))).where("size(base) > 0").dropDuplicates(["doc_id", "text_hash"]).write.parquet(path)
-    found = spark.read.parquet(path)
-    near = _nearby_terms(found)
-    term = F.struct(F.col("start").cast("int").alias("start"), F.lit(len(PATTERNS)).alias("kind_no"), F.col("end").cast("int").alias("end"), F.lit(TERM).alias("kind"), F.lit(None).cast("string").alias("value"))
-    terms = near.join(telling_terms(docs, near, threshold), ["term", "value"]).groupBy("doc_id", "text_hash").agg(F.collect_set(term).alias("terms"))
+    keyed.withColumn("base", pattern_spans(F.col("text"))).where("size(base) > 0").dropDuplicates(["doc_id", "text_hash"]).write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
+    telling_terms(docs, found, threshold).write.parquet(f"{path}/terms")
+    telling = spark.read.parquet(f"{path}/terms")
+    held = keyed.select("doc_id", "text_hash", F.explode(_words(F.col("text"))).alias("term")).join(telling, "term")
+    terms = held.groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
     none = F.array().cast(f"array<{_SPAN}>")
-    spans = found.drop("text").join(terms, ["doc_id", "text_hash"], "left").select("doc_id", "text_hash", "base", F.sort_array(F.concat("base", F.coalesce("terms", none))).alias("spans"))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), *rest)
-    return rows.join(spans, ["doc_id", "text_hash"], "left").select("doc_id", "text", F.coalesce("base", none).alias("base"), F.coalesce("spans", none).alias("spans"), *rest)
+    rows = rows.join(found.drop("text"), ["doc_id", "text_hash"], "left").join(terms, ["doc_id", "text_hash"], "left").withColumn("base", F.coalesce("base", none))
+    spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", _term_spans())))
+    return rows.select("doc_id", "text", "base", spans.alias("spans"), *rest)
 
 
 def _listed(spans: str) -> Column:
@@ -132,14 +170,6 @@ def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sanitised(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with every span that :func:`find_private_data` finds replaced by its kind in brackets."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        inside = s["start"] < state["at"]
-        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        out = F.when(inside, state["out"]).otherwise(F.concat(state["out"], before, F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
-
-    clean = F.aggregate("spans", start, step, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.lit(1 << 30))))
+    clean = _replaced("spans", lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
     found = find_private_data(docs, threshold)
     return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).select(docs.columns)
