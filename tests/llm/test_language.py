@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidemark.llm.language import ByteTagger, document_languages, identify, in_known_language
 from tidemark.sources.readers import read_table
@@ -60,3 +61,14 @@ def test_filter_keeps_readable_documents_and_columns(spark, tiny):
     kept = in_known_language(docs)
     assert kept.columns == docs.columns
     assert kept.count() > 0.9 * docs.count()
+
+
+def test_filter_drops_only_texts_without_letters(spark):
+    parts = ["the cat and the dog ", "der hund und die katze ", "le chien et le chat "]
+    rows = [(i, parts[i % 3] * 5, ("en", "de", "fr")[i % 3]) for i in range(30)]
+    odd = [(100, "".join(p * 5 for p in parts), "en"), (101, None, "en"), (102, "12 !?", "en"), (103, parts[1] * 9, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
+    kept = {r.doc_id: r.lang for r in in_known_language(docs).collect()}
+    assert kept == {r[0]: r[2] for r in rows} | {100: "en", 103: "de"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert in_known_language(unlabelled).count() == 32

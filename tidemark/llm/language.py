@@ -161,6 +161,15 @@ def labelled_sample(labelled: DataFrame, per_language: int) -> tuple[list[str],
     return names, [r["text"].encode() for r in rows], np.array([names.index(r["lang"]) for r in rows])
 
 
+def fitted(labelled: DataFrame, per_language: int = 400, steps: int = 200) -> tuple[list[str], ByteTagger]:
+    """The languages of ``labelled`` and a network that tells them apart."""
+    names, texts, labels = labelled_sample(labelled, per_language)
+    model = ByteTagger(max(1, len(names)))
+    if len(names) > 1:
+        model.fit(texts, labels, steps)
+    return names, model
+
+
 def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 400, steps: int = 200) -> DataFrame:
     """The language of every document of ``docs``, learnt from ``labelled``.
 
@@ -169,10 +178,7 @@ def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 400, step
     with score 0, as is every text when nothing is labelled. Repeated rows are labelled alike;
     columns other than ``doc_id``, ``text`` and, in ``labelled``, ``lang`` are ignored.
     """
-    names, texts, labels = labelled_sample(labelled, per_language)
-    model = ByteTagger(max(1, len(names)))
-    if len(names) > 1:
-        model.fit(texts, labels, steps)
+    names, model = fitted(labelled, per_language, steps)
     shared = docs.sparkSession.sparkContext.broadcast((model, names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,8 +211,28 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without those whose language can't be told; learns from the labels of ``docs`` itself."""
-    found = identify(docs, docs.where(~held_out()))
-    rejected = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` without texts that are null or have no letter, which are in no language.
+
+    A text in several languages, or one the network is unsure of, is kept. Where ``lang`` is missing it becomes
+    the predicted language, learnt from the labels of ``docs`` itself; without any label it stays missing.
+    """
+    names, model = fitted(docs)
+    readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not names:
+        return readable
+    shared = docs.sparkSession.sparkContext.broadcast((model, names))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tagger, languages = shared.value
+        for batch in batches:
+            at = batch.schema.get_field_index("lang")
+            missing = np.flatnonzero(batch["lang"].is_null().to_numpy(zero_copy_only=False))
+            if len(missing):
+                lang = batch["lang"].to_pylist()
+                for row, best in zip(missing, tagger.pooled(batch["text"].take(pa.array(missing))).argmax(1), strict=True):
+                    lang[row] = languages[best]
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(lang, batch["lang"].type))
+            yield batch
+
+    return readable.mapInArrow(fill, docs.schema)
