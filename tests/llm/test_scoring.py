@@ -8,10 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.scoring import PairCounts, document_scores, filter_part, score_texts
+from tidemark.llm.chunks import pack
+from tidemark.llm.scoring import PairCounts, _answer, document_scores, filter_part, score_texts
 from tidemark.sources.readers import read_table
 
 
@@ -48,6 +50,14 @@ def test_filter_reads_back_quantised_counts_within_its_bound():
     assert len(filter_part(keys, counts, 5000)) <= 5000
 
 
+def test_every_pair_is_kept_however_many_there_are():
+    keys = np.unique(np.random.default_rng(2).integers(2**63, 2**64, 300_000, dtype=np.uint64))
+    ones = np.ones(len(keys), np.uint32)
+    asked = pa.table({"bucket": pa.array([1], pa.int32()), "chunk": pa.array([0], pa.int32()), "keys": [pack(keys)], "counts": [ones.tobytes()]})
+    levels = np.frombuffer(_answer(1, asked)["counts"][0].as_py(), np.uint8)
+    assert len(levels) == len(keys) and (levels >= 1).all()
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a b A"), (3, "a b A"), (4, " \n a "), (5, "word " * 30_000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "0 as score", "1 as chunk", "2 as training")

@@ -2,10 +2,9 @@
 
 Counts of word pairs are quantised to powers of two; a pair of level *q* enters a Bloom
 filter *q* times, numbered 1 to *q*. Probing 1, 2, ... until a miss reads the level back, and
-with it a lower bound of the count. The filter has a fixed greatest size: a hash bucket that
-can't hold all its pairs raises the least count it keeps. It is broadcast; the exact counts
-of single words, which have no such bound, come to each chunk of documents by a shuffle of the
-chunk's distinct words.
+with it a lower bound of the count. The filter has one part for each hash bucket. There are more
+buckets the larger the corpus is, so a part stays small and still keeps every pair. Levels of pairs
+and exact counts of single words come to each chunk of documents by a shuffle of what is distinct in it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from tidemark.llm.arrays import lay_out, mix, word_hashes, words
 from tidemark.llm.chunks import by_bucket, counted, exchange, in_chunks, pack, pieces, slices, unpack
 from tidemark.sources.readers import read_table
 
-FILTER_BYTES = 64 << 20
 PAIR_WEIGHT = 0.2
 _END, _START = np.uint64(0x51ED270B9F3C1A77), np.uint64(0x2545F4914F6CDD1D)
 _PROBES = 4
@@ -57,11 +54,11 @@ def _places(keys: np.ndarray, level: int, probe: int, bits: np.ndarray | np.uint
     return place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
 
 
-def filter_part(keys: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-    """The Bloom filter of one range of keys, at most ``most_bytes`` long."""
+def filter_part(keys: np.ndarray, counts: np.ndarray, most_bytes: int | None = None) -> np.ndarray:
+    """The Bloom filter of one range of keys; ``most_bytes``, if given, bounds it at the cost of the rarest."""
     levels = np.frexp(counts.astype(np.float64))[1]
     least = 1
-    while levels[levels >= least].sum() * _BITS_PER_ENTRY > most_bytes * 8:
+    while most_bytes is not None and levels[levels >= least].sum() * _BITS_PER_ENTRY > most_bytes * 8:
         least += 1
     keys, levels = keys[levels >= least], levels[levels >= least]
     part = np.zeros(max(1, int(levels.sum()) * _BITS_PER_ENTRY // 8), np.uint8)
@@ -98,16 +95,15 @@ class PairCounts:
 
 
 def _training_counts(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words (kind 0) and word pairs (kind 1) of the training texts, by hash bucket."""
+    """Counts of the words of the training texts, by hash bucket."""
     for batch in slices(batches):
-        codes, first = tokens(batch["text"])
-        for kind, keys in enumerate((codes, pairs(codes, first))):
-            keys, counts = counted(keys)
-            rows = [(b, pack(keys[s]), counts[s].astype(np.uint32).tobytes()) for b, s in by_bucket(keys, count)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), pa.array([kind] * len(rows), pa.int32()), pa.array([r[1] for r in rows], pa.binary()), pa.array([r[2] for r in rows], pa.binary())],
-                ["bucket", "kind", "keys", "counts"],
-            )
+        yield from _dealt(*counted(tokens(batch["text"])[0]), count).to_batches()
+
+
+def _dealt(keys: np.ndarray, counts: np.ndarray, count: int, first: int = 0) -> pa.Table:
+    """Sorted keys with their counts, one row for each of ``count`` buckets that has any; buckets are numbered from ``first``."""
+    rows = [(first + b, pack(keys[s]), counts[s].astype(np.uint32).tobytes()) for b, s in by_bucket(keys, count)]
+    return pa.table({"bucket": pa.array([r[0] for r in rows], pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())})
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -116,57 +112,51 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return counted(np.concatenate(keys), np.concatenate(counts).astype(np.int64)) if keys else (np.empty(0, np.uint64), np.empty(0, np.int64))
 
 
-def _bucket_model(most_bytes: int, table: pa.Table) -> pa.Table:
-    kinds = table["kind"].to_numpy()
-    single = _merged(table.filter(pa.array(kinds == 0)))[1]
-    part = filter_part(*_merged(table.filter(pa.array(kinds == 1))), most_bytes)
-    return pa.table({"bucket": table["bucket"][:1], "types": pa.array([len(single)], pa.int64()), "tokens": pa.array([int(single.sum())], pa.int64()), "part": pa.array([part.tobytes()], pa.binary())})
-
+def _bucket_size(table: pa.Table) -> pa.Table:
+    counts = _merged(table)[1]
+    return pa.table({"types": pa.array([len(counts)], pa.int64()), "tokens": pa.array([int(counts.sum())], pa.int64())})
 
-def fit_model(training: DataFrame, count: int, filter_bytes: int) -> tuple[int, int, PairCounts]:
-    """Tokens and distinct tokens of the training texts, and the filter of their word pairs.
 
-    The filter is at most ``filter_bytes`` long however large the corpus is.
-    """
-    count = min(count, filter_bytes >> 10)
-    model = (
-        training.select("text")
-        .mapInArrow(lambda batches: _training_counts(count, batches), "bucket int, kind int, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda table: _bucket_model(filter_bytes // count, table), "bucket int, types bigint, tokens bigint, part binary")
-        .collect()
-    )
-    parts = [np.zeros(1, np.uint8)] * count
-    for row in model:
-        parts[row.bucket] = np.frombuffer(row.part, np.uint8)
-    return sum(r.tokens for r in model), sum(r.types for r in model), PairCounts(parts)
+def training_size(training: DataFrame, count: int) -> tuple[int, int]:
+    """Tokens and distinct tokens of the training texts."""
+    dealt = training.select("text").mapInArrow(lambda batches: _training_counts(count, batches), "bucket int, keys binary, counts binary")
+    total = dealt.groupBy("bucket").applyInArrow(_bucket_size, "types bigint, tokens bigint").agg(F.sum("tokens"), F.sum("types")).first()
+    return total[0] or 0, total[1] or 0
 
 
-def _ask_words(count: int, chunk: pa.Table) -> pa.Table:
+def _ask(count: int, chunk: pa.Table) -> pa.Table:
+    """The chunk's distinct words, then its word pairs in buckets from ``count`` on, with their counts in training texts."""
     codes, first = tokens(chunk["text"])
-    trained = np.repeat(chunk["training"].to_numpy(), np.diff(np.append(first, len(codes))))
-    keys, counts = counted(codes, trained.astype(np.uint32))
-    rows = [(b, pack(keys[s]), counts[s].astype(np.uint32).tobytes()) for b, s in by_bucket(keys, count)]
-    return pa.table(
-        {"bucket": pa.array([r[0] for r in rows], pa.int32()), "chunk": pa.array([chunk["chunk"][0].as_py()] * len(rows), pa.int32()), "keys": pa.array([r[1] for r in rows], pa.binary()), "counts": pa.array([r[2] for r in rows], pa.binary())}
-    )
+    trained = np.repeat(chunk["training"].to_numpy(), np.diff(np.append(first, len(codes)))).astype(np.uint32)
+    asked = pa.concat_tables([_dealt(*counted(codes, trained), count), _dealt(*counted(pairs(codes, first), trained), count, count)])
+    return asked.add_column(1, "chunk", pa.array([chunk["chunk"][0].as_py()] * len(asked), pa.int32()))
 
 
-def _sum_words(table: pa.Table) -> pa.Table:
+def _answer(count: int, table: pa.Table) -> pa.Table:
+    """Exact counts of words; levels of word pairs, read from the filter of their bucket."""
     keys, counts = _merged(table)
-    answers = [counts[np.searchsorted(keys, unpack(k))].astype(np.int64).tobytes() for k in table["keys"].to_pylist()]
+    if table["bucket"][0].as_py() < count:
+        answers = [counts[np.searchsorted(keys, unpack(k))].astype(np.int64).tobytes() for k in table["keys"].to_pylist()]
+    else:
+        held = PairCounts([filter_part(keys[counts > 0], counts[counts > 0])])
+        levels = held.levels(keys).astype(np.uint8)
+        answers = [levels[np.searchsorted(keys, unpack(k))].tobytes() for k in table["keys"].to_pylist()]
     return pa.table({"chunk": table["chunk"], "bucket": table["bucket"], "counts": pa.array(answers, pa.binary())})
 
 
-def _score(model: Broadcast, pair_weight: float, chunk: pa.Table, answers: pa.Table) -> pa.Table:
-    n, v, pair_counts = model.value
+def _spread(answers: pa.Table, kind: type, keys: np.ndarray) -> np.ndarray:
+    """The answer for each of ``keys``, from those for the distinct ones by bucket."""
+    found = [np.frombuffer(x, kind) for x in answers.sort_by("bucket")["counts"].to_pylist()]
+    return np.concatenate(found).astype(np.int64)[np.unique(keys, return_inverse=True)[1]] if len(keys) else np.empty(0, np.int64)
+
+
+def _score(count: int, n: int, v: int, pair_weight: float, chunk: pa.Table, answers: pa.Table) -> pa.Table:
     codes, first = tokens(chunk["text"])
-    ordered = answers.sort_by("bucket")["counts"].to_pylist()
-    keys, where = np.unique(codes, return_inverse=True)
-    c = np.concatenate([np.frombuffer(x, np.int64) for x in ordered])[where] if len(keys) else np.empty(0, np.int64)
+    of_words = answers["bucket"].to_numpy() < count
+    c = _spread(answers.filter(pa.array(of_words)), np.int64, codes)
     before = np.concatenate([c[:1], c[:-1]])
     before[first] = max(1, int(chunk["training_texts"][0].as_py())) if len(chunk) else 1
-    levels = pair_counts.levels(pairs(codes, first))
+    levels = _spread(answers.filter(pa.array(~of_words)), np.uint8, pairs(codes, first))
     single = np.where(c > 0, c, v) / max(1, n + v)
     paired = np.where(levels > 0, np.exp2(levels - 1.0), 0) / np.maximum(before, 1)
     p = (1 - pair_weight) * single + pair_weight * np.minimum(paired, 1)
@@ -183,7 +173,7 @@ def _score(model: Broadcast, pair_weight: float, chunk: pa.Table, answers: pa.Ta
     )
 
 
-def score_texts(docs: DataFrame, training: Column, filter_bytes: int = FILTER_BYTES, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, pair_weight: float = PAIR_WEIGHT) -> DataFrame:
     """The log10 probability of every text, learnt from the rows for which ``training`` holds.
 
     Tokens are words between white space, with A-Z folded, then one end mark. ``base_score`` uses
@@ -195,15 +185,14 @@ def score_texts(docs: DataFrame, training: Column, filter_bytes: int = FILTER_BY
     """
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     count = pieces(rows)
-    n, v, pair_counts = fit_model(rows.where("training"), count, filter_bytes)
+    n, v = training_size(rows.where("training"), count)
     texts = rows.where("training").count()
-    model = docs.sparkSession.sparkContext.broadcast((n, v, pair_counts))
     chunks = in_chunks(rows, count, "training").withColumn("training_texts", F.lit(texts))
     return exchange(
         chunks,
-        lambda chunk: _ask_words(count, chunk),
-        _sum_words,
-        lambda chunk, answers: _score(model, pair_weight, chunk, answers),
+        lambda chunk: _ask(count, chunk),
+        lambda table: _answer(count, table),
+        lambda chunk, answers: _score(count, n, v, pair_weight, chunk, answers),
         "bucket int, chunk int, keys binary, counts binary",
         "chunk int, bucket int, counts binary",
         "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
