@@ -80,6 +80,7 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
     """Each document with a copy whose second half is the start of the next document, by falling id.
 
     Returns ``doc_id``, ``next_id``, ``n_chars``, ``text`` and ``edited``. A null text is empty; of rows with the same id one counts.
+    Rows without an id have no place in the order and are left out.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     order = next_ids(docs)
@@ -93,7 +94,10 @@ def with_edited_text(docs: DataFrame) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's fingerprint, with its likeness to a half-edited copy and to the next document."""
+    """Every document's fingerprint, with its likeness to a half-edited copy and to the next document.
+
+    Rows whose ``doc_id`` is null are left out.
+    """
     docs = with_edited_text(read_table(spark, source_dir, "documents"))
     versions = F.explode(F.array(F.struct(F.lit(False).alias("changed"), F.col("text")), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text"))))
     info = F.struct("next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
