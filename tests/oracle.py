@@ -12,6 +12,8 @@ import numpy as np
 TABLES = (
     "web_events",
     "devices",
+    "device_registrations",
+    "hit_deliveries",
     "actor_films",
     "games",
     "game_details",

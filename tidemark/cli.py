@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the library by name."""
-    from tidemark.plans import actors, datelists, games, hits, hosts, layout, matches, models
+    from tidemark.plans import actors, audience, datelists, deliveries, devices, games, hits, hosts, layout, matches, models, players, published
     from tidemark.streaming import hits as stream_hits
     from tidemark.streaming import medals as stream_medals
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (actors, games, hits, datelists, hosts, matches, layout, models, stream_hits, stream_medals):
+    for module in (actors, audience, datelists, deliveries, devices, games, hits, hosts, layout, matches, models, players, published, stream_hits, stream_medals):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

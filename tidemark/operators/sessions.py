@@ -31,13 +31,15 @@ def sessionize(
     ts: str = "event_ts",
     host: str | None = "host",
     gap_minutes: int = 30,
+    entry: str | None = None,
 ) -> DataFrame:
     """One row per session of each key.
 
     A session is a maximal run of a key's hits, in time order, with no gap between
     consecutive hits longer than ``gap_minutes`` (a gap of exactly that length
     continues the session). Output: ``keys``, ``session_start``, ``session_end``,
-    ``hits`` and, when ``host`` is given, ``distinct_hosts`` (distinct non-NULL values).
+    ``hits`` and, when ``host`` is given, ``distinct_hosts`` (distinct non-NULL values). With
+    ``entry``, that column's value at the session's first hit, the least one among hits at the same time.
     """
     keys = list(keys)
     b = hits.withColumn("_bucket", _bucket(ts, gap_minutes))
@@ -45,6 +47,7 @@ def sessionize(
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("_hits"),
+        *([F.min(F.struct(ts, entry)).alias("_entry")] if entry else []),
     )
     w = Window.partitionBy(*keys).orderBy("_bucket")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
@@ -57,6 +60,7 @@ def sessionize(
         F.min("_first").alias("session_start"),
         F.max("_last").alias("session_end"),
         F.sum("_hits").cast("bigint").alias("hits"),
+        *([F.min("_entry").getField(entry).alias(entry)] if entry else []),
     )
     if host is None:
         return sessions.drop("_session")
@@ -78,6 +82,7 @@ def sessionize(
             "session_start",
             "session_end",
             "hits",
+            *([entry] if entry else []),
             F.coalesce(F.col("distinct_hosts"), F.lit(0).cast("bigint")).alias("distinct_hosts"),
         )
     )

@@ -24,11 +24,25 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return scan_csv(spark, f"{path}.csv", parse_schema(ddl))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV with a header; types come from ``schema`` or, without one, from inference."""
-    reader = spark.read.option("header", True)
+# An unquoted empty field is NULL and a quoted one is empty text; this stands for the former while reading.
+_NULL = "\u0000"
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read CSV with a header; types come from ``schema`` or, without one, from inference.
+
+    Fields may be quoted and then hold commas, line breaks and doubled quotes; backslashes and spaces are kept as they
+    are. An empty field is NULL, a quoted empty one is empty text. With a ``schema``, a header with other names and a
+    value of another type raise an error rather than give NULLs.
+
+    A file whose text may hold line breaks can't be split, so large exports should come in many files. Where none does,
+    ``multi_line=False`` reads one file with many tasks.
+    """
+    reader = spark.read.options(
+        header=True, multiLine=multi_line, quote='"', escape='"', nullValue=_NULL, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
     if schema is not None:
-        return reader.schema(schema).csv(path)
+        return reader.options(mode="FAILFAST", enforceSchema=False).schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 

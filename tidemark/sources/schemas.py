@@ -26,6 +26,13 @@ RAW_SCHEMAS: dict[str, str] = {
         "device_id bigint, browser_type string, browser_version_major int, browser_version_minor int, "
         "browser_version_patch int, device_type string, os_type string, os_version_major int"
     ),
+    "device_registrations": (
+        "device_id bigint, registered_on date, browser_type string, browser_version_major int, "
+        "browser_version_minor int, browser_version_patch int, os_type string, os_version_major int"
+    ),
+    "hit_deliveries": (
+        "hit_id bigint, user_id bigint, host string, hit_time timestamp_ntz, arrived_at timestamp_ntz"
+    ),
     "actor_films": (
         "actor string, actorid string, film string, year int, votes int, rating float, filmid string"
     ),
@@ -77,6 +84,11 @@ USER_DEVICES_CUMULATED = (
 HOSTS_CUMULATED = (
     "host string, month_start date, metric_name string, host_activity_datelist array<bigint>"
 )
+HOSTS_RESTATED = f"{HOSTS_CUMULATED}, updated_on date"
+DEVICE_HISTORY = (
+    "device_id bigint, browser_type string, browser_version_major int, browser_version_minor int, "
+    "browser_version_patch int, os_type string, os_version_major int, start_date date, end_date date, curr_date date"
+)
 WEB_EVENTS_CLEAN = (
     "user_id bigint, device_id bigint, host string, url string, referrer string, "
     "event_ts timestamp_ntz, event_date date"

@@ -9,7 +9,7 @@ folder with the same rows. Reads of a single period prune every other folder.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -197,13 +197,17 @@ class PeriodTable:
         updates: DataFrame,
         keys: Sequence[str],
         update_cols: Sequence[str],
+        merge: dict[str, Callable[[Column, Column], Column]] | None = None,
+        checked: bool = True,
         **values,
     ) -> None:
         """Merge ``updates`` into one partition: new keys are inserted; on a key match only
-        ``update_cols`` are replaced, by NULL too.
+        ``update_cols`` are replaced, by NULL too. ``merge`` may work out a column's new value from the
+        stored and the updating one, e.g. to keep the greater.
 
         The partition is replaced through a dynamic partition overwrite, which reads
-        the old rows while the job runs and swaps the folder only at commit.
+        the old rows while the job runs and swaps the folder only at commit. A chain whose stored rows and
+        updates hold each key once by construction may skip the check of the keys with ``checked=False``.
         """
         current = self.read(**values).select(*self.data_cols, F.lit(True).alias("_stored")).alias("cur")
         new = updates.select(*self.data_cols, F.lit(True).alias("_updated")).alias("upd")
@@ -215,13 +219,19 @@ class PeriodTable:
             if c in keys:
                 cols.append(F.coalesce(F.col(f"cur.{c}"), F.col(f"upd.{c}")).alias(c))
             elif c in update_cols:
-                cols.append(F.when(F.col("_updated"), F.col(f"upd.{c}")).otherwise(F.col(f"cur.{c}")).alias(c))
+                new_value = F.col(f"upd.{c}")
+                if merge and c in merge:
+                    new_value = F.when(inserted, new_value).otherwise(merge[c](F.col(f"cur.{c}"), new_value))
+                cols.append(F.when(F.col("_updated"), new_value).otherwise(F.col(f"cur.{c}")).alias(c))
             else:
                 cols.append(
                     F.when(inserted, F.col(f"upd.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
                 )
         merged = joined.select(*cols)
-        self.replace_partition(merged, keys=keys, **values)
+        if checked:
+            self.replace_partition(merged, keys=keys, **values)
+        else:
+            self._commit(merged, values)
 
     def replace_partition(self, df: DataFrame, keys: Sequence[str] | None = None, **values) -> None:
         """Replace one partition with rows that may have been computed from it."""
