@@ -49,10 +49,13 @@ def test_matches_a_direct_search(spark):
 
 
 def test_benchmark_in_blocks_gives_the_same(spark):
-    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "x")], "doc_id bigint, text string")
+    rows = [(1, "a b c d e f"), (2, "x"), (1, "q"), (1, "q"), (None, "a b"), (None, "e f b c")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     items = spark.createDataFrame([(i, t) for i, t in enumerate(["a b", "b c", "q", "e f"])], "item_id int, text string")
-    whole = {tuple(map(str, r)) for r in find_leaks(docs, items).collect()}
-    assert {tuple(map(str, r)) for r in find_leaks(docs, items, block_items=2).collect()} == whole
+    whole = sorted(tuple(map(str, r)) for r in find_leaks(docs, items).collect())
+    assert len(whole) == len(rows)
+    for size in (1, 2, 3):
+        assert sorted(tuple(map(str, r)) for r in find_leaks(docs, items, block_items=size).collect()) == whole
 
 
 def test_empty_tables(spark):

@@ -10,14 +10,19 @@ jump is one array operation. Nothing is shuffled: the patterns go to the documen
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.arrays import ALPHANUMERIC, lay_out, ranges, span_hashes, prefix_sums, word_hashes, words
+from tidemark.llm.chunks import slices
+from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 
 HIT_SCHEMA = (
@@ -126,35 +131,65 @@ def search(column: pa.ChunkedArray | pa.Array, tables: list[PatternTable]) -> It
         yield first[d + 1] - first[d], np.stack([starts[own], ends[own]], 1) - texts.starts[d], found.get(d, set())
 
 
+Items = list[tuple[str, str | None]]
+
+
+def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[Items]:
+    """The benchmark's items in blocks, one of which is held at a time; at least one, maybe empty."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
+    rows = items.toLocalIterator()
+    yield [tuple(r) for r in islice(rows, block_items)]
+    while block := [tuple(r) for r in islice(rows, block_items)]:
+        yield block
+
+
+def _searching(docs: DataFrame, items: Items, window: int, tell: Callable, schema: str | T.StructType) -> tuple[DataFrame, Broadcast]:
+    """``tell`` applied to each batch of ``docs`` with what :func:`search` found in it."""
+    shared = docs.sparkSession.sparkContext.broadcast((pattern_tables(items, window), [i for i, _ in items]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, names = shared.value
+        for batch in slices(batches):
+            yield tell(batch, [(int(n), spans, sorted({names[i] for i in found})) for n, spans, found in search(batch["text"], tables)])
+
+    return docs.mapInArrow(run, schema), shared
+
+
+def _leaks(batch: pa.RecordBatch, found: list[tuple[int, np.ndarray, list[str]]]) -> pa.RecordBatch:
+    spans = pa.array([[{"start": a, "end": b} for a, b in s.tolist()] for _, s, _ in found], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    counts = [pa.array(c, pa.int64()) for c in ([n for n, _, _ in found], [len(s) for _, s, _ in found], [len(i) for _, _, i in found])]
+    names = ["row"] * (batch.num_columns == 3) + ["doc_id", "n_words", "n_hit", "n_items", "items", "hit_spans"]
+    first = [batch["row"]] if batch.num_columns == 3 else []
+    return pa.RecordBatch.from_arrays([*first, batch["doc_id"].cast(pa.int64()), *counts, pa.array([i for _, _, i in found], pa.list_(pa.string())), spans], names)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_items: int = 20_000) -> DataFrame:
     """Every document's words that stand in an occurrence of a benchmark window.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z folded. An item shorter
-    than ``window`` words is one pattern. Returns ``doc_id``, ``n_words``, ``n_hit`` (words
+    than ``window`` words is one pattern. Returns for each row of ``docs`` its ``doc_id``, ``n_words``, ``n_hit`` (words
     hit), ``n_items``, ``items`` (ids as sorted strings) and ``hit_spans`` (byte spans of the
     hit words). A null or empty text has no words; a null item never matches; an item id that
     occurs twice counts once. ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id``
     and ``text``; other columns are ignored.
 
-    The benchmark is read in blocks of ``block_items`` items, so what is sent to the executors
-    stays bounded; each further block searches the documents once more.
+    The benchmark is read in blocks of ``block_items`` items, and one block is held and sent to the executors at a
+    time. Each further block searches the documents once more, whose rows are then numbered, so that those with equal
+    or missing ids stay apart.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
-    spark = docs.sparkSession
-    blocks, block = [], []
-    for row in items.toLocalIterator():
-        block.append(tuple(row))
-        if len(block) == block_items:
-            blocks.append(block)
-            block = []
-    results = [_search_block(spark, docs.select("doc_id", "text"), b, window) for b in [*blocks, block]]
-    if len(results) == 1:
-        return results[0]
-    union = results[0]
-    for other in results[1:]:
-        union = union.unionAll(other)
-    merged = union.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
+    blocks = _blocks(benchmark, block_items)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _searching(docs.select("doc_id", "text"), first, window, _leaks, HIT_SCHEMA)[0]
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "leaks")
+    docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").write.parquet(f"{folder}/docs")
+    numbered = spark.read.parquet(f"{folder}/docs")
+    for number, block in enumerate(chain([first, second], blocks)):
+        found, shared = _searching(numbered, block, window, _leaks, f"row bigint, {HIT_SCHEMA}")
+        found.write.parquet(f"{folder}/found/block={number}")
+        shared.destroy()
+    merged = spark.read.parquet(f"{folder}/found").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_spans")))).alias("hit_spans"),
     )
@@ -163,29 +198,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_it
     )
 
 
-def _search_block(spark: SparkSession, docs: DataFrame, items: list[tuple[str, str | None]], window: int) -> DataFrame:
-    shared = spark.sparkContext.broadcast((pattern_tables(items, window), [i for i, _ in items]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, names = shared.value
-        for batch in batches:
-            rows = []
-            for n, spans, found in search(batch["text"], tables):
-                ids = sorted({names[i] for i in found})
-                rows.append((int(n), len(spans), len(ids), ids, [{"start": a, "end": b} for a, b in spans.tolist()]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["doc_id"].cast(pa.int64()),
-                    *(pa.array([r[k] for r in rows], pa.int64()) for k in range(3)),
-                    pa.array([r[3] for r in rows], pa.list_(pa.string())),
-                    pa.array([r[4] for r in rows], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                ],
-                ["doc_id", "n_words", "n_hit", "n_items", "items", "hit_spans"],
-            )
-
-    return docs.mapInArrow(run, HIT_SCHEMA)
-
-
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark passages in every document: words hit, items found and a digest of their ids."""
     found = find_leaks(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
@@ -196,7 +208,22 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; columns are kept."""
-    leaked = find_leaks(docs, benchmark, window).where("n_hit > 0").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+def _clean(batch: pa.RecordBatch, found: list[tuple[int, np.ndarray, list[str]]]) -> pa.RecordBatch:
+    return batch.filter(pa.array([len(spans) == 0 for _, spans, _ in found], pa.bool_()))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_items: int = 20_000) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark passage; all columns are kept, and ids play no part.
+
+    Each block of the benchmark searches what the ones before it left.
+    """
+    blocks = _blocks(benchmark, block_items)
+    block, folder, number = next(blocks), run_folder(docs.sparkSession, "clean"), 0
+    while True:
+        kept, shared = _searching(docs, block, window, _clean, docs.schema)
+        block = next(blocks, None)
+        if block is None:
+            return kept
+        kept.write.parquet(f"{folder}/{number}")
+        shared.destroy()
+        docs, number = docs.sparkSession.read.schema(docs.schema).parquet(f"{folder}/{number}"), number + 1

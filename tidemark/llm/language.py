@@ -8,7 +8,6 @@ kilobytes, go to every executor, and whole texts are labelled there without a sh
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import ALPHANUMERIC, lay_out, ranges
+from tidemark.llm.chunks import slices
 from tidemark.sources.readers import read_table
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = r"\p{L}"
 _LETTER_BYTES = ALPHANUMERIC.copy()
 _LETTER_BYTES[48:58] = False
 
@@ -183,9 +183,9 @@ def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 400, step
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger, languages = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             pooled = tagger.pooled(batch["text"]) if languages else np.zeros((len(batch), 1))
-            readable = [bool(languages and t and _LETTER.search(t)) for t in batch["text"].to_pylist()]
+            readable = batch["readable"].to_numpy(zero_copy_only=False) & bool(languages)
             best = pooled.argmax(1)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -196,7 +196,8 @@ def identify(docs: DataFrame, labelled: DataFrame, per_language: int = 400, step
                 ["doc_id", "lang_pred", "score"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+    readable = F.coalesce(F.col("text").rlike(_LETTER), F.lit(False)).alias("readable")
+    return docs.select("doc_id", "text", readable).mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
 def held_out(column: str = "doc_id") -> Column:
@@ -218,14 +219,14 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     the predicted language, learnt from the labels of ``docs`` itself; without any label it stays missing.
     """
     names, model = fitted(docs)
-    readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    readable = docs.where(F.col("text").rlike(_LETTER))
     if not names:
         return readable
     shared = docs.sparkSession.sparkContext.broadcast((model, names))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger, languages = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             at = batch.schema.get_field_index("lang")
             missing = np.flatnonzero(batch["lang"].is_null().to_numpy(zero_copy_only=False))
             if len(missing):

@@ -3,7 +3,8 @@
 A document is a bag of five-word shingles. A shingle's weight is its count times the mean inverse
 document frequency of its words. Words, not whole shingles, carry the frequency: nearly every
 shingle occurs once in a corpus, and shingles that a large group of copies shares would look
-common and hide the likeness. Frequencies live in a table of fixed size, indexed by word hash.
+common and hide the likeness. Frequencies live in a table indexed by word hash, whose size grows with
+the corpus as its vocabulary does.
 
 Each document draws samples that two documents share with the probability of their weighted
 Jaccard similarity. Bands of samples file likely pairs together. Within a band, documents are
@@ -31,28 +32,33 @@ from tidemark.sources.readers import read_table
 
 SHINGLE = 5
 BANDS, ROWS = 10, 3
-_SLOTS = 1 << 20
+FEWEST_SLOTS, MOST_SLOTS = 1 << 20, 1 << 24
 _DRAWS = np.random.default_rng(33)
 _R = _DRAWS.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_DRAWS.gamma(2, 1, 1 << 16)).astype(np.float32)
 _BETA = _DRAWS.random(1 << 16, np.float32)
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_frequencies(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = lay_out(batch["text"])
         starts, ends, first = words(texts)
-        slot = word_hashes(texts, starts, ends) % np.uint64(_SLOTS)
+        slot = word_hashes(texts, starts, ends) % np.uint64(slots)
         doc = np.repeat(np.arange(len(batch)), np.diff(first)).astype(np.uint64)
-        slot, count = np.unique(np.unique(doc * np.uint64(_SLOTS) + slot) % np.uint64(_SLOTS), return_counts=True)
+        slot, count = np.unique(np.unique(doc * np.uint64(slots) + slot) % np.uint64(slots), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(count.astype(np.int64))], ["slot", "n"])
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each slot of the word table, scaled to 1 (in every text) .. 2 (in one)."""
-    counts = docs.select("text").mapInArrow(_document_frequencies, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = max(2, docs.count())
-    seen = np.ones(_SLOTS)
+    """The inverse document frequency of each slot of the word table, scaled to 1 (in every text) .. 2 (in one).
+
+    A vocabulary grows with about the root of its corpus, and so does the table: 16 slots for the root of each byte,
+    within bounds that keep it small enough to send to every executor.
+    """
+    total, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    total, slots = max(2, total), min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << int(16 * size**0.5).bit_length()))
+    counts = docs.select("text").mapInArrow(lambda b: _document_frequencies(slots, b), "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.ones(slots)
     seen[counts["slot"].to_numpy()] = counts["n"].to_numpy()
     return (2 - np.log(np.minimum(seen, total)) / np.log(total)).astype(np.float32)
 
@@ -71,7 +77,7 @@ def weighted_shingles(column: pa.ChunkedArray | pa.Array, weights: np.ndarray) -
     begin = first[doc] + ranges(np.zeros(len(size), np.int64), number)
     end = np.minimum(begin + SHINGLE, first[doc + 1])
     keys = span_hashes(sums, begin, end)
-    idf = np.concatenate([[0], np.cumsum(weights[codes % np.uint64(_SLOTS)], dtype=np.float64)])
+    idf = np.concatenate([[0], np.cumsum(weights[codes % np.uint64(len(weights))], dtype=np.float64)])
     weight = (idf[end] - idf[begin]) / (end - begin)
     order = np.lexsort((keys, doc))
     keys, doc, weight = keys[order], doc[order], weight[order]
@@ -243,6 +249,15 @@ def document_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the document of the least id of each class of near duplicates."""
-    dropped = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with only one row of each class of near duplicates: that of the least id, rows without an id last.
+
+    Rows are told apart by their place, so of repeated rows one stays too. All columns are kept.
+    """
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "one-of-each")
+    # Stored, so that rows keep their numbers whenever a task is repeated.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")).getField("row")
+    kept = rows.select("row", F.struct("doc.doc_id").alias("doc")).join(classes, "row").groupBy("class_id").agg(first.alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")

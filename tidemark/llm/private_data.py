@@ -139,22 +139,26 @@ def find_private_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     ``base`` are the patterns' spans, ``spans`` those and every place of a telling term: structs with
     ``start``, ``end`` (exclusive, in characters), ``kind`` and, for patterns, ``value``. ``threshold`` is
     the share of a value's information at which a term discloses it. A null text is empty and has none;
-    repeated rows each have the same spans.
+    repeated rows each have the same spans, and rows without an id are searched like all others. Of the other
+    columns, those named ``base`` and ``spans`` are replaced.
     """
-    spark, rest = docs.sparkSession, [c for c in docs.columns if c not in ("doc_id", "text", "base", "spans", "terms", "text_hash")]
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    spark, rest = docs.sparkSession, [c for c in docs.columns if c not in ("doc_id", "text", "base", "spans")]
+    # Equal texts have equal spans, so a missing id may share a key with any other row of its text.
+    id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id_key")
+    keyed = docs.select(id_, "text", F.xxhash64("text").alias("text_hash"))
     path = run_folder(spark, "private-data")
-    keyed.withColumn("base", pattern_spans(F.col("text"))).where("size(base) > 0").dropDuplicates(["doc_id", "text_hash"]).write.parquet(f"{path}/found")
+    keyed.withColumn("base", pattern_spans(F.col("text"))).where("size(base) > 0").dropDuplicates(["id_key", "text_hash"]).write.parquet(f"{path}/found")
     found = spark.read.parquet(f"{path}/found")
     telling_terms(docs, found, threshold).write.parquet(f"{path}/terms")
     telling = spark.read.parquet(f"{path}/terms")
-    held = keyed.select("doc_id", "text_hash", F.explode(_words(F.col("text"))).alias("term")).join(telling, "term")
-    terms = held.groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
+    held = keyed.select("id_key", "text_hash", F.explode(_words(F.col("text"))).alias("term")).join(telling, "term")
+    terms = held.groupBy("id_key", "text_hash").agg(F.collect_set("term").alias("terms"))
     none = F.array().cast(f"array<{_SPAN}>")
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), *rest)
-    rows = rows.join(found.drop("text"), ["doc_id", "text_hash"], "left").join(terms, ["doc_id", "text_hash"], "left").withColumn("base", F.coalesce("base", none))
+    others = F.struct(F.lit(0), *rest).alias("others")
+    rows = docs.select("doc_id", "text", id_, F.xxhash64("text").alias("text_hash"), others)
+    rows = rows.join(found.drop("text"), ["id_key", "text_hash"], "left").join(terms, ["id_key", "text_hash"], "left").withColumn("base", F.coalesce("base", none))
     spans = F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", _term_spans())))
-    return rows.select("doc_id", "text", "base", spans.alias("spans"), *rest)
+    return rows.select("doc_id", "text", "base", spans.alias("spans"), *(F.col("others")[c].alias(c) for c in rest))
 
 
 def _listed(spans: str) -> Column:
@@ -169,7 +173,8 @@ def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sanitised(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with every span that :func:`find_private_data` finds replaced by its kind in brackets."""
+    """``docs`` with every span that :func:`find_private_data` finds replaced by its kind in brackets; all other columns are kept."""
     clean = _replaced("spans", lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-    found = find_private_data(docs, threshold)
-    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).select(docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("columns"))
+    found = find_private_data(packed, threshold).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
+    return found.select(*(c if c in ("doc_id", "text") else F.col("columns")[c].alias(c) for c in docs.columns))
