@@ -78,13 +78,22 @@ def test_jobs_match_direct_search(spark, tiny):
     assert sorted(map(tuple, document_passages(spark, tiny).collect())) == [(*r[:3], sha(r[3].encode())) for r in expected_words(docs, 50)]
 
 
+def test_ids_below_zero_come_first(spark):
+    docs = [(i - 50, t) for i, t in made_up(5)]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    got = cut_repeated_bytes(df, length=20, seed=8).collect()
+    assert sorted(tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in got) == expected_bytes(docs, 20)
+
+
 def test_levels_stay_few_and_remember_the_least_id():
     rng = np.random.default_rng(2)
-    levels, seen = SuffixLevels(4), {}
+    text = rng.integers(97, 103, 6400).astype(np.uint8)
+    levels, seen = SuffixLevels(text, 4, slice_rows=50), {}
     for batch in range(64):
-        drawn = rng.integers(0, 3000, 100).astype("S4")
-        got = levels.add(drawn, np.full(100, batch))
+        places = rng.integers(0, len(text) - 3, 100)
+        got = levels.add(places, np.full(100, batch - 9))
+        drawn = [text[p : p + 4].tobytes() for p in places]
         for s in drawn:
-            seen.setdefault(s, batch)
+            seen.setdefault(s, batch - 9)
         assert got.tolist() == [seen[s] for s in drawn]
     assert len(levels.levels) <= 8

@@ -143,6 +143,20 @@ def _ask_strings(symbols: Symbols, groups: Groups, ids: np.ndarray, chunk: int,
     return _rows(rows, _STRINGS)
 
 
+def _strings(table: pa.Table, names: list[np.ndarray], sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The bytes of the ``wanted`` strings end to end; each chunk's text is unpacked in turn."""
+    found: dict[int, bytes] = {}
+    numbers, first = np.sort(wanted), 0
+    for row, own in enumerate(names):
+        here = numbers[np.searchsorted(numbers, first) : np.searchsorted(numbers, first + len(own))]
+        if len(here):
+            text = pa.decompress(table["text"][row].as_py(), table["bytes"][row].as_py(), "zstd", asbytes=True)
+            ends = np.cumsum(sizes[first : first + len(own)])
+            found |= {k: text[ends[k - first] - sizes[k] : ends[k - first]] for k in here.tolist()}
+        first += len(own)
+    return np.frombuffer(b"".join(found[k] for k in wanted.tolist()), np.uint8)
+
+
 def _earlier(compare: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], table: pa.Table) -> pa.Table:
     """For each string, a bit for each of its windows that a smaller id than the string's has.
 
@@ -159,9 +173,8 @@ def _earlier(compare: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.nd
     rivals = np.flatnonzero(strings[minimiser] > 1)
     found = np.zeros(len(example), np.uint64)
     if len(rivals):
-        text = np.frombuffer(b"".join(pa.decompress(t, n, "zstd", asbytes=True) for t, n in zip(table["text"].to_pylist(), table["bytes"].to_pylist(), strict=True)), np.uint8)
         own = example[rivals]
-        owner, place = compare(text[ranges((np.cumsum(sizes) - sizes)[own], sizes[own])], sizes[own], least[rivals])
+        owner, place = compare(_strings(table, names, sizes, own), sizes[own], least[rivals])
         np.bitwise_or.at(found, rivals[owner], np.uint64(1) << place.astype(np.uint64))
     masks = np.where(ids > least[which], ~np.uint64(0), found[which])
     rows, at = [], 0
