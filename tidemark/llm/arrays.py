@@ -63,6 +63,11 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """What a difference of :func:`prefix_sums` is multiplied by, for each start, to forget where the run stands."""
+    return _powers_to(n)[1]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of each 64-bit value over all bits."""
     h = h ^ (h >> np.uint64(32))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.arrays import lay_out, mix, prefix_sums, ranges, span_hashes
+from tidemark.llm.arrays import inverse_powers, lay_out, mix, prefix_sums, ranges, span_hashes
 from tidemark.llm.chunks import slices
 from tidemark.sources.readers import read_table
 
@@ -33,6 +33,14 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+_HIGH = np.uint64(44)
+
+
+def _span_codes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for each run of bytes, equal for equal runs; only its high bits are well spread."""
+    return (sums[ends] - sums[starts]) * inverse_powers(len(sums))[starts]
+
+
 class Vocabulary:
     """Pieces as bytes, a space for their word mark, with a log probability that falls with their rank."""
 
@@ -49,16 +57,27 @@ class Vocabulary:
         normal = [i for i in self.spelling if not source.is_byte(i) and b" " not in self.spelling[i][1:] and self.spelling[i] != b"\n"]
         by_score = sorted(normal, key=lambda i: (-source.get_score(i), i))
         spelled = lay_out(pa.array([self.spelling[i] for i in by_score], pa.binary()))
-        hashes = span_hashes(prefix_sums(spelled.data), spelled.starts, spelled.ends)
+        hashes = _span_codes(prefix_sums(spelled.data), spelled.starts, spelled.ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(by_score, np.int32)[order]
         self.likely = np.zeros(1 << 20, bool)
-        self.likely[hashes & np.uint64(0xFFFFF)] = True
+        self.likely[self.hashes >> _HIGH] = True
+        # The pieces before each value of a hash's high bits: where to look for it in the sorted hashes.
+        self.lowest = np.searchsorted(self.hashes >> _HIGH, np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
+        self.crowd = int(np.bincount((self.hashes >> _HIGH).astype(np.int64)).max())
         self.log_p = -np.log(order + 10.0)
         self.log_p -= np.log(np.exp(self.log_p).sum())
         self.lengths = np.unique(spelled.ends - spelled.starts)
         self.byte_log_p = self.log_p.min() - np.log(256)
 
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the pieces, or -1."""
+        at, found = self.lowest[hashes >> _HIGH], np.full(len(hashes), -1, np.int32)
+        for step in range(self.crowd):
+            place = np.minimum(at + step, len(self.hashes) - 1)
+            found = np.where(self.hashes[place] == hashes, place, found)
+        return found
+
     def decode(self, pieces: list[int]) -> str:
         """The text whose encoding is ``pieces``."""
         return b"".join(self.spelling[i] for i in pieces)[1:].decode()
@@ -75,25 +94,34 @@ class Lattice:
         follows = np.append(stop[1:] == stop[:-1], False)[: len(stop)]
         width = np.where(follows, np.append(nodes[1:], 0)[: len(nodes)], stop) - nodes
         parts, spelled = [], np.zeros(len(nodes), bool)
+        left, before, scale = np.arange(len(nodes)), sums[nodes], inverse_powers(len(sums))[nodes]
         for size in vocabulary.lengths:
-            fits = np.flatnonzero(nodes + size <= stop)
-            h = span_hashes(sums, nodes[fits], nodes[fits] + size)
-            likely = vocabulary.likely[h & np.uint64(0xFFFFF)]
-            fits, h = fits[likely], h[likely]
-            at = np.minimum(np.searchsorted(vocabulary.hashes, h), len(vocabulary.hashes) - 1)
-            known = vocabulary.hashes[at] == h
-            fits, at = fits[known], at[known]
+            inside = nodes[left] + size <= stop[left]
+            if not inside.all():
+                left, before, scale = left[inside], before[inside], scale[inside]
+            h = (sums[nodes[left] + size] - before) * scale
+            likely = np.flatnonzero(vocabulary.likely[h >> _HIGH])
+            at = vocabulary.find(h[likely])
+            fits, at = left[likely[at >= 0]], at[at >= 0]
             spelled[fits[width[fits] == size]] = True
             parts.append((nodes[fits], nodes[fits] + size, vocabulary.ids[at], vocabulary.log_p[at]))
         lone = ranges(nodes[~spelled], width[~spelled])
-        parts.append((lone, lone + 1, vocabulary.byte_ids[data[lone]], np.full(len(lone), vocabulary.byte_log_p)))
-        start, end, piece, log_p = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.lexsort((end, start))
-        self.start, self.end, self.piece, log_p = start[order], end[order], piece[order], log_p[order]
+        parts.insert(0, (lone, lone + 1, vocabulary.byte_ids[data[lone]], np.full(len(lone), vocabulary.byte_log_p)))
+        # Edges by node: each part has at most one at a node, and the parts are in order of their pieces' length.
+        self.first = np.zeros(len(data) + 2, np.int64)
+        for start, *_ in parts:
+            self.first[start + 1] += 1
+        np.cumsum(self.first, out=self.first)
+        free, number = self.first.copy(), self.first[-1]
+        self.start, self.end, self.piece, log_p = np.empty(number, np.int64), np.empty(number, np.int64), np.empty(number, np.int32), np.empty(number)
+        for start, end, piece, own_log_p in parts:
+            at = free[start]
+            free[start] += 1
+            self.start[at], self.end[at], self.piece[at], log_p[at] = start, end, piece, own_log_p
         to_end = np.zeros(len(data) + 1, np.int64)
         to_end[ranges(starts, ends - starts)] = np.repeat(ends, ends - starts) - ranges(starts, ends - starts)
         far = to_end[self.start]
-        by_distance = np.argsort(far, kind="stable")
+        by_distance = np.argsort(far.astype(np.uint16) if far.max(initial=0) < 1 << 16 else far, kind="stable")
         bounds = np.flatnonzero(np.diff(far[by_distance], prepend=-1))
         left = np.zeros(len(data) + 1)
         for a, b in zip(bounds, [*bounds[1:], len(far)], strict=False):
@@ -104,17 +132,21 @@ class Lattice:
             left[own[new]] = np.logaddexp.reduceat(log_p[edges] + inner, new)
         inner = np.where(self.end - self.start == far, 0.0, left[self.end])
         self.log_p = np.minimum(log_p + inner - left[self.start], 0.0)
-        self.first = np.searchsorted(self.start, np.arange(len(data) + 2))
         p = np.exp(self.log_p)
         running = np.concatenate([[0], np.cumsum(p)])
         self.before = running[:-1] - running[self.first[self.start]]
-        self.choice = self.start + np.minimum(self.before + p, 1.0)
+        self.upto = np.minimum(self.before + p, 1.0)
         self.last = far == self.end - self.start
 
     def follow(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """The edge that each ``chance`` in 0..1 picks at its node."""
-        edge = np.searchsorted(self.choice, node + chance, "right")
-        return np.minimum(np.maximum(edge, self.first[node]), self.first[node + 1] - 1)
+        edge, last = self.first[node], self.first[node + 1] - 1
+        going = np.flatnonzero((edge < last) & (self.upto[edge] <= chance))
+        while len(going):
+            edge[going] += 1
+            at = edge[going]
+            going = going[(at < last[going]) & (self.upto[at] <= chance[going])]
+        return edge
 
 
 def _chance(key: np.ndarray, draw: int, place: np.ndarray) -> np.ndarray:
@@ -171,11 +203,9 @@ def sample(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray, sa
     edges, count = batch.complete(every, batch.node, 0)
     word_of = np.repeat(every, count)
     first = np.searchsorted(word_of, batch.first)
-    found: list[list[dict]] = []
     top = -np.log(-np.log(_chance(keys, 1, np.zeros(len(texts)))))
-    for d in range(len(texts)):
-        own = slice(first[d], first[d + 1])
-        found.append([_path(lattice, edges[own], word_of[own], 0, 0.0, top[d], keys[d : d + 1], 2)])
+    own = [slice(a, b) for a, b in zip(first[:-1], first[1:], strict=True)]
+    found = [[p] for p in _paths(lattice, [(edges[o], word_of[o], 0, 0.0) for o in own], top, keys, 2)]
     for draw in range(1, samples):
         searched, parts = [], []
         for d, paths in enumerate(found):
@@ -202,20 +232,21 @@ def sample(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray, sa
         words, nodes = (np.concatenate(x) for x in zip(*parts, strict=True))
         drawn, count = batch.complete(words, nodes, 100 * draw)
         ends = np.cumsum(np.concatenate([[0], count]))
-        at = 0
-        for (d, path, step, edge), (open_, _) in zip(searched, parts, strict=True):
+        at, left_over = 0, []
+        for (_, path, step, edge), (open_, _) in zip(searched, parts, strict=True):
             own = slice(ends[at], ends[at + len(open_)])
             full = step + path["from"]
             new_edges = np.concatenate([path["edges"][:full], [edge], drawn[own]])
             new_words = np.concatenate([path["words"][: full + 1], np.repeat(open_, count[at : at + len(open_)])])
             at += len(open_)
-            value = path["bound"][step]
-            prefix = path["before"][step]
-            new = _path(lattice, new_edges, new_words, full + 1, prefix + lattice.log_p[edge], value, keys[d : d + 1], 100 * draw + 1)
+            left_over.append((new_edges, new_words, full + 1, path["before"][step] + lattice.log_p[edge]))
+        values = np.array([path["bound"][step] for _, path, step, _ in searched])
+        fresh = _paths(lattice, left_over, values, keys[[d for d, *_ in searched]], 100 * draw + 1)
+        for (d, path, step, edge), value, new in zip(searched, values, fresh, strict=True):
             left = 1 - sum(np.exp(lattice.log_p[e]) for e in path["taken"][step])
             node = lattice.start[edge]
             open_edges = lattice.first[node + 1] - lattice.first[node] > len(path["taken"][step])
-            mass = prefix + np.log(left) if open_edges and left > 1e-12 else -np.inf
+            mass = path["before"][step] + np.log(left) if open_edges and left > 1e-12 else -np.inf
             path["bound"][step] = _bounds(value, np.array([mass]), _chance(keys[d : d + 1], 100 * draw + 2, np.array([step])))[0] if mass > -np.inf else -np.inf
             found[d].append(new)
     for paths in found:
@@ -229,16 +260,29 @@ def sample(vocabulary: Vocabulary, texts: list[str | None], keys: np.ndarray, sa
         yield out
 
 
-def _path(lattice: Lattice, edges: np.ndarray, words: np.ndarray, start: int, prefix: float, top: float, key: np.ndarray, draw: int) -> dict:
-    """A segmentation with the bounds of the groups that leave it at each step from ``start`` on."""
-    own = lattice.log_p[edges[start:]]
-    before = prefix + np.concatenate([[0], np.cumsum(own)])[:-1] if len(own) else own
-    node = lattice.start[edges[start:]]
-    other = (lattice.first[node + 1] - lattice.first[node] > 1) & (own < -1e-12)
-    bound = np.full(len(own), -np.inf)
+def _paths(lattice: Lattice, drawn: list[tuple[np.ndarray, np.ndarray, int, float]], top: np.ndarray, keys: np.ndarray, draw: int) -> list[dict]:
+    """Segmentations with the bounds of the groups that leave them at each step from their start on.
+
+    Each one drawn has its edges, their words, the step where it starts and the log probability up to there.
+    """
+    sizes = np.array([len(edges) - start for edges, _, start, _ in drawn])
+    flat = np.concatenate([edges[start:] for edges, _, start, _ in drawn])
+    ends, own = np.cumsum(sizes), lattice.log_p[flat]
+    before = np.zeros(len(flat))
+    for (*_, prefix), a, b in zip(drawn, (ends - sizes).tolist(), ends.tolist(), strict=True):
+        if b > a:
+            np.cumsum(own[a : b - 1], out=before[a + 1 : b])
+            before[a:b] += prefix
+    node = lattice.start[flat]
+    other = np.flatnonzero((lattice.first[node + 1] - lattice.first[node] > 1) & (own < -1e-12))
+    path = np.searchsorted(ends, other, "right")
+    bound = np.full(len(flat), -np.inf)
     mass = before[other] + np.log(-np.expm1(own[other]))
-    bound[other] = _bounds(top, mass, _chance(key, draw, np.flatnonzero(other)))
-    return {"edges": edges, "words": words, "from": start, "before": before, "bound": bound, "taken": {}}
+    bound[other] = _bounds(top[path], mass, _chance(keys[path], draw, other - (ends - sizes)[path]))
+    return [
+        {"edges": edges, "words": words, "from": start, "before": before[b - n : b], "bound": bound[b - n : b], "taken": {}}
+        for (edges, words, start, _), b, n in zip(drawn, ends.tolist(), sizes.tolist(), strict=True)
+    ]
 
 
 def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0) -> DataFrame:
