@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.arrays import inverse_powers, lay_out, mix, prefix_sums, ranges, span_hashes
+from tidemark.llm.arrays import inverse_powers, lay_out, mix, prefix_sums, ranges
 from tidemark.llm.chunks import slices
 from tidemark.sources.readers import read_table
 
@@ -72,10 +72,13 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash among the pieces, or -1."""
-        at, found = self.lowest[hashes >> _HIGH], np.full(len(hashes), -1, np.int32)
-        for step in range(self.crowd):
-            place = np.minimum(at + step, len(self.hashes) - 1)
-            found = np.where(self.hashes[place] == hashes, place, found)
+        at = np.minimum(self.lowest[hashes >> _HIGH], len(self.hashes) - 1)
+        found = np.where(self.hashes[at] == hashes, at, -1)
+        open_ = np.flatnonzero(found < 0)
+        for step in range(1, self.crowd):
+            place = np.minimum(at[open_] + step, len(self.hashes) - 1)
+            same = self.hashes[place] == hashes[open_]
+            found[open_[same]] = place[same]
         return found
 
     def decode(self, pieces: list[int]) -> str:
@@ -94,12 +97,12 @@ class Lattice:
         follows = np.append(stop[1:] == stop[:-1], False)[: len(stop)]
         width = np.where(follows, np.append(nodes[1:], 0)[: len(nodes)], stop) - nodes
         parts, spelled = [], np.zeros(len(nodes), bool)
-        left, before, scale = np.arange(len(nodes)), sums[nodes], inverse_powers(len(sums))[nodes]
+        left, at_node, room, before, scale = np.arange(len(nodes)), nodes, stop - nodes, sums[nodes], inverse_powers(len(sums))[nodes]
         for size in vocabulary.lengths:
-            inside = nodes[left] + size <= stop[left]
+            inside = room >= size
             if not inside.all():
-                left, before, scale = left[inside], before[inside], scale[inside]
-            h = (sums[nodes[left] + size] - before) * scale
+                left, at_node, room, before, scale = (x[inside] for x in (left, at_node, room, before, scale))
+            h = (sums[at_node + size] - before) * scale
             likely = np.flatnonzero(vocabulary.likely[h >> _HIGH])
             at = vocabulary.find(h[likely])
             fits, at = left[likely[at >= 0]], at[at >= 0]
@@ -149,8 +152,16 @@ class Lattice:
         return edge
 
 
+def _drawn_key(key: np.ndarray, draw: int) -> np.ndarray:
+    return mix(key + np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64))
+
+
 def _chance(key: np.ndarray, draw: int, place: np.ndarray) -> np.ndarray:
-    h = mix(mix(key + np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64)) + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
+    return _chance_at(_drawn_key(key, draw), place)
+
+
+def _chance_at(drawn_key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    h = mix(drawn_key + place.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
     return ((h >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
 
 
@@ -167,7 +178,7 @@ class Batch:
         starts = np.flatnonzero(opens)
         owner = np.searchsorted(spaced.starts, starts, "right") - 1
         ends = np.minimum(np.append(starts[1:], len(data)), spaced.ends[owner])
-        _, example, which = np.unique(span_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        _, example, which = np.unique(_span_codes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
         self.lattice = Lattice(vocabulary, data, starts[example], ends[example])
         self.node, self.place, self.key = starts[example][which], starts - spaced.starts[owner], keys
         self.first = np.searchsorted(owner, np.arange(len(texts) + 1))
@@ -177,9 +188,9 @@ class Batch:
         """Draw a path from ``node`` to the end of each word; all edges in order, and each word's number of them."""
         steps, going, at = [], np.arange(len(words)), node.copy()
         count = np.zeros(len(words), np.int64)
+        key, shift = _drawn_key(self.key, draw)[self.owner[words]], self.place[words] - self.node[words]
         while len(going):
-            w = words[going]
-            edge = self.lattice.follow(at, _chance(self.key[self.owner[w]], draw, self.place[w] + at - self.node[w]))
+            edge = self.lattice.follow(at, _chance_at(key[going], shift[going] + at))
             steps.append((going, edge))
             count[going] += 1
             more = ~self.lattice.last[edge]
