@@ -99,3 +99,16 @@ def test_reloading_replaces_clean_days_and_quarantine(spark, sf, tmp_path):
     from tidemark.functions.expressions import wall_time
 
     assert bad.where(wall_time("event_time").isNotNull()).count() == 0
+
+
+def test_a_corrected_file_leaves_no_quarantined_rows(spark, tmp_path):
+    from tidemark.plans.hits import load_hits
+    from tidemark.sources.schemas import RAW_SCHEMAS
+
+    raw, clean, quarantine = (str(tmp_path / name) for name in ("raw.csv", "clean", "quarantine"))
+    left = []
+    for time in ("not a time", "2023-01-01 00:00:00"):  # a made-up hit, first broken and then corrected
+        (tmp_path / "raw.csv").write_text(f"/,,1,1,h,{time}\n")
+        load_hits(spark.read.schema(RAW_SCHEMAS["web_events"]).csv(raw), clean, quarantine)
+        left.append(spark.read.schema("url string, source_id bigint").parquet(quarantine).count())
+    assert left == [1, 0] and spark.read.parquet(clean).count() == 1

@@ -16,13 +16,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.expressions import referrer_domain, url_path, wall_time
 from tidemark.operators.sessions import sessionize
 from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import WEB_EVENTS_CLEAN
-from tidemark.sources.tables import rebalance
+from tidemark.sources.tables import PeriodTable, rebalance
 
 # The span the site-hit reports cover, first and last day inclusive.
 SPAN_START = dt.date(2023, 1, 1)
@@ -141,6 +142,13 @@ def load_hits(events: DataFrame, clean_path: str, quarantine_path: str) -> None:
         .partitionBy("source_id")
         .parquet(quarantine_path)
     )
+    # An overwrite without rows leaves old ones, so files that have been corrected are emptied by name.
+    schema = T.StructType([*events.schema.fields, T.StructField("source_file", T.StringType()), T.StructField("source_id", T.LongType())])
+    quarantine = PeriodTable(events.sparkSession, quarantine_path, schema, ["source_id"])
+    stored = [source_id for (source_id,) in quarantine.stored_partitions()]
+    files = events.groupBy(F.xxhash64(F.col("_metadata.file_path")).alias("source_id")).agg(F.max(wall_time("event_time").isNull()).alias("bad"))
+    for row in files.where(~F.col("bad") & F.col("source_id").isin(stored)).collect() if stored else []:
+        quarantine.write_partition(events.sparkSession.createDataFrame([], schema), source_id=row.source_id)
 
 
 def ingest_web_events(spark: SparkSession, source_dir: str) -> DataFrame:
