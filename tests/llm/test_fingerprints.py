@@ -44,6 +44,11 @@ def test_neighbours_across_ranges(spark):
     df = spark.createDataFrame([(i, "x") for i in ids], "doc_id bigint, text string")
     got = {r.doc_id: r.next_id for r in next_ids(df).collect()}
     assert got == {i: ids[k - 1] for k, i in enumerate(ids)}
+    wide = [-(2**63), -5, *range(0, 900, 7), 2**40, 2**63 - 1]
+    df = spark.createDataFrame([(i, "x") for i in wide], "doc_id bigint, text string")
+    for per_range in (10, 1000):
+        got = {r.doc_id: r.next_id for r in next_ids(df, per_range).collect()}
+        assert got == {i: wide[k - 1] for k, i in enumerate(wide)}
     odd = spark.createDataFrame([(1, None), (1, None), (2, "é😀xyz")], "doc_id bigint, text string")
     assert {(r.doc_id, r.edited) for r in with_edited_text(odd).collect()} == {(1, ""), (2, "é😀x")}
     assert with_edited_text(odd.limit(0)).count() == 0

@@ -18,7 +18,7 @@ from tidemark.sources.readers import read_table
 
 SLOTS = 64
 _PLACE_BITS = 28
-_NEIGHBOURS = 10_000
+_RANGE_IDS = 1_000_000
 # Text of one partition; its words, one row each, are sorted in memory.
 _PARTITION_BYTES = 4 << 20
 
@@ -61,17 +61,21 @@ def as_text(slots: str) -> Column:
     return F.array_join(F.transform(slots, lambda s: F.coalesce(F.lower(F.lpad(F.hex(s), 4, "0")), F.lit("...."))), "")
 
 
-def next_ids(docs: DataFrame) -> DataFrame:
+def next_ids(docs: DataFrame, per_range: int = _RANGE_IDS) -> DataFrame:
     """``doc_id``, ``next_id`` (the next smaller id; after the least, the greatest) and the size of each text in characters.
 
-    Ids are ordered within ranges of about ten thousand; only each range's ends are put in order together.
+    Ids are stored in ranges of about ``per_range``, whose bounds Spark draws from a sample, so it doesn't matter how ids
+    are spread. Each range is put in order by itself, and only the ranges' ends are put in order together.
     """
     ids = docs.groupBy("doc_id").agg(F.max(F.coalesce(F.length("text"), F.lit(0))).cast("long").alias("n_chars"))
-    low, high, count = ids.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * _NEIGHBOURS // max(count, _NEIGHBOURS))
-    ranged = ids.withColumn("range", F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)))
+    folder = run_folder(docs.sparkSession, "ids")
+    ranges = 1 + docs.count() // per_range
+    ids.repartitionByRange(ranges, "doc_id").withColumn("range", F.spark_partition_id()).write.parquet(folder)
+    ranged = docs.sparkSession.read.parquet(folder)
     ends = ranged.groupBy("range").agg(F.max("doc_id").alias("greatest"))
-    before = ends.select("range", F.lag("greatest", 1, high).over(Window.orderBy("range")).alias("before"))
+    before = ends.select(
+        "range", F.coalesce(F.lag("greatest").over(Window.orderBy("range")), F.max("greatest").over(Window.partitionBy())).alias("before")
+    )
     within = F.lag("doc_id").over(Window.partitionBy("range").orderBy("doc_id"))
     return ranged.withColumn("within", within).join(before, "range").select("doc_id", F.coalesce("within", "before").alias("next_id"), "n_chars")
 
