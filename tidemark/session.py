@@ -9,6 +9,7 @@ works too.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,14 +21,20 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for this library's tables and checkpoints."""
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tidemark_checkpoints"
+        root = default_root(spark.conf.get("spark.sql.warehouse.dir"), spark.sparkContext.master)
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def default_root(warehouse: str, master: str) -> str:
+    """The folder below ``warehouse`` to use where none is set; refused if executors on other machines can't reach it."""
+    if warehouse.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", master):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share: the warehouse {warehouse} is local to one machine")
+    return warehouse.rstrip("/") + "/_tidemark_checkpoints"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, below :func:`work_root`."""
     return f"{work_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
