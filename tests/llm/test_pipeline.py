@@ -31,6 +31,17 @@ def test_run_encodes_the_cleaned_texts(spark, tiny):
     assert any("[EMAIL]" in t for t in texts)
 
 
+def test_encoded_texts_carry_the_language_of_their_text(spark, tmp_path):
+    # Made-up documents; one has no label and one a wrong one.
+    parts = {"en": "the cat and the dog ran with this other ", "de": "der hund und die katze sind nicht hier "}
+    rows = [(i, f"{parts[lang] * 6} {i} {i * 7919}", lang) for i, lang in enumerate(["en", "de"] * 20)]
+    rows += [(100, parts["de"] * 9 + "unser", None), (101, parts["de"] * 12 + "euer", "en")]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = read_table(spark, str(tmp_path), "documents")
+    coded = corpus_pipeline.encode_texts(spark, corpus_pipeline.keep_readable(spark, docs, str(tmp_path)), str(tmp_path))
+    assert {r.doc_id: r.lang for r in coded.collect()} == {i: lang for i, _, lang in rows[:-2]} | {100: "de", 101: "de"}
+
+
 # Made-up documents with missing and repeated ids, repeated rows, and columns named like the stages' own.
 CLASHING = ["text_hash", "base", "spans", "terms", "found", "row", "doc", "class_id", "columns", "others", "item_id", "value", "id_key", "readable", "whole", "node"]
 SCHEMA = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{c} string" for c in CLASHING)

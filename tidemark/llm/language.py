@@ -212,11 +212,12 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def in_known_language(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that are null or have no letter, which are in no language.
+def in_known_language(docs: DataFrame, sure: float = 0.9) -> DataFrame:
+    """``docs`` without texts that are null or have no letter, which are in no language, and with ``lang`` as the texts show it.
 
-    A text in several languages, or one the network is unsure of, is kept. Where ``lang`` is missing it becomes
-    the predicted language, learnt from the labels of ``docs`` itself; without any label it stays missing.
+    Every text is read by a network learnt from the labels of ``docs`` itself. Where ``lang`` is missing it becomes the
+    predicted language, and so it does where the text's pooled probability for another language is ``sure`` or more.
+    A text in several languages, or one the network is unsure of, keeps its label. Without any label ``lang`` stays missing.
     """
     names, model = fitted(docs)
     readable = docs.where(F.col("text").rlike(_LETTER))
@@ -224,16 +225,13 @@ def in_known_language(docs: DataFrame) -> DataFrame:
         return readable
     shared = docs.sparkSession.sparkContext.broadcast((model, names))
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger, languages = shared.value
         for batch in slices(batches):
             at = batch.schema.get_field_index("lang")
-            missing = np.flatnonzero(batch["lang"].is_null().to_numpy(zero_copy_only=False))
-            if len(missing):
-                lang = batch["lang"].to_pylist()
-                for row, best in zip(missing, tagger.pooled(batch["text"].take(pa.array(missing))).argmax(1), strict=True):
-                    lang[row] = languages[best]
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(lang, batch["lang"].type))
-            yield batch
-
-    return readable.mapInArrow(fill, docs.schema)
+            pooled = tagger.pooled(batch["text"])
+            shown = zip(batch["lang"].to_pylist(), pooled.argmax(1), pooled.max(1) >= sure, strict=True)
+            lang = [languages[best] if given is None or clear else given for given, best, clear in shown]
+            yield batch.set_column(at, batch.schema.field(at), pa.array(lang, batch["lang"].type))
+
+    return readable.mapInArrow(label, docs.schema)

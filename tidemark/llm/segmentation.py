@@ -14,16 +14,18 @@ batch, and all texts of the batch take each step together.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from tidemark.llm.arrays import inverse_powers, lay_out, mix, prefix_sums, ranges
 from tidemark.llm.chunks import slices
 from tidemark.sources.readers import read_table
+from tidemark.sources.schemas import parse_schema
 
 SAMPLE_SCHEMA = "doc_id bigint, sample int, pieces array<int>, log_probability double, log_inclusion double"
 
@@ -296,7 +298,7 @@ def _paths(lattice: Lattice, drawn: list[tuple[np.ndarray, np.ndarray, int, floa
     ]
 
 
-def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """Up to ``samples`` distinct segmentations of every text, the most strongly drawn first.
 
     ``model_file`` is read by the caller; its vocabulary goes to the executors. Returns ``doc_id``, ``sample``
@@ -304,7 +306,7 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0) ->
     its being among the samples at all. Characters outside the vocabulary become bytes, so
     decoding gives every text back exactly. A null or empty text has one sample without pieces; a text
     with fewer segmentations than ``samples`` has them all. Rows with equal ``doc_id`` and text have
-    equal samples. Columns but ``doc_id`` and ``text`` are ignored.
+    equal samples. The columns named in ``keep`` follow; others but ``doc_id`` and ``text`` are ignored.
     """
     with open(model_file, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -317,18 +319,21 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0) ->
             drawn = list(sample(vocabulary, batch["text"].to_pylist(), keys, samples))
             rows = [s for d in drawn for s in d]
             offsets = np.concatenate([[0], np.cumsum([len(r[0]) for r in rows])])
+            document = pa.array(np.repeat(np.arange(len(drawn)), [len(d) for d in drawn]))
             yield pa.RecordBatch.from_arrays(
                 [
-                    ids.take(pa.array(np.repeat(np.arange(len(drawn)), [len(d) for d in drawn]))),
+                    ids.take(document),
                     pa.array([k for d in drawn for k in range(1, len(d) + 1)], pa.int32()),
                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([r[0] for r in rows]), pa.int32())),
                     pa.array([r[1] for r in rows], pa.float64()),
                     pa.array([r[2] for r in rows], pa.float64()),
+                    *(batch[c].take(document) for c in keep),
                 ],
-                ["doc_id", "sample", "pieces", "log_probability", "log_inclusion"],
+                ["doc_id", "sample", "pieces", "log_probability", "log_inclusion", *keep],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, SAMPLE_SCHEMA)
+    schema = StructType([*parse_schema(SAMPLE_SCHEMA).fields, *docs.select(*keep).schema.fields])
+    return docs.select("doc_id", "text", *keep).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
