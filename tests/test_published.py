@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
+from dataclasses import replace
 
 import pytest
 
@@ -40,6 +42,26 @@ def test_reloading_a_period_replaces_only_that_period(spark, tmp_path):
     assert tell() == []
 
 
+def test_rows_stored_by_period_load_without_a_shuffle(spark, tmp_path, monkeypatch):
+    hosts(spark, [("a", JAN, [1]), ("b", JAN, [2]), ("a", FEB, [3])]).write.partitionBy("month_start").parquet(str(tmp_path / "stored"))
+    plans, insert = [], published.insert_period
+    monkeypatch.setattr(published, "insert_period", lambda rows, name: (plans.append(rows._jdf.queryExecution().toString()), insert(rows, name)))
+    published.declare(spark, "hosts_cumulated", str(tmp_path / "table"))
+    published.load_periods(spark.read.parquet(str(tmp_path / "stored")), "hosts_cumulated", by_period=True)
+    assert "Exchange" not in plans[0]
+    assert sorted((r.host, r.month_start) for r in spark.table("hosts_cumulated").collect()) == [("a", JAN), ("a", FEB), ("b", JAN)]
+
+
+def test_models_are_built_side_by_side(spark, monkeypatch):
+    together = threading.Barrier(len(published.MODELS), timeout=60)
+
+    def empty(schema):
+        return lambda spark, source_dir: (together.wait(), spark.createDataFrame([], parse_schema(schema)))[1]
+
+    monkeypatch.setattr(published, "MODELS", {name: replace(m, job=empty(m.schema)) for name, m in published.MODELS.items()})
+    assert published.publish_model_tables(spark, "unused").count() == 0
+
+
 def test_a_strangers_table_is_left_alone(spark, tmp_path):
     published.declare(spark, "actors", str(tmp_path))
     spark.sql("DROP TABLE actors")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,15 +53,16 @@ def declare(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_MARK}' = 'true')")
 
 
-def load_periods(rows: DataFrame, name: str) -> None:
+def load_periods(rows: DataFrame, name: str, by_period: bool = False) -> None:
     """Store the periods that ``rows`` hold in model table ``name``; its other periods stay as they are.
 
-    Refuses rows that share a key within a period or lack a part of it.
+    Refuses rows that share a key within a period or lack a part of it. Rows read from files that hold one period
+    each can be stored as they lie, without a shuffle, if ``by_period`` says so.
     """
     model = MODELS[name]
     keys = [model.period, *model.keys]
     require_valid(rows, keys, None, name, [k for k in keys if k not in model.nullable])
-    insert_period(rebalance(rows, model.period), name)
+    insert_period(rows if by_period else rebalance(rows, model.period), name)
 
 
 def stored_periods(spark: SparkSession) -> DataFrame:
@@ -76,12 +79,20 @@ def stored_periods(spark: SparkSession) -> DataFrame:
 
 
 def publish_model_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the actor, actor history, user-device and host models as named tables; report what each period holds."""
+    """Publish the actor, actor history, user-device and host models as named tables; report what each period holds.
+
+    The models don't depend on each other and each takes many short steps, so they are built side by side.
+    """
     folder = run_folder(spark, "published")
-    for name, model in MODELS.items():
-        rows = model.job(spark, source_dir)
+
+    def publish(name: str) -> None:
+        rows = MODELS[name].job(spark, source_dir)
         declare(spark, name, folder)
-        load_periods(rows, name)
+        load_periods(rows, name, by_period=True)
+
+    with ThreadPoolExecutor(len(MODELS)) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(publish), name) for name in MODELS]:
+            done.result()
     return stored_periods(spark)
 
 
