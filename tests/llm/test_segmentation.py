@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tidemark.llm.segmentation import Vocabulary, decode, encode, model_path, sample
+from tidemark.llm.segmentation import Batch, Vocabulary, decode, encode, model_path, sample
 from tidemark.sources.readers import read_table
 
 
@@ -55,3 +55,10 @@ def test_all_segmentations_of_a_short_text(vocabulary):
     assert len(paths) == len(all_) < 50
     assert sum(np.exp(s[1]) for s in all_) == pytest.approx(1)
     assert all(s[2] == pytest.approx(0, abs=1e-9) for s in all_)
+
+
+def test_words_that_end_alike_share_a_lattice(vocabulary):
+    text = "nation station ration, ération née"
+    lattice = Batch(vocabulary, [text, text[::-1], text], np.arange(3, dtype=np.uint64)).lattice
+    rests = {f" {w}"[i:] for t in (text, text[::-1]) for w in t.split() for i in range(len(w) + 1)}
+    assert len(np.unique(lattice.start)) == len(rests)

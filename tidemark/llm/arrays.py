@@ -71,10 +71,11 @@ def inverse_powers(n: int) -> np.ndarray:
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of each 64-bit value over all bits."""
     h = h ^ (h >> np.uint64(32))
-    h = h * np.uint64(0xD6E8FEB86659FD93)
+    h *= np.uint64(0xD6E8FEB86659FD93)
     h ^= h >> np.uint64(32)
     h *= np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h ^= h >> np.uint64(32)
+    return h
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:

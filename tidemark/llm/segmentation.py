@@ -7,14 +7,16 @@ every step where a path could have left it bounds a group of other segmentations
 their joint probability, and the group with the greatest bound is searched next. Noise comes
 from a hash of the row's key, so a document has the same samples wherever it is encoded.
 
-Pieces never cross the start of a word, so each distinct word's lattice is built once per
-batch, and all texts of the batch take each step together.
+Pieces never cross the start of a word, and what can follow in a word depends only on the rest
+of it. So the lattice has each distinct rest of a word once per batch, and all texts of the
+batch take each step together.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,17 @@ def _span_codes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (sums[ends] - sums[starts]) * inverse_powers(len(sums))[starts]
 
 
+def _distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one of each distinct code, and for every code which of them it equals."""
+    order = np.argsort(codes)
+    ordered = codes[order]
+    new = np.ones(len(codes), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    which = np.empty(len(codes), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return order[new], which
+
+
 class Vocabulary:
     """Pieces as bytes, a space for their word mark, with a log probability that falls with their rank."""
 
@@ -59,17 +72,22 @@ class Vocabulary:
         normal = [i for i in self.spelling if not source.is_byte(i) and b" " not in self.spelling[i][1:] and self.spelling[i] != b"\n"]
         by_score = sorted(normal, key=lambda i: (-source.get_score(i), i))
         spelled = lay_out(pa.array([self.spelling[i] for i in by_score], pa.binary()))
-        hashes = _span_codes(prefix_sums(spelled.data), spelled.starts, spelled.ends)
+        sums = prefix_sums(spelled.data)
+        hashes = _span_codes(sums, spelled.starts, spelled.ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(by_score, np.int32)[order]
-        self.likely = np.zeros(1 << 20, bool)
-        self.likely[self.hashes >> _HIGH] = True
+        self.lengths = np.unique(spelled.ends - spelled.starts)
+        # By a hash's high bits: 1 if a piece may have it, 2 if the beginning of a longer piece may.
+        self.likely = np.zeros(1 << 20, np.uint8)
+        for size in self.lengths:
+            longer = spelled.starts[spelled.ends - spelled.starts > size]
+            self.likely[_span_codes(sums, longer, longer + size) >> _HIGH] = 2
+        self.likely[self.hashes >> _HIGH] |= 1
         # The pieces before each value of a hash's high bits: where to look for it in the sorted hashes.
         self.lowest = np.searchsorted(self.hashes >> _HIGH, np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
         self.crowd = int(np.bincount((self.hashes >> _HIGH).astype(np.int64)).max())
         self.log_p = -np.log(order + 10.0)
         self.log_p -= np.log(np.exp(self.log_p).sum())
-        self.lengths = np.unique(spelled.ends - spelled.starts)
         self.byte_log_p = self.log_p.min() - np.log(256)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -88,60 +106,75 @@ class Vocabulary:
         return b"".join(self.spelling[i] for i in pieces)[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(model: bytes) -> Vocabulary:
+    """The vocabulary of ``model``, kept for the next task of the same worker."""
+    return Vocabulary(model)
+
+
+# How many bytes a character takes, by its first; 0 for bytes inside a character.
+_WIDTH = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16])
+
+
 class Lattice:
-    """The lattices of all distinct words side by side; a node is a byte position, an edge a piece."""
+    """The lattices of some words; a node is a rest of a word, the same for all words that end alike, an edge a piece.
+
+    ``at`` is the node of each byte position in a word, ``far`` the bytes from each node to the end of the word.
+    Nodes are numbered by that distance; the one after the last is the end of all words.
+    """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        sums, stop = prefix_sums(data), np.repeat(ends, ends - starts)
-        nodes = ranges(starts, ends - starts)
-        lead = (data[nodes] & 0xC0) != 0x80
-        nodes, stop = nodes[lead], stop[lead]
-        follows = np.append(stop[1:] == stop[:-1], False)[: len(stop)]
-        width = np.where(follows, np.append(nodes[1:], 0)[: len(nodes)], stop) - nodes
-        parts, spelled = [], np.zeros(len(nodes), bool)
-        left, at_node, room, before, scale = np.arange(len(nodes)), nodes, stop - nodes, sums[nodes], inverse_powers(len(sums))[nodes]
-        for size in vocabulary.lengths:
-            inside = room >= size
-            if not inside.all():
-                left, at_node, room, before, scale = (x[inside] for x in (left, at_node, room, before, scale))
+        sums, places = prefix_sums(data), ranges(starts, ends - starts)
+        stop = np.repeat(ends, ends - starts)
+        example, which = _distinct(_span_codes(sums, places, stop))
+        far = (stop - places)[example]
+        order = np.argsort(far.astype(np.uint16) if far.max(initial=0) < 1 << 16 else far, kind="stable")
+        number = len(order)
+        rank = np.empty(number, np.int64)
+        rank[order] = np.arange(number)
+        self.at, self.far, place = np.zeros(len(data) + 1, np.int64), np.append(far[order], 0), places[example[order]]
+        self.at[places] = rank[which]
+        width = _WIDTH[data[place]]
+        parts, spelled = [], width == 0
+        left = np.flatnonzero(width)
+        at_node, room, before, scale = place[left], self.far[left], sums[place[left]], inverse_powers(len(sums))[place[left]]
+        going = np.flatnonzero(room >= vocabulary.lengths[0])
+        for size, longer in zip(vocabulary.lengths, [*vocabulary.lengths[1:], len(data)], strict=True):
+            # Only nodes where a longer piece may begin are looked at again.
+            left, at_node, room, before, scale = (x[going] for x in (left, at_node, room, before, scale))
             h = (sums[at_node + size] - before) * scale
-            likely = np.flatnonzero(vocabulary.likely[h >> _HIGH])
+            kind = vocabulary.likely[h >> _HIGH]
+            going = np.flatnonzero((kind > 1) & (room >= longer))
+            likely = np.flatnonzero(kind & 1)
             at = vocabulary.find(h[likely])
             fits, at = left[likely[at >= 0]], at[at >= 0]
             spelled[fits[width[fits] == size]] = True
-            parts.append((nodes[fits], nodes[fits] + size, vocabulary.ids[at], vocabulary.log_p[at]))
-        lone = ranges(nodes[~spelled], width[~spelled])
-        parts.insert(0, (lone, lone + 1, vocabulary.byte_ids[data[lone]], np.full(len(lone), vocabulary.byte_log_p)))
+            parts.append((fits, size, vocabulary.ids[at], vocabulary.log_p[at]))
+        lone = np.unique(self.at[ranges(place[~spelled], width[~spelled])])
+        parts.insert(0, (lone, 1, vocabulary.byte_ids[data[place[lone]]], vocabulary.byte_log_p))
         # Edges by node: each part has at most one at a node, and the parts are in order of their pieces' length.
-        self.first = np.zeros(len(data) + 2, np.int64)
+        self.first = np.zeros(number + 2, np.int64)
         for start, *_ in parts:
             self.first[start + 1] += 1
         np.cumsum(self.first, out=self.first)
-        free, number = self.first.copy(), self.first[-1]
-        self.start, self.end, self.piece, log_p = np.empty(number, np.int64), np.empty(number, np.int64), np.empty(number, np.int32), np.empty(number)
-        for start, end, piece, own_log_p in parts:
+        free, edges = self.first.copy(), self.first[-1]
+        self.start, self.end, self.piece, log_p = np.empty(edges, np.int64), np.empty(edges, np.int64), np.empty(edges, np.int32), np.empty(edges)
+        for start, size, piece, own_log_p in parts:
             at = free[start]
             free[start] += 1
-            self.start[at], self.end[at], self.piece[at], log_p[at] = start, end, piece, own_log_p
-        to_end = np.zeros(len(data) + 1, np.int64)
-        to_end[ranges(starts, ends - starts)] = np.repeat(ends, ends - starts) - ranges(starts, ends - starts)
-        far = to_end[self.start]
-        by_distance = np.argsort(far.astype(np.uint16) if far.max(initial=0) < 1 << 16 else far, kind="stable")
-        bounds = np.flatnonzero(np.diff(far[by_distance], prepend=-1))
-        left = np.zeros(len(data) + 1)
-        for a, b in zip(bounds, [*bounds[1:], len(far)], strict=False):
-            edges = by_distance[a:b]
-            own = self.start[edges]
-            new = np.flatnonzero(np.diff(own, prepend=-1))
-            inner = np.where(self.end[edges] - own == far[edges], 0.0, left[self.end[edges]])
-            left[own[new]] = np.logaddexp.reduceat(log_p[edges] + inner, new)
-        inner = np.where(self.end - self.start == far, 0.0, left[self.end])
-        self.log_p = np.minimum(log_p + inner - left[self.start], 0.0)
+            self.start[at], self.piece[at], log_p[at] = start, piece, own_log_p
+            self.end[at] = np.where(self.far[start] == size, number, self.at[place[start] + size])
+        self.last = self.end == number
+        left = np.zeros(number + 1)
+        nodes = np.flatnonzero(self.first[1:] > self.first[:-1])
+        bounds = np.flatnonzero(np.diff(self.far[nodes], prepend=0))
+        for own in np.split(nodes, bounds[1:]) if len(nodes) else []:
+            a, b = self.first[own[0]], self.first[own[-1] + 1]
+            left[own] = np.logaddexp.reduceat(log_p[a:b] + left[self.end[a:b]], self.first[own] - a)
+        self.log_p = np.minimum(log_p + left[self.end] - left[self.start], 0.0)
         p = np.exp(self.log_p)
         running = np.concatenate([[0], np.cumsum(p)])
-        self.before = running[:-1] - running[self.first[self.start]]
-        self.upto = np.minimum(self.before + p, 1.0)
-        self.last = far == self.end - self.start
+        self.upto = np.minimum(running[:-1] - running[self.first[self.start]] + p, 1.0)
 
     def follow(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """The edge that each ``chance`` in 0..1 picks at its node."""
@@ -180,9 +213,9 @@ class Batch:
         starts = np.flatnonzero(opens)
         owner = np.searchsorted(spaced.starts, starts, "right") - 1
         ends = np.minimum(np.append(starts[1:], len(data)), spaced.ends[owner])
-        _, example, which = np.unique(_span_codes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        example, which = _distinct(_span_codes(prefix_sums(data), starts, ends))
         self.lattice = Lattice(vocabulary, data, starts[example], ends[example])
-        self.node, self.place, self.key = starts[example][which], starts - spaced.starts[owner], keys
+        self.node, self.stop, self.key = self.lattice.at[starts[example]][which], ends - spaced.starts[owner], keys
         self.first = np.searchsorted(owner, np.arange(len(texts) + 1))
         self.owner = owner
 
@@ -190,9 +223,9 @@ class Batch:
         """Draw a path from ``node`` to the end of each word; all edges in order, and each word's number of them."""
         steps, going, at = [], np.arange(len(words)), node.copy()
         count = np.zeros(len(words), np.int64)
-        key, shift = _drawn_key(self.key, draw)[self.owner[words]], self.place[words] - self.node[words]
+        key, stop = _drawn_key(self.key, draw)[self.owner[words]], self.stop[words]
         while len(going):
-            edge = self.lattice.follow(at, _chance_at(key[going], shift[going] + at))
+            edge = self.lattice.follow(at, _chance_at(key[going], stop[going] - self.lattice.far[at]))
             steps.append((going, edge))
             count[going] += 1
             more = ~self.lattice.last[edge]
@@ -288,7 +321,7 @@ def _paths(lattice: Lattice, drawn: list[tuple[np.ndarray, np.ndarray, int, floa
             before[a:b] += prefix
     node = lattice.start[flat]
     other = np.flatnonzero((lattice.first[node + 1] - lattice.first[node] > 1) & (own < -1e-12))
-    path = np.searchsorted(ends, other, "right")
+    path = np.repeat(np.arange(len(drawn)), sizes)[other]
     bound = np.full(len(flat), -np.inf)
     mass = before[other] + np.log(-np.expm1(own[other]))
     bound[other] = _bounds(top[path], mass, _chance(keys[path], draw, other - (ends - sizes)[path]))
@@ -312,8 +345,8 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, ke
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
-        for batch in slices(batches, 1 << 20):
+        vocabulary = _vocabulary(shared.value)
+        for batch in slices(batches, 1 << 19):
             ids = batch["doc_id"].cast(pa.int64())
             keys = mix(ids.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64) + np.uint64(seed * 0xA0761D6478BD642F % 2**64))
             drawn = list(sample(vocabulary, batch["text"].to_pylist(), keys, samples))
@@ -342,7 +375,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(shared.value)
+        vocabulary = _vocabulary(shared.value)
         for batch in batches:
             texts = [None if p is None else vocabulary.decode(p) for p in batch["pieces"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["sample"], pa.array(texts, pa.string())], ["doc_id", "sample", "text"])
