@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.near_duplicates import band_keys, near_duplicate_classes, one_of_each, similarity, weighted_shingles, word_weights
+from tidemark.llm.near_duplicates import _signatures, band_keys, near_duplicate_classes, one_of_each, similarity, weighted_shingles, word_weights
 
 
 def classes_by_all_pairs(docs, weights, least=0.8):
@@ -98,3 +99,9 @@ def test_no_link_of_a_large_group_is_lost(spark):
     want = classes_by_all_pairs(docs, word_weights(df))
     assert 90 == len(set(want.values()))
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(df).collect()} == want
+
+
+def test_signatures_take_few_texts_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": [f"{i} some words " * 8_000 for i in range(40)]})
+    signed = list(_signatures(SimpleNamespace(value=np.ones(1 << 10, np.float32)), iter([batch])))
+    assert max(map(len, signed)) <= 10 and sum(map(len, signed)) == 40

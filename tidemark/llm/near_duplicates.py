@@ -31,6 +31,8 @@ from tidemark.session import run_folder
 from tidemark.sources.readers import read_table
 
 SHINGLE = 5
+# Shingles take many times the bytes of their texts while they are worked out, so a task takes few texts at a time.
+SLICE_BYTES = 1 << 20
 BANDS, ROWS = 10, 3
 FEWEST_SLOTS, MOST_SLOTS = 1 << 20, 1 << 24
 _DRAWS = np.random.default_rng(33)
@@ -40,7 +42,7 @@ _BETA = _DRAWS.random(1 << 16, np.float32)
 
 
 def _document_frequencies(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SLICE_BYTES):
         texts = lay_out(batch["text"])
         starts, ends, first = words(texts)
         slot = word_hashes(texts, starts, ends) % np.uint64(slots)
@@ -106,7 +108,7 @@ def band_keys(keys: np.ndarray, weights: np.ndarray, first: np.ndarray) -> np.nd
 
 
 def _signatures(weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SLICE_BYTES):
         keys, weight, first, whole = weighted_shingles(batch["text"], weights.value)
         bands = iter(band_keys(keys, weight, first).astype(np.int64).tolist())
         filled = np.diff(first) > 0
@@ -125,7 +127,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def _verified(weights: Broadcast, least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, SLICE_BYTES):
         pivots = batch["other_text"].dictionary_encode()
         bags = []
         for column in (batch["text"], pivots.dictionary):
@@ -152,7 +154,7 @@ def _candidates(members: DataFrame, pivots: int, round_: int) -> DataFrame:
 
 
 def _shingle_rows(weights: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1 << 20):
+    for batch in slices(batches, SLICE_BYTES):
         keys, weight, first, _ = weighted_shingles(batch["text"], weights.value)
         number = np.diff(first)
         total = np.add.reduceat(weight.astype(np.float64), first[:-1][number > 0]) if len(keys) else np.empty(0)
