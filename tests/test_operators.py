@@ -1,9 +1,12 @@
-"""Operators on their own: size-checked broadcast, duplicate reports, greatest-row dedup."""
+"""Operators on their own: size-checked broadcast, duplicate reports, greatest-row dedup, sessions."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tidemark.operators.dedup import duplicate_key_report, keep_greatest
 from tidemark.operators.joins import broadcast_if_small, is_small, join_lookup
+from tidemark.operators.sessions import sessionize
 
 
 def test_broadcast_only_within_the_bound(spark, tmp_path):
@@ -31,3 +34,12 @@ def test_keep_greatest_orders_nulls_lowest_and_ignores_input_order(spark):
     for variant in (df, df.repartition(5).orderBy("tie")):
         got = sorted(tuple(r) for r in keep_greatest(variant, ["k"], ["score"]).collect())
         assert got == [(1, 5, "c"), (2, None, "n")]
+
+
+def test_sessions_of_hits_without_user_time_or_host(spark):
+    # Made-up hits: hosts count only where user and time are known, and a missing host is none.
+    at = lambda minute: dt.datetime(2023, 1, 1, 10, minute)
+    rows = [(1, at(0), "a"), (1, at(20), "b"), (1, at(45), None), (1, None, "a"), (2, at(5), None), (None, at(0), "a"), (None, at(10), "b")]
+    hits = spark.createDataFrame(rows, "user_id int, event_ts timestamp_ntz, host string")
+    got = sorted(map(tuple, sessionize(hits, ["user_id"]).collect()), key=str)
+    assert got == sorted([(1, at(0), at(45), 3, 2), (1, None, None, 1, 0), (2, at(5), at(5), 1, 0), (None, at(0), at(10), 2, 0)], key=str)

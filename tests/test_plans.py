@@ -91,3 +91,9 @@ def test_session_window_runs_over_buckets(spark, sf):
     plan = _plan(hits.sessionize_web_events(spark, sf))
     window_lines = [l for l in plan.splitlines() if "Window [" in l]
     assert window_lines and all("_bucket" in l for l in window_lines)
+
+
+def test_sessions_scan_the_hits_once(spark, sf):
+    fixed = _no_broadcast(spark)
+    fixed.conf.set("spark.sql.adaptive.enabled", "false")
+    assert _plan(hits.sessionize_web_events(fixed, sf)).count("FileScan") == 1

sessionize_web_events: scan and shuffle the hits once

Symptom: Sessions of 40 MB of web_events wrote 363 MB of shuffle data and read 482 MB.
Evidence: The plan scanned web_events twice and shuffled its whole rows twice to drop repeats, since only the branch that counts hosts left out hits without one. 3,030,000 rows were read for a table of 1,515,000.
Fix: The branch that counts hosts takes the same hits as the one that finds the sessions, so Spark reuses their shuffle. It also sums up hits and times, which saves joining the two at the end. Hits are still folded into time buckets first, so a busy user stays spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 617 -> 390 s, shuffle 3.84 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.35 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3007 -> 1629 s, shuffle 24.23 -> 15.75 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.18 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 683 -> 466 s, shuffle 3.77 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.35 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -11,6 +11,8 @@ partial aggregate or a join on ``(key, bucket)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,12 +45,13 @@ def sessionize(
     """
     keys = list(keys)
     b = hits.withColumn("_bucket", _bucket(ts, gap_minutes))
-    buckets = b.groupBy(*keys, "_bucket").agg(
+    folded = [
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
         F.count(F.lit(1)).alias("_hits"),
         *([F.min(F.struct(ts, entry)).alias("_entry")] if entry else []),
-    )
+    ]
+    buckets = b.groupBy(*keys, "_bucket").agg(*folded)
     w = Window.partitionBy(*keys).orderBy("_bucket")
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     prev_last = F.lag("_last").over(w)
@@ -56,33 +59,28 @@ def sessionize(
     numbered = buckets.withColumn("_start", starts).withColumn(
         "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sessions = numbered.groupBy(*keys, "_session").agg(
-        F.min("_first").alias("session_start"),
-        F.max("_last").alias("session_end"),
-        F.sum("_hits").cast("bigint").alias("hits"),
-        *([F.min("_entry").getField(entry).alias(entry)] if entry else []),
-    )
-    if host is None:
-        return sessions.drop("_session")
-    bucket_session = numbered.select(*keys, "_bucket", "_session")
-    hosts = (
-        b.where(F.col(host).isNotNull())
-        .select(*keys, "_bucket", host)
-        .distinct()
-        .join(bucket_session, [*keys, "_bucket"])
-        .select(*keys, "_session", host)
-        .distinct()
-        .groupBy(*keys, "_session")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_hosts"))
-    )
-    return (
-        sessions.join(hosts, [*keys, "_session"], "left")
-        .select(
-            *keys,
-            "session_start",
-            "session_end",
-            "hits",
-            *([entry] if entry else []),
-            F.coalesce(F.col("distinct_hosts"), F.lit(0).cast("bigint")).alias("distinct_hosts"),
-        )
+    merged = [
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_hits").alias("_hits"),
+        *([F.min("_entry").alias("_entry")] if entry else []),
+    ]
+    if host is not None:
+        # Hits without a host are kept here, and no hit is lost in the join: both sides then read the
+        # same hits, so Spark prepares and shuffles these only once.
+        at = [*keys, "_bucket"]
+        sessions_of = numbered.select(*[F.col(c).alias(f"_at_{c}") for c in at], "_session")
+        same = [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in at]
+        known = F.when(reduce(and_, [F.col(c).isNotNull() for c in at]), F.col(host))
+        per_host = b.groupBy(*at, host).agg(*folded).join(sessions_of, same, "left")
+        numbered = per_host.groupBy(*keys, "_session", known.alias("_host")).agg(*merged)
+    return numbered.groupBy(*keys, "_session").agg(
+        *merged, *([F.count("_host").alias("distinct_hosts")] if host is not None else [])
+    ).select(
+        *keys,
+        F.col("_first").alias("session_start"),
+        F.col("_last").alias("session_end"),
+        F.col("_hits").alias("hits"),
+        *([F.col("_entry").getField(entry).alias(entry)] if entry else []),
+        *(["distinct_hosts"] if host is not None else []),
     )
