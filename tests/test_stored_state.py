@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.expressions import clock_minutes, wall_time
 from tidemark.plans import actors, datelists, hosts, matches
+from tidemark.session import derived_session
 from tidemark.sources.readers import read_table
 from tidemark.sources.schemas import RAW_SCHEMAS
 from tidemark.sources.tables import PeriodTable
@@ -133,3 +134,13 @@ def test_a_batch_of_one_day_leaves_the_other_days_files_untouched(spark, tmp_pat
     assert files[0] and files[0] == files[1]
     lists = datelists.datelists_as_of(spark.read.parquet(table), JAN[1]).collect()
     assert {(r.device_id, r.browser_type): r.device_activity_datelist for r in lists} == {(1, "Firefox"): JAN[:2], (2, None): [JAN[1]]}
+
+
+def test_merged_rows_take_one_file_a_period_without_adaptive_execution(spark, tmp_path):
+    # Streams with state run so.
+    fixed = derived_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    rows = fixed.range(80).selectExpr("CAST(id AS string) AS k", "CAST(id AS int) AS v", "CAST(id % 2 AS int) AS p").repartition(4)
+    merge_into(rows, str(tmp_path / "t"), "k string, v int, p int", ["k"], "p")
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    assert stored.count() == 80 and len(stored.inputFiles()) == 2
+    assert fixed.conf.get("spark.sql.adaptive.enabled") == "false"

stream_host_daily_hits: store a few files a day, not one per task

Symptom: The stream took 260 CPU seconds per GB, though it only counts hits per host and day.
Evidence: It stored 59 days in 708 files, as each of 12 tasks wrote one to every day. The write asks adaptive execution to even out its rows, but Spark turns that off in the session of a stream with state. Writing took a quarter of the CPU time, and a reader then needed 177 tasks for 74,292 rows. Files grow with tasks times days.
Fix: Merging a micro-batch turns adaptive execution on for the write alone. The steps that keep state are planned by then. A batch that meets no stored table is no longer cached.
Effect: at 1 GB of input CPU 566 -> 258 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 801 -> 477 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 135 -> 101 MB; with hot keys, at 1 GB of input CPU 632 -> 245 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -13,7 +13,8 @@ batch whose commit was not recorded) without changing its result:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from tidemark.sources.tables import rebalance
 
 # Files of one micro-batch, so that a backlog is worked off in steps.
 BATCH_BYTES = 100 << 30
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -51,6 +53,21 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe
     return [left[k].eqNullSafe(right[k]) if k in null_safe else left[k] == right[k] for k in keys]
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Run writes with adaptive execution, without which :func:`rebalance` does nothing.
+
+    Spark turns it off in the session of a stream with state, to keep the partitions of that state. Then each
+    task would add a small file to every partition. The rows of a micro-batch come from steps already planned.
+    """
+    before = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, before)
+
+
 def merge_into(
     batch: DataFrame,
     path: str,
@@ -61,18 +78,21 @@ def merge_into(
     """Replace the stored rows whose key occurs in ``batch`` and insert the new keys.
 
     Only the partitions the batch touches are read and rewritten, through a dynamic
-    partition overwrite, which may read the partitions it replaces. The batch is kept
-    while it is compared, so its stateful work runs once.
+    partition overwrite, which may read the partitions it replaces. A batch that is compared
+    with stored rows is kept meanwhile, so its stateful work runs once.
     """
+    spark = batch.sparkSession
     schema = parse_schema(schema) if isinstance(schema, str) else schema
-    rows = batch.select(*schema.fieldNames()).persist()
-    existing = _existing(batch.sparkSession, path, schema)
+    rows = batch.select(*schema.fieldNames())
+    existing = _existing(spark, path, schema)
     out = rows
     if existing is not None:
+        rows = rows.persist()
         existing = existing.join(rows.select(partition_by).distinct(), partition_by, "left_semi")
         out = existing.join(rows, _key_match(existing, rows, keys, ()), "left_anti").unionByName(rows)
-    writer = rebalance(out, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(path)
+    with _adaptive(spark):
+        writer = rebalance(out, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(partition_by).parquet(path)
     rows.unpersist()
 
 
