@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_oracle
 from tidemark.plans import actors as a
@@ -123,8 +124,6 @@ def test_chain_refuses_credits_without_a_key(spark, tmp_path):
 
 
 def test_cumulative_step_is_generic_over_column_roles(spark):
-    from pyspark.sql import functions as F
-
     # Made-up seasons of two players; scores are points per game, bands are made up too.
     dim = a.Dimension(
         key="player_id", name="player_name", items=("game_id", "pts"), item_order="game_id", score="pts",
@@ -161,3 +160,20 @@ def test_incremental_history_resumes_after_a_stop(spark, tmp_path):
         for r in history.read(current_year=1973).collect()
     )
     assert got == EXPECTED_HISTORY
+
+
+def test_history_is_worked_out_once_to_be_checked_and_stored(spark, tmp_path, monkeypatch):
+    from tidemark.sources.tables import KeyViolation, PeriodTable
+
+    plans, write = [], PeriodTable.write_partition
+    monkeypatch.setattr(PeriodTable, "write_partition", lambda self, df, **k: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(self, df, **k)))
+    table = a.history_table(spark, str(tmp_path / "history"))
+    states = a.yearly_states(_worked_example(spark), 1973)
+    a._write_history(table, a.scd2_runs(states, 1973), 1973)
+    assert "InMemoryTableScan" in plans[0]
+    stored = table.read(current_year=1973)
+    assert len(stored.inputFiles()) == 1 and stored.count() == len(EXPECTED_HISTORY)
+    for bad in (stored.unionByName(stored), stored.withColumn("actorid", F.lit(None).cast("string"))):
+        with pytest.raises(KeyViolation):
+            a._write_history(table, bad, 1973)
+    assert table.read(current_year=1973).count() == len(EXPECTED_HISTORY)

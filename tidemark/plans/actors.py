@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -304,7 +305,16 @@ def history_table(spark: SparkSession, path: str) -> PeriodTable:
 
 
 def _write_history(table: PeriodTable, hist: DataFrame, year: int) -> None:
-    table.write_partition(hist, keys=["actorid", "start_year"], current_year=year)
+    """Store ``year``'s history, worked out once for both the check of its keys and the write.
+
+    Its rows are few and narrow next to the credits behind them; they wait on disk, which takes no memory from tasks.
+    Spark doesn't combine small partitions of kept rows, so that is asked for.
+    """
+    hist = hist.persist(StorageLevel.DISK_ONLY)
+    try:
+        table.write_partition(rebalance(hist), keys=["actorid", "start_year"], current_year=year)
+    finally:
+        hist.unpersist()
 
 
 def actors_scd2_backfill(spark: SparkSession, source_dir: str, as_of: int = LAST_YEAR) -> DataFrame:
